@@ -1,0 +1,84 @@
+"""Keyed tables kept current by a stream.
+
+Each micro-batch is merged with the published snapshot into a complete new
+snapshot, which is then committed by writing ``_commits/<batch id>``. A batch
+whose id is already committed (a replay after a restart) changes nothing, and
+the snapshot being read is never overwritten. Merges pick one row per key with
+a total order, so the result does not depend on batch boundaries.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from citylake.operators.ranking import first_per_group
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, table_dir: str, keys: Sequence[str], order: Callable[[], list[Column]]):
+        self.spark = spark
+        self.table_dir = table_dir.rstrip("/")
+        self.keys = list(keys)
+        self.order = order
+
+    @property
+    def commits(self) -> str:
+        return f"{self.table_dir}/_commits"
+
+    def last_commit(self) -> tuple[int, str] | None:
+        """(batch id, snapshot path) of the newest commit, or None before the first."""
+        try:
+            rows = (
+                self.spark.read.option("recursiveFileLookup", "true").text(self.commits)
+                .select(F.split("value", "\t").alias("p"))
+                .select(F.col("p")[0].cast("long").alias("b"), F.col("p")[1].alias("path"))
+                .orderBy(F.col("b").desc())
+                .limit(1)
+                .collect()
+            )
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return None
+            raise
+        return (rows[0]["b"], rows[0]["path"]) if rows else None
+
+    def read(self) -> DataFrame | None:
+        last = self.last_commit()
+        return self.spark.read.parquet(last[1]) if last else None
+
+    def merge(self, batch: DataFrame, batch_id: int) -> bool:
+        """Merge one batch; returns False when the batch was already committed."""
+        last = self.last_commit()
+        if last is not None and batch_id <= last[0]:
+            return False
+        current = self.spark.read.parquet(last[1]) if last else None
+        combined = batch if current is None else current.unionByName(batch)
+        merged = first_per_group(combined, self.keys, self.order())
+        snap = f"{self.table_dir}/snapshot-{batch_id:012d}-{uuid.uuid4().hex}"
+        merged.write.parquet(snap)
+        self.spark.createDataFrame([(f"{batch_id}\t{snap}",)], "value string").coalesce(1).write.text(
+            f"{self.commits}/{batch_id:012d}-{uuid.uuid4().hex}"
+        )
+        return True
+
+
+class BoardTable(KeyedTable):
+    """A derived table rewritten whole after each batch (no merge of its own)."""
+
+    def __init__(self, spark: SparkSession, table_dir: str):
+        super().__init__(spark, table_dir, [], list)
+
+    def publish(self, board: DataFrame, batch_id: int) -> bool:
+        last = self.last_commit()
+        if last is not None and batch_id <= last[0]:
+            return False
+        snap = f"{self.table_dir}/snapshot-{batch_id:012d}-{uuid.uuid4().hex}"
+        board.write.parquet(snap)
+        self.spark.createDataFrame([(f"{batch_id}\t{snap}",)], "value string").coalesce(1).write.text(
+            f"{self.commits}/{batch_id:012d}-{uuid.uuid4().hex}"
+        )
+        return True
