@@ -13,8 +13,8 @@ from citylake.operators.ranking import first_per_group
 DEFAULT_OWNER = "catalogue-loader"
 
 
-def _v() -> Column:
-    return F.col("_v")
+def _v() -> str:
+    return "_v"
 
 
 def slug(site_name: Column) -> Column:

@@ -22,8 +22,8 @@ def split_resources(std: DataFrame) -> DataFrame:
     is a running count per portal computed from per-package counts, so only one
     narrow row per package meets the per-portal prefix sum, never every resource.
     """
-    items = std.select("site_name", "position", F.posexplode(jarray(F.col("_v"), "resources")).alias("resource_index", "r"))
-    r = F.col("r")
+    items = std.select("site_name", "position", F.posexplode(jarray("_v", "resources")).alias("resource_index", "r"))
+    r = "r"
     flag = F.lower(strip_ws(jstr(r, "datastore_active")))
     rows = items.select(
         "site_name", "position", F.col("resource_index").cast("int").alias("resource_index"),

@@ -29,24 +29,24 @@ def _fold_health(c: Column) -> Column:
     return F.when(hit, F.lit("health")).otherwise(c)
 
 
-def _topics_text(v: Column) -> Column:
+def _topics_text(v: str) -> Column:
     return jtext(v, "topics")
 
 
-def _keywords_en(v: Column) -> Column:
+def _keywords_en(v: str) -> Column:
     return jget(v, "array<string>", "keywords", "en")
 
 
 def distinct_topics(packages: DataFrame) -> DataFrame:
     """Distinct lower-cased topics of the city portal, split on commas without trimming."""
     city = packages.where(F.lower(F.col("site_name")).contains("toronto"))
-    return city.select(F.explode(F.split(F.lower(_topics_text(F.col("_v"))), ",", -1)).alias("topic")).distinct()
+    return city.select(F.explode(F.split(F.lower(_topics_text("_v")), ",", -1)).alias("topic")).distinct()
 
 
 def frequent_keywords(packages: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Provincial English keywords used more than ``threshold`` times (occurrences, not packages)."""
     prov = packages.where(F.lower(F.col("site_name")).contains("ontario"))
-    kw = prov.select(F.explode(_keywords_en(F.col("_v"))).alias("k")).select(_fold_health(F.lower("k")).alias("keyword"))
+    kw = prov.select(F.explode(_keywords_en("_v")).alias("k")).select(_fold_health(F.lower("k")).alias("keyword"))
     return kw.groupBy("keyword").agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > threshold)
 
 
@@ -59,7 +59,7 @@ def tag_vocabulary(topics: DataFrame, keywords: DataFrame) -> DataFrame:
 
 def package_topics(packages: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Per package, the sorted distinct topics and keywords found in the vocabulary (empty when none)."""
-    v = F.col("_v")
+    v = "_v"
     topics = F.split(F.replace(F.lower(_topics_text(v)), F.lit(" "), F.lit("_")), ",", -1)
     kws = F.transform(_keywords_en(v), lambda k: _fold_health(F.replace(F.lower(k), F.lit(" "), F.lit("_"))))
     cands = F.concat(F.coalesce(topics, F.array().cast("array<string>")), F.coalesce(kws, F.array().cast("array<string>")))

@@ -12,15 +12,26 @@ from citylake.operators.catalogue import graph as G
 from citylake.operators.catalogue import packages as P
 from citylake.operators.catalogue import resources as R
 from citylake.operators.catalogue import tags as TG
-from citylake.session import new_state_dir
+from citylake.session import ensure_checkpoint_dir, new_state_dir
 from citylake.sources import harvest as H
 from citylake.sources.tables import read_table
 
 DEFAULT_OWNER = P.DEFAULT_OWNER
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from there.
+
+    Used for steps that many later steps read (parsed packages, resources): the
+    JSON is parsed once, later plans stay short, and a lost executor recomputes
+    nothing before the checkpoint.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 class CatalogueLoad:
-    """The whole load for all portals as one lazy plan; each step is built once.
+    """The whole load for all portals; each step is built once per load.
 
     Steps are DataFrames over the landed replies, so the portals are never
     fetched again and every step shares the same parsed package rows.
@@ -33,7 +44,7 @@ class CatalogueLoad:
 
     @cached_property
     def packages(self) -> DataFrame:
-        return H.package_rows(self.harvest, self.package_limit)
+        return materialize(H.package_rows(self.harvest, self.package_limit))
 
     @cached_property
     def organizations(self) -> DataFrame:
@@ -61,7 +72,7 @@ class CatalogueLoad:
 
     @cached_property
     def package_rows(self) -> DataFrame:
-        return P.package_rows(self.standardized, self.sites)
+        return materialize(P.package_rows(self.standardized, self.sites))
 
     @cached_property
     def package_entities(self) -> DataFrame:
@@ -88,7 +99,7 @@ class CatalogueLoad:
 
     @cached_property
     def split(self) -> DataFrame:
-        return R.split_resources(self.standardized)
+        return materialize(R.split_resources(self.standardized))
 
     @cached_property
     def folded(self) -> DataFrame:
@@ -96,7 +107,7 @@ class CatalogueLoad:
 
     @cached_property
     def resources(self) -> DataFrame:
-        return R.resource_entities(R.resource_rows(self.split, self.folded, self.package_rows), self.fields)
+        return materialize(R.resource_entities(R.resource_rows(self.split, self.folded, self.package_rows), self.fields))
 
     @cached_property
     def edges(self) -> DataFrame:

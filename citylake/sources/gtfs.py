@@ -68,38 +68,40 @@ def landed_schema(table: str) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType()) for c, _ in GTFS_TABLES[table]])
 
 
-def parse_value(raw: Column, kind: str) -> Column:
-    """Typed value of landed text; NULL when empty or unparseable."""
+def parse_sql(col: str, kind: str) -> str:
+    """SQL for the typed value of landed text column ``col``; NULL when empty or unparseable."""
+    raw = f"`{col}`"
+    stripped = f"regexp_replace({raw}, '^\\\\s+|\\\\s+$', '')"
     if kind == TEXT:
-        return nullif_empty(raw)
-    s = strip_ws(raw)
+        return f"nullif({raw}, '')"
     if kind == INT:
-        return F.when(s.rlike(_INT_TEXT), s.try_cast("int"))
-    if kind == FLOAT:
-        return s.try_cast("float")
-    if kind in (LAT, LON):
-        return s.try_cast(kind)
+        return f"CASE WHEN {stripped} RLIKE '^[+-]?[0-9]+$' THEN try_cast({stripped} AS int) END"
+    if kind in (FLOAT, LAT, LON):
+        return f"try_cast({stripped} AS {kind})"
     if kind == DATE:
         return (
-            F.when(raw.rlike("^\\d{8}$"), F.try_to_date(raw, "yyyyMMdd"))
-            .when(raw.rlike("^\\d{4}-\\d{2}-\\d{2}$"), F.try_to_date(raw, "yyyy-MM-dd"))
+            f"CASE WHEN {raw} RLIKE '^[0-9]{{8}}$' THEN try_to_date({raw}, 'yyyyMMdd') "
+            f"WHEN {raw} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$' THEN try_to_date({raw}, 'yyyy-MM-dd') END"
         )
     raise ValueError(f"unknown kind {kind}")
 
 
 def type_gtfs(landed: DataFrame, table: str) -> DataFrame:
-    """Curated form of one landed schedule table, one row per input row."""
+    """Curated form of one landed schedule table, one row per input row.
+
+    Each column is one SQL expression, so the projection is built with a single
+    call into the JVM.
+    """
     spec = GTFS_TABLES[table]
-    typed = [parse_value(F.col(c), kind).alias(c) for c, kind in spec]
-    out = typed + [F.col("extract_time")]
+    exprs = [f"{parse_sql(c, kind)} AS `{c}`" for c, kind in spec] + ["extract_time"]
     if table in FLAGGED_TABLES:
         flags = [
-            F.when(F.col(c).isNotNull() & (F.col(c) != "") & parse_value(F.col(c), kind).isNull(), F.lit(c))
+            f"CASE WHEN `{c}` IS NOT NULL AND `{c}` <> '' AND ({parse_sql(c, kind)}) IS NULL THEN '{c}' END"
             for c, kind in spec
             if kind != TEXT
         ]
-        out.append(F.array_compact(F.array(*flags)).alias("bad_fields"))
-    return landed.select(*out)
+        exprs.append(f"array_compact(array({', '.join(flags)})) AS bad_fields")
+    return landed.selectExpr(*exprs)
 
 
 def read_gtfs_csv(spark: SparkSession, path: str, table: str, extract_time: Column | None = None) -> DataFrame:

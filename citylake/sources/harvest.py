@@ -158,7 +158,7 @@ def package_rows(harvest: DataFrame, limit: int | None = None) -> DataFrame:
     rows = (
         harvest.where((F.col("endpoint") == "package_search") & (F.col("status") == 200))
         .select("site_name", "position", "reply_id", v.alias("_v"))
-        .where(is_object(F.col("_v")))
+        .where(is_object("_v"))
     )
     rows = first_per_group(rows, ["site_name", "position"], [F.col("reply_id").asc()])
     if limit is not None:
@@ -173,7 +173,7 @@ def _top_n(rows: DataFrame, limit: int) -> DataFrame:
 
 def harvest_packages(harvest: DataFrame, limit: int | None = None) -> DataFrame:
     """One row per (site_name, position) of the package listings."""
-    v = F.col("_v")
+    v = "_v"
     res = F.when(is_array(v, "resources"), F.size(jarray(v, "resources"))).otherwise(F.lit(0))
     return package_rows(harvest, limit).select(
         "site_name", "position", jtext(v, "id").alias("package_id"), jtext(v, "name").alias("package_name"),
@@ -188,10 +188,10 @@ def harvest_organizations(harvest: DataFrame) -> DataFrame:
     rows = (
         harvest.where((F.col("endpoint") == "organization_show") & (F.col("status") == 200))
         .select("site_name", "request_key", "reply_id", v.alias("_v"))
-        .where(is_object(F.col("_v"), "result"))
+        .where(is_object("_v", "result"))
     )
     rows = first_per_group(rows, ["site_name", "request_key"], [F.col("reply_id").asc()])
-    r = F.col("_v")
+    r = "_v"
     typed = rows.select(
         "site_name", "reply_id",
         *[jstr(r, "result", k).alias(k) for k in ("name", "display_name", "title", "approval_status", "state")],
@@ -208,12 +208,12 @@ def datastore_fields(harvest: DataFrame) -> DataFrame:
         .where(F.col("_v").isNotNull())
     )
     rows = first_per_group(rows, ["site_name", "request_key"], [F.col("reply_id").asc()])
-    ok = rows.where((F.col("status") == 200) & is_array(F.col("_v"), "result", "fields"))
+    ok = rows.where((F.col("status") == 200) & is_array("_v", "result", "fields"))
     fields = ok.select(
         "site_name", F.col("request_key").alias("resource_id"),
-        F.posexplode(jarray(F.col("_v"), "result", "fields")).alias("i", "f"),
+        F.posexplode(jarray("_v", "result", "fields")).alias("i", "f"),
     )
-    f = F.col("f")
+    f = "f"
     return fields.select(
         "site_name", "resource_id", (F.col("i") + 1).cast("int").alias("ordinal"),
         jstr(f, "id").alias("field_id"), jstr(f, "type").alias("field_type"), jstr(f, "info", "notes").alias("notes"),

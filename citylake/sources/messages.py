@@ -46,15 +46,15 @@ _INT_COLUMNS = {
 }
 
 
-def json_type(v: Column, key: str) -> Column:
+def json_type(v: str, key: str) -> Column:
     return jtype(v, key)
 
 
-def json_text(v: Column, key: str) -> Column:
+def json_text(v: str, key: str) -> Column:
     return jtext(v, key)
 
 
-def json_get(v: Column, key: str, spark_type: str) -> Column:
+def json_get(v: str, key: str, spark_type: str) -> Column:
     return jget(v, spark_type, key)
 
 
@@ -63,7 +63,7 @@ def parse_payload(col: Column) -> Column:
     return F.try_parse_json(col)
 
 
-def _tweet_checks(v: Column) -> list[Column]:
+def _tweet_checks(v: str) -> list[Column]:
     checks = []
     for k in TWEET_REQUIRED_STRINGS:
         checks.append(json_type(v, k) == "STRING")
@@ -89,7 +89,7 @@ def decode_tweets(messages: DataFrame) -> DataFrame:
     an optional key mistyped). Identity columns are filled when readable. The
     variant column ``_v`` is kept for conforming.
     """
-    v = F.col("_v")
+    v = "_v"
     parsed = messages.withColumn("_v", parse_payload(F.col("payload")))
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     all_ok = F.lit(True)
@@ -109,7 +109,7 @@ def decode_tweets(messages: DataFrame) -> DataFrame:
 
 def conform_tweets(decoded: DataFrame) -> DataFrame:
     """Rows of the warehouse posts table for the valid messages; replays kept."""
-    v = F.col("_v")
+    v = "_v"
     cols = []
     for c in TWEET_COLUMNS:
         if c == "timestamp_ms":
