@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from citylake.functions.text import nullif_empty, strip_ws
 from citylake.sources.tables import latest_extract, read_table
 
 TEXT, INT, FLOAT, LAT, LON, DATE = "text", "int", "float", "decimal(8,6)", "decimal(9,6)", "date"

@@ -1,0 +1,45 @@
+"""Live harvesting on executors against an in-process stand-in for a portal."""
+
+import json
+
+from citylake.sources import harvest as H
+
+PAGE = 1000
+
+
+def fake_portal(api_url, action, params):
+    # A made-up portal with 1,001 packages and two organisations.
+    if action == "package_search":
+        rows, start = int(params.get("rows", 10)), int(params.get("start", 0))
+        total = 1001
+        results = [{"id": f"p{i}", "name": f"pkg-{i}"} for i in range(start, min(start + rows, total))]
+        return 200, json.dumps({"success": True, "result": {"count": total, "results": results}})
+    if action == "organization_list":
+        return 200, json.dumps({"result": ["org-a", "org-b"]})
+    if action == "organization_show":
+        return 200, json.dumps({"result": {"name": params["id"], "display_name": params["id"].upper()}})
+    return 404, json.dumps({"success": False})
+
+
+def _portals(spark):
+    return spark.createDataFrame([("Test Portal", "http://portal.invalid/api/", "http://portal.invalid/", "http://portal.invalid/")],
+                                 "site_name string, api_url string, site_url string, portal_url string")
+
+
+def test_paging_covers_every_package_once(spark):
+    replies = H.harvest_packages_live(_portals(spark), fake_portal, page_size=PAGE)
+    rows = replies.collect()
+    assert len(rows) == 1001
+    assert sorted(r["position"] for r in rows) == list(range(1001))
+    assert {json.loads(r["body"])["id"] for r in rows} == {f"p{i}" for i in range(1001)}
+
+
+def test_limit_plans_only_needed_pages(spark):
+    rows = H.harvest_packages_live(_portals(spark), fake_portal, page_size=PAGE, limit=10).collect()
+    assert sorted(r["position"] for r in rows) == list(range(10))
+
+
+def test_organizations(spark):
+    replies = H.harvest_organizations_live(_portals(spark), fake_portal)
+    orgs = H.harvest_organizations(replies.withColumn("reply_id", replies["position"].cast("bigint")))
+    assert {(r["name"], r["display_name"]) for r in orgs.collect()} == {("org-a", "ORG-A"), ("org-b", "ORG-B")}
