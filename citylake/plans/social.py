@@ -14,7 +14,7 @@ DEFAULT_ZONE = SO.DEFAULT_ZONE
 
 def decode_tweets(spark: SparkSession, root: str) -> DataFrame:
     """Flag malformed and incomplete post messages; invalid ones are written to a quarantine table."""
-    decoded = M.decode_tweets(read_table(spark, root, "tweet_messages")).drop("_v")
+    decoded = M.decode_tweets(read_table(spark, root, "tweet_messages")).drop("_v", "payload")
     path = new_state_dir(spark, "tweet-decode")
     decoded.write.parquet(f"{path}/decoded")
     result = spark.read.parquet(f"{path}/decoded")

@@ -90,7 +90,9 @@ def decode_tweets(messages: DataFrame) -> DataFrame:
     variant column ``_v`` is kept for conforming.
     """
     v = "_v"
-    parsed = messages.withColumn("_v", parse_payload(F.col("payload")))
+    # The variant comes out of a generator so it is computed once per row: as a plain
+    # alias, a later filter on ``valid`` would inline the parse into every key check.
+    parsed = messages.select("*", F.explode(F.array(parse_payload(F.col("payload")))).alias("_v"))
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     all_ok = F.lit(True)
     for c in _tweet_checks(v):
@@ -103,31 +105,46 @@ def decode_tweets(messages: DataFrame) -> DataFrame:
         F.when(is_object, json_text(v, "id")).alias("tweet_id"),
         F.when(is_object & is_integer_type(json_type(v, "user_id")), json_get(v, "user_id", "bigint")).alias("user_id"),
         F.when(is_object & ts.rlike("^\\d+$"), F.timestamp_millis(ts.try_cast("bigint"))).alias("tweeted_at"),
-        "_v",
+        "_v", "payload",
     )
 
 
+def _valid_payload_schema() -> str:
+    """Schema reading a valid payload in one pass: checked booleans as booleans, everything else as text.
+
+    Text fields receive a JSON number's digits, so counts are range-checked after
+    reading rather than failing the record.
+    """
+    fields = [f"`{c}`: {'boolean' if c in TWEET_REQUIRED_BOOLEANS else 'string'}" for c in TWEET_COLUMNS]
+    return "struct<" + ", ".join(fields) + ">"
+
+
 def conform_tweets(decoded: DataFrame) -> DataFrame:
-    """Rows of the warehouse posts table for the valid messages; replays kept."""
+    """Rows of the warehouse posts table for the valid messages; replays kept.
+
+    Validity already fixes the JSON type of every contract key, so one
+    ``from_json`` reads them all; only the three keys outside the contract
+    (full_text, possibly_sensitive, hashtags) are type-checked through the variant.
+    """
     v = "_v"
+    p = F.from_json(F.col("payload"), _valid_payload_schema())
     cols = []
     for c in TWEET_COLUMNS:
+        f = F.col("_p").getField(c)
         if c == "timestamp_ms":
-            e = F.timestamp_millis(json_text(v, c).try_cast("bigint"))
+            e = F.timestamp_millis(f.try_cast("bigint"))
         elif c in _INT_COLUMNS:
-            e = json_get(v, c, "int")
+            e = f.try_cast("int")
         elif c == "user_id":
-            e = json_get(v, c, "bigint")
-        elif c == "in_reply_to_user_id":
-            e = F.when(is_integer_type(json_type(v, c)), json_get(v, c, "string"))
-        elif c in TWEET_REQUIRED_BOOLEANS:
-            e = json_get(v, c, "boolean")
+            e = f.try_cast("bigint")
         elif c == "possibly_sensitive":
             e = F.when(json_type(v, c) == "BOOLEAN", json_get(v, c, "boolean"))
+        elif c in ("full_text", "hashtags"):
+            e = F.when(json_type(v, c) == "STRING", f)
         else:
-            e = json_text(v, c)
+            e = f
         cols.append(e.alias(c))
-    return decoded.where(F.col("valid")).select("msg_seq", "received_at", *cols)
+    return decoded.where(F.col("valid")).select("msg_seq", "received_at", v, p.alias("_p")).select("msg_seq", "received_at", *cols)
 
 
 def latest_posts(conformed: DataFrame) -> DataFrame:
