@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from citylake.functions.json import jstr, jtext
 from citylake.functions.text import blank_to, is_blank, nullif_empty, sanitize
 from citylake.functions.times import iso_text_epoch_millis
-from citylake.operators.ranking import first_per_group
+from citylake.operators.ranking import broadcast_if_small, first_per_group
 
 DEFAULT_OWNER = "catalogue-loader"
 
@@ -36,7 +36,7 @@ def site_entities(harvest: DataFrame, owner: str = DEFAULT_OWNER) -> DataFrame:
 
 def organization_entities(orgs: DataFrame, sites: DataFrame, owner: str = DEFAULT_OWNER) -> DataFrame:
     """One organisation entity per (site, organisation name); namesake display names stay apart."""
-    j = orgs.join(F.broadcast(sites.select("site_name", "slug")), "site_name")
+    j = orgs.join(broadcast_if_small(sites.select("site_name", "slug")), "site_name")
     return j.select(
         "site_name", "name",
         F.concat(F.col("name"), F.lit("."), F.col("slug")).alias("qualified_name"),
@@ -92,7 +92,7 @@ def portal_urls(std: DataFrame, sites: DataFrame) -> DataFrame:
     As in the original loader, the test covers the organisation name too, so an
     organisation named after another province gets that portal's form.
     """
-    j = std.join(F.broadcast(sites.select("site_name", "slug", "portal_url")), "site_name")
+    j = std.join(broadcast_if_small(sites.select("site_name", "slug", "portal_url")), "site_name")
     oq = F.concat(F.col("organization_name"), F.lit("."), F.col("slug"))
     url = (
         F.when(oq.contains("toronto") | oq.contains("ontario"), F.concat(F.col("portal_url"), F.lit("dataset/"), F.col("package_name"), F.lit("/")))
@@ -180,7 +180,7 @@ def license_entities(rows: DataFrame, sites: DataFrame) -> DataFrame:
     """
     named = rows.where(F.col("license_id").isNotNull())
     last = first_per_group(named, ["site_name", "license_id"], [F.col("position").desc()])
-    j = last.join(F.broadcast(sites.select("site_name", "slug")), "site_name")
+    j = last.join(broadcast_if_small(sites.select("site_name", "slug")), "site_name")
     return j.select(
         "site_name", F.concat(F.col("license_id"), F.lit("."), F.col("slug")).alias("qualified_name"),
         F.col("license_id").alias("ckan_id"), F.col("license_title").alias("name"), F.col("license_url").alias("url"),

@@ -9,6 +9,7 @@ from citylake.functions.json import jarray, jstr
 from citylake.functions.text import is_blank, sanitize, strip_ws
 from citylake.functions.times import iso_text_epoch_millis
 from citylake.operators.ranking import first_per_group
+from citylake.operators.scan import exclusive_prefix
 from citylake.session import ensure_checkpoint_dir
 
 CACHED_TYPE = "array<struct<format:string,url:string,ckan_id:string>>"
@@ -35,9 +36,8 @@ def split_resources(std: DataFrame) -> DataFrame:
     within = Window.partitionBy("site_name", "position").orderBy(F.col("is_datastore").desc(), F.col("resource_index"))
     rows = rows.withColumn("_k", F.row_number().over(within))
     per_pkg = rows.groupBy("site_name", "position").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("site_name").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_pkg.select("site_name", "position", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    return rows.join(offsets, ["site_name", "position"]).select(
+    offsets = exclusive_prefix(per_pkg, ["site_name"], "position", {"_off": ("sum", F.col("_n"))})
+    return rows.join(offsets.select("site_name", "position", "_off"), ["site_name", "position"]).select(
         "site_name", (F.col("_off") + F.col("_k")).cast("bigint").alias("seq"), "position", "resource_index",
         "resource_id", "name", "url", "format", "is_datastore", "datastore_resource_id", "last_modified", "created",
     )
@@ -47,46 +47,53 @@ def _resolve_folds(split: DataFrame, max_rounds: int = 64) -> DataFrame:
     """(site_name, seq, target_seq): target_seq is the row a folded row folds into, NULL when unfolded.
 
     A row folds when an earlier unfolded row has its datastore_resource_id as
-    resource_id, into the latest such row. Whether a row is unfolded depends only on
-    earlier rows, so statuses settle in at most (longest pointer chain) rounds; each
-    round is a join over the candidate pairs and the state is checkpointed to the
-    shared folder to keep the plan short.
+    resource_id, into the latest such row. Each round scans, per (site, resource id),
+    the rows carrying that id (possible targets) merged with the rows pointing at it,
+    in seq order: a pointer is folded once an earlier target is known unfolded, and
+    unfolded once every earlier target is known folded. Status depends only on
+    earlier rows, so it settles in as many rounds as the longest pointer chain. The
+    scan is blocked (``exclusive_prefix``), so a repeated id does not pile into one
+    task and no pairs are formed.
     """
-    rows = split.select("site_name", "seq", "resource_id", "datastore_resource_id")
-    pairs = (
-        rows.where(~is_blank(F.col("datastore_resource_id"))).alias("r")
-        .join(rows.alias("t"), (F.col("r.site_name") == F.col("t.site_name"))
-              & (F.col("r.datastore_resource_id") == F.col("t.resource_id")) & (F.col("t.seq") < F.col("r.seq")))
-        .select(F.col("r.site_name").alias("site_name"), F.col("r.seq").alias("seq"), F.col("t.seq").alias("cand"))
-    )
     ensure_checkpoint_dir(split.sparkSession)
-    pairs = pairs.checkpoint()
-    has_cand = pairs.select("site_name", "seq").distinct().withColumn("_c", F.lit(True))
-    # status: True unfolded, False folded, NULL unknown
-    status = rows.select("site_name", "seq").join(has_cand, ["site_name", "seq"], "left").select(
-        "site_name", "seq", F.when(F.col("_c").isNull(), F.lit(True)).alias("unfolded")
+    rows = split.select(
+        "site_name", "seq", "resource_id", F.nullif(F.col("datastore_resource_id"), F.lit("")).alias("ds")
     ).checkpoint()
+    # status: True unfolded, False folded, NULL unknown; rows pointing nowhere are unfolded.
+    status = rows.select("site_name", "seq", "resource_id", "ds", F.when(F.col("ds").isNull(), F.lit(True)).alias("unfolded")).checkpoint()
+
+    def scan(st: DataFrame) -> DataFrame:
+        targets = st.where(F.col("resource_id").isNotNull()).select(
+            "site_name", F.col("resource_id").alias("_key"), (F.col("seq") * 2 + 1).alias("_o"), F.lit(None).cast("long").alias("_ptr"),
+            F.col("unfolded").alias("_tu"), F.col("seq").alias("_tseq"),
+        )
+        pointers = st.where(F.col("ds").isNotNull()).select(
+            "site_name", F.col("ds").alias("_key"), (F.col("seq") * 2).alias("_o"), F.col("seq").alias("_ptr"),
+            F.lit(None).cast("boolean").alias("_tu"), F.lit(None).cast("long").alias("_tseq"),
+        )
+        events = targets.unionByName(pointers)
+        scanned = exclusive_prefix(events, ["site_name", "_key"], "_o", {
+            "unknown_before": ("sum", F.when(F.col("_tseq").isNotNull() & F.col("_tu").isNull(), F.lit(1)).otherwise(F.lit(0))),
+            "unfolded_before": ("max", F.when(F.col("_tu"), F.col("_tseq"))),
+        })
+        return scanned.where(F.col("_ptr").isNotNull()).select(
+            "site_name", F.col("_ptr").alias("seq"), "unknown_before", "unfolded_before"
+        )
+
     for _ in range(max_rounds):
         if status.where(F.col("unfolded").isNull()).limit(1).count() == 0:
             break
-        cand_status = pairs.join(
-            status.select("site_name", F.col("seq").alias("cand"), F.col("unfolded").alias("cu")), ["site_name", "cand"]
-        )
-        decided = cand_status.groupBy("site_name", "seq").agg(
-            F.max(F.coalesce(F.col("cu"), F.lit(False)).cast("int")).alias("any_u"),
-            F.min(F.col("cu").isNotNull().cast("int")).alias("all_known"),
-        ).select(
+        decided = scan(status).select(
             "site_name", "seq",
-            F.when(F.col("any_u") == 1, F.lit(False)).when(F.col("all_known") == 1, F.lit(True)).alias("new_u"),
+            F.when(F.col("unfolded_before").isNotNull(), F.lit(False))
+            .when(F.col("unknown_before") == 0, F.lit(True)).alias("new_u"),
         )
         status = status.join(decided, ["site_name", "seq"], "left").select(
-            "site_name", "seq", F.coalesce(F.col("unfolded"), F.col("new_u")).alias("unfolded")
+            "site_name", "seq", "resource_id", "ds", F.coalesce(F.col("unfolded"), F.col("new_u")).alias("unfolded")
         ).checkpoint()
     else:
         raise RuntimeError("cached-copy pointers did not settle")
-    targets = pairs.join(
-        status.where(F.col("unfolded")).select("site_name", F.col("seq").alias("cand")), ["site_name", "cand"], "left_semi"
-    ).groupBy("site_name", "seq").agg(F.max("cand").alias("target_seq"))
+    targets = scan(status).select("site_name", "seq", F.col("unfolded_before").alias("target_seq"))
     return status.join(targets, ["site_name", "seq"], "left").select(
         "site_name", "seq", F.when(~F.col("unfolded"), F.col("target_seq")).alias("target_seq")
     )

@@ -19,3 +19,11 @@ def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     name = rank_col or "_rank"
     ranked = df.withColumn(name, F.row_number().over(w)).where(F.col(name) == 1)
     return ranked if rank_col else ranked.drop(name)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 10_000) -> DataFrame:
+    """Broadcast ``df`` when it has at most ``max_rows`` rows, checked by counting at most ``max_rows + 1``.
+
+    Beyond the bound the plain DataFrame is returned and the join shuffles.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -18,7 +18,7 @@ from citylake.functions.times import (
     ts_literal,
     wall_time_to_utc,
 )
-from citylake.operators.ranking import first_per_group
+from citylake.operators.ranking import broadcast_if_small, first_per_group
 
 DEFAULT_AS_OF = "2024-01-15 17:00:00"
 WEEKDAYS = ["monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday"]
@@ -161,7 +161,7 @@ def next_scheduled_arrivals_corrected(
     now = _as_instant(as_of)
     today = local_date(now, zone)
     services = active_services(calendar, calendar_dates, F.date_sub(today, 1), today)
-    running = trips.join(F.broadcast(services), "service_id")
+    running = trips.join(broadcast_if_small(services), "service_id")
     secs = clock_seconds(F.col("departure_time"))
     # instant = base(service_date) + secs and base(yesterday) <= base(today), so
     # secs >= now - base(today) is necessary for any service date.
