@@ -117,7 +117,7 @@ def fold_cached_resources(split: DataFrame) -> DataFrame:
 
 
 def resource_rows(split: DataFrame, folded: DataFrame, packages: DataFrame) -> DataFrame:
-    """Unfolded resources with their package (the package row at the resource's position)."""
+    """Unfolded resources with their package: the package entity whose (winning) position is the resource's."""
     pkg = packages.select(
         "site_name", "position", F.col("qualified_name").alias("package_qualified_name"),
         F.col("entity_name").alias("package_entity_name"), F.col("owner").alias("package_owner"),

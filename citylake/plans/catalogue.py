@@ -107,7 +107,7 @@ class CatalogueLoad:
 
     @cached_property
     def resources(self) -> DataFrame:
-        return materialize(R.resource_entities(R.resource_rows(self.split, self.folded, self.package_rows), self.fields))
+        return materialize(R.resource_entities(R.resource_rows(self.split, self.folded, self.package_entities), self.fields))
 
     @cached_property
     def edges(self) -> DataFrame:
