@@ -1,41 +1,56 @@
 """Keyed tables kept current by a stream.
 
-Each micro-batch is merged with the published snapshot into a complete new
-snapshot, which is then committed by writing ``_commits/<batch id>``. A batch
-whose id is already committed (a replay after a restart) changes nothing, and
-the snapshot being read is never overwritten. Merges pick one row per key with
-a total order, so the result does not depend on batch boundaries.
+Rows live in key-hash buckets. Each micro-batch is merged only into the buckets
+its keys fall in: those buckets are rewritten as a new snapshot folder, and a
+commit record ``_commits/<batch id>`` maps every bucket to its current folder.
+Untouched buckets are shared with the previous commit, so a batch costs the size
+of the buckets it touches, not of the table. A batch whose id is already
+committed (a replay after a restart) changes nothing, and no folder that a
+commit refers to is ever overwritten. Merges pick one row per key with a total
+order, so the result does not depend on batch boundaries.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from citylake.operators.ranking import first_per_group
+DEFAULT_BUCKETS = 64
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, table_dir: str, keys: Sequence[str], order: Callable[[], list[Column]]):
+    def __init__(self, spark: SparkSession, table_dir: str, keys: Sequence[str], order: Callable[[], list[Column]],
+                 buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.table_dir = table_dir.rstrip("/")
         self.keys = list(keys)
         self.order = order
+        self.buckets = buckets
 
     @property
     def commits(self) -> str:
         return f"{self.table_dir}/_commits"
 
-    def last_commit(self) -> tuple[int, str] | None:
-        """(batch id, snapshot path) of the newest commit, or None before the first."""
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets))
+
+    def _write_commit(self, batch_id: int, mapping: dict) -> None:
+        record = f"{batch_id}\t{json.dumps(mapping, sort_keys=True)}"
+        self.spark.createDataFrame([(record,)], "value string").coalesce(1).write.text(
+            f"{self.commits}/{batch_id:012d}-{uuid.uuid4().hex}"
+        )
+
+    def last_commit(self) -> tuple[int, dict] | None:
+        """(batch id, bucket -> folder) of the newest commit, or None before the first."""
         try:
             rows = (
                 self.spark.read.option("recursiveFileLookup", "true").text(self.commits)
-                .select(F.split("value", "\t").alias("p"))
-                .select(F.col("p")[0].cast("long").alias("b"), F.col("p")[1].alias("path"))
+                .select(F.split("value", "\t", 2).alias("p"))
+                .select(F.col("p")[0].cast("long").alias("b"), F.col("p")[1].alias("m"))
                 .orderBy(F.col("b").desc())
                 .limit(1)
                 .collect()
@@ -44,33 +59,71 @@ class KeyedTable:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return None
             raise
-        return (rows[0]["b"], rows[0]["path"]) if rows else None
+        return (rows[0]["b"], json.loads(rows[0]["m"])) if rows else None
+
+    def _read_paths(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.parquet(*sorted(set(paths)))
 
     def read(self) -> DataFrame | None:
         last = self.last_commit()
-        return self.spark.read.parquet(last[1]) if last else None
+        if last is None or not last[1]:
+            return None
+        return self._read_paths(list(last[1].values()))
 
     def merge(self, batch: DataFrame, batch_id: int) -> bool:
-        """Merge one batch; returns False when the batch was already committed."""
+        """Merge one batch into the buckets it touches; returns False when the batch was already committed."""
         last = self.last_commit()
         if last is not None and batch_id <= last[0]:
             return False
-        current = self.spark.read.parquet(last[1]) if last else None
-        combined = batch if current is None else current.unionByName(batch)
-        merged = first_per_group(combined, self.keys, self.order())
+        mapping = dict(last[1]) if last else {}
+        staged = batch.withColumn("key_bucket", self.bucket())
+        touched = [r[0] for r in staged.select("key_bucket").distinct().collect()]
+        current_paths = [mapping[str(b)] for b in touched if str(b) in mapping]
+        combined = staged
+        if current_paths:
+            combined = self._read_paths(current_paths).withColumn("key_bucket", self.bucket()).unionByName(staged)
+        # One shuffle: rows cluster by bucket, the top-1 runs within (bucket, key), and each task writes whole buckets.
+        clustered = combined.repartition(min(len(touched), self.spark.sparkContext.defaultParallelism * 4) or 1, "key_bucket")
+        w = Window.partitionBy("key_bucket", *self.keys).orderBy(*self.order())
+        merged = clustered.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
         snap = f"{self.table_dir}/snapshot-{batch_id:012d}-{uuid.uuid4().hex}"
-        merged.write.parquet(snap)
-        self.spark.createDataFrame([(f"{batch_id}\t{snap}",)], "value string").coalesce(1).write.text(
-            f"{self.commits}/{batch_id:012d}-{uuid.uuid4().hex}"
-        )
+        merged.write.partitionBy("key_bucket").parquet(snap)
+        for b in touched:
+            mapping[str(b)] = f"{snap}/key_bucket={b}"
+        self._write_commit(batch_id, mapping)
         return True
 
 
-class BoardTable(KeyedTable):
-    """A derived table rewritten whole after each batch (no merge of its own)."""
+class BoardTable:
+    """A derived table rewritten whole after each batch (a board is small: one row per route, stop or user)."""
 
     def __init__(self, spark: SparkSession, table_dir: str):
-        super().__init__(spark, table_dir, [], list)
+        self.spark = spark
+        self.table_dir = table_dir.rstrip("/")
+
+    @property
+    def commits(self) -> str:
+        return f"{self.table_dir}/_commits"
+
+    def last_commit(self) -> tuple[int, str] | None:
+        try:
+            rows = (
+                self.spark.read.option("recursiveFileLookup", "true").text(self.commits)
+                .select(F.split("value", "\t", 2).alias("p"))
+                .select(F.col("p")[0].cast("long").alias("b"), F.col("p")[1].alias("path"))
+                .orderBy(F.col("b").desc())
+                .limit(1)
+                .collect()
+            )
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return None
+            raise
+        return (rows[0]["b"], rows[0]["path"]) if rows else None
+
+    def read(self) -> DataFrame | None:
+        last = self.last_commit()
+        return self.spark.read.parquet(last[1]) if last else None
 
     def publish(self, board: DataFrame, batch_id: int) -> bool:
         last = self.last_commit()
