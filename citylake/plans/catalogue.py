@@ -329,20 +329,17 @@ def export_catalogue(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.json(path).select("site_name", "type_name", "qualified_name", "guid", "document")
 
 
-def reload_catalogue_merge(spark: SparkSession, root: str, update_if_exists: bool = True) -> DataFrame:
-    """Merge a load into a catalogue holding part of it, reporting CREATED, UPDATED or RETRIEVED per entity.
+def merge_catalogue(spark: SparkSession, existing: DataFrame, incoming: DataFrame, keys: list[str] | None = None,
+                    update_if_exists: bool = True) -> DataFrame:
+    """Merge a new load into an existing entity table by (site, qualified name).
 
-    The existing catalogue is the even-position packages, every fourth with an
-    upper-cased title, so all three outcomes occur. The merged table is written as
-    a new snapshot.
+    Returns one row per incoming entity with its outcome (CREATED, UPDATED or
+    RETRIEVED) and the title the catalogue holds afterwards; the merged table is
+    written as a new snapshot in the shared state folder, never over ``existing``.
     """
     from citylake.sources.snapshots import publish_snapshot
 
-    incoming = _load(spark, root).package_entities
-    existing = incoming.where(F.col("position") % 2 == 0).withColumn(
-        "title", F.when(F.col("position") % 4 == 0, F.upper("title")).otherwise(F.col("title"))
-    )
-    keys = ["site_name", "qualified_name"]
+    keys = keys or ["site_name", "qualified_name"]
     outcomes, merged = G.merge_entities(existing, incoming, keys, update_if_exists)
     publish_snapshot(spark, merged, "package-entities")
     return outcomes.select(*keys, "outcome", F.col("_after.title").alias("title"))
