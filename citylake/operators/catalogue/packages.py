@@ -89,7 +89,7 @@ def standardize_packages(known: DataFrame, owner: str = DEFAULT_OWNER) -> DataFr
 def portal_urls(std: DataFrame, sites: DataFrame) -> DataFrame:
     """Public address of each package, chosen by a substring test on the organisation's qualified name.
 
-    As in the original loader, the test covers the organisation name too, so an
+    The test covers the organisation name too, so an
     organisation named after another province gets that portal's form.
     """
     j = std.join(broadcast_if_small(sites.select("site_name", "slug", "portal_url")), "site_name")

@@ -157,7 +157,7 @@ def data_dictionary(fields: DataFrame, resources: DataFrame) -> DataFrame:
 def resource_entities(rows: DataFrame, fields: DataFrame) -> DataFrame:
     """One resource entity per (site, type, qualified name); namesakes keep the greatest seq.
 
-    Every entity's format is ``datastore``, as the original loader stores it.
+    Every entity's format is ``datastore``, the catalogue's stored form for every resource.
     """
     one = first_per_group(rows, ["site_name", "type_name", "qualified_name"], [F.col("seq").desc()])
     base = one.select(

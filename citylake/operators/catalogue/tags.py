@@ -75,7 +75,7 @@ def package_topics(packages: DataFrame, vocabulary: DataFrame) -> DataFrame:
 def package_labels(entities: DataFrame, topics: DataFrame, corrected: bool = False) -> DataFrame:
     """Status, EXTERNAL and one label per topic for each package entity.
 
-    As in the original loader, a package without topics gets no labels at all;
+    A package without topics gets no labels at all;
     ``corrected`` gives it status and EXTERNAL anyway.
     """
     j = entities.select("site_name", "qualified_name", "position", "is_retired").join(topics, ["site_name", "position"], "left")

@@ -145,7 +145,7 @@ def delay_rows(predicted: DataFrame, scheduled: DataFrame, as_of=DEFAULT_AS_OF,
 
     Joined on route short name and stop code; a prediction can meet both
     directions. Whole epoch seconds, minutes rounded half away from zero. The
-    reference's sign (scheduled - predicted) is the default; ``corrected`` flips it
+    reporting view's sign (scheduled - predicted) is the default; ``corrected`` flips it
     so a late vehicle has a positive delay.
     """
     now = _as_instant(as_of)

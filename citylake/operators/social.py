@@ -31,7 +31,7 @@ HANDLE_COLUMNS = [
 def tweet_report(posts: DataFrame, corrected: bool = False, official: Sequence[str] = OFFICIAL_ACCOUNTS) -> DataFrame:
     """Every post with handle, content, link, official flags and type.
 
-    The reference view loses the quote count to a missing comma: its
+    The reporting view loses the quote count to a missing comma in its column list: its
     ``quote_count`` column carries ``in_reply_to_user_id``. ``corrected`` returns the
     real quote count and ``in_reply_to_user_id`` as a thirtieth column.
     """
@@ -60,7 +60,7 @@ def tweet_report(posts: DataFrame, corrected: bool = False, official: Sequence[s
 def twitter_handles(posts: DataFrame, zone: str = DEFAULT_ZONE, corrected: bool = False, official: Sequence[str] = OFFICIAL_ACCOUNTS) -> DataFrame:
     """Latest qualifying post and profile per user.
 
-    The reference filter lets official accounts through when the sensitivity flag
+    The reporting view's filter lets official accounts through when the sensitivity flag
     is NULL; ``corrected`` excludes them whatever the flag.
     """
     sens = F.col("possibly_sensitive")

@@ -1,4 +1,4 @@
--- Delay board at 2024-01-15 17:00 UTC: next predicted arrival against next scheduled departure, reference sign.
+-- Delay board at 2024-01-15 17:00 UTC: next predicted arrival against next scheduled departure, the reporting view's sign (scheduled minus predicted).
 WITH
 s AS (
 WITH
