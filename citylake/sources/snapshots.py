@@ -1,48 +1,20 @@
-"""Keyed tables as immutable Parquet snapshots.
+"""Immutable Parquet snapshots.
 
-A merge writes a complete new snapshot folder and only then publishes it by
-writing a small pointer file; readers follow the pointer, so a half-written
-snapshot is never seen and the snapshot being read is never overwritten.
-Replaying a batch writes another snapshot with the same rows.
+A merged table is written complete into a fresh folder and only then read back,
+so a half-written snapshot is never seen and the snapshot being read is never
+overwritten. Keyed tables kept current by a stream use ``streaming.keyed``,
+which adds per-batch commits and key-hash buckets.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from citylake.session import new_state_dir
 
-POINTER = "_current"
-
-
-def write_snapshot(df: DataFrame, table_dir: str) -> str:
-    """Write ``df`` as a new snapshot under ``table_dir`` and publish it; returns its path."""
-    spark = df.sparkSession
-    snap = f"{table_dir}/snapshot-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(snap)
-    spark.createDataFrame([(snap,)], "path string").coalesce(1).write.mode("overwrite").text(f"{table_dir}/{POINTER}")
-    return snap
-
-
-def current_snapshot(spark: SparkSession, table_dir: str) -> str | None:
-    """Path of the published snapshot, or None before the first publish."""
-    try:
-        rows = spark.read.text(f"{table_dir}/{POINTER}").collect()
-    except Exception:
-        return None
-    return rows[0][0] if rows else None
-
-
-def read_current(spark: SparkSession, table_dir: str, schema: str | None = None) -> DataFrame | None:
-    snap = current_snapshot(spark, table_dir)
-    if snap is None:
-        return None
-    return spark.read.parquet(snap)
-
 
 def publish_snapshot(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as the first snapshot of a fresh keyed table and read it back."""
-    table_dir = new_state_dir(spark, name)
-    return spark.read.parquet(write_snapshot(df, table_dir))
+    """Write ``df`` as a complete snapshot in a fresh folder under the shared state root and read it back."""
+    path = new_state_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
