@@ -210,9 +210,11 @@ def transition_logs(counts: np.ndarray) -> np.ndarray:
     that of words seen only once, as far as they are known there.
     """
     joint, once = counts[: STATES * STATES].reshape(STATES, STATES).astype(float), counts[STATES * STATES :].astype(float)
+    joint[:, UNSEEN] = 0
     after = joint.sum(axis=1)
     total = max(after.sum(), 1.0)
-    share = (joint.sum(axis=0) + 0.01) * (np.arange(STATES) != UNSEEN)
+    share = joint.sum(axis=0) + 0.01
+    share[UNSEEN] = 0
     share /= share.sum()
     new = (once + PRIOR * (once.sum() + 0.5) / (total + 1)) / (after + PRIOR)
     new = np.minimum(new, 0.5)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from citylake.llm.class_ngrams import score_documents
 from citylake.llm.fair_mix import mix_sources
-from citylake.llm.importance_quality import fit_weights, rate_documents
+from citylake.llm.importance_quality import fit_quality, rate_documents
 from citylake.llm.packing import encode_pieces, pack
 from citylake.llm.phrase_fingerprints import fingerprint_with_edits
 from citylake.llm.secret_scan import scan_secrets
@@ -44,8 +44,7 @@ def phrase_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 def quality_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Rate each text by plain rules and by its likelihood under documents labelled good against the whole corpus."""
     docs = read_table(spark, root, "documents")
-    weights = fit_weights(docs, read_table(spark, root, "labels").where("quality = 1"))
-    return rate_documents(docs, weights).select(
+    return rate_documents(docs, *fit_quality(docs, read_table(spark, root, "labels"))).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score",
     )
 

@@ -54,8 +54,8 @@ class SequenceWriter:
         self.ids.append(ids)
         self.held += len(ids)
         self.tokens += len(ids)
-        if self.held >= SEQUENCES_PER_BATCH * self.length:
-            self._write(self.held // self.length)
+        if self.held >= SEQUENCES_PER_BATCH * self.length:  # every batch but the last is full, so places can be computed
+            self._write(self.held // self.length // SEQUENCES_PER_BATCH * SEQUENCES_PER_BATCH)
 
     def _write(self, rows: int) -> None:
         """Write the first ``rows`` sequences of what is held and keep the rest."""

@@ -12,13 +12,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citylake.llm.cutoff import rejection_level
 from citylake.llm.text import split_words, text_slices
 from citylake.session import ensure_checkpoint_dir
 
 SAMPLE = 4_000
 FEATURES = 256
 GRADES = 4
-CLEAN_COST = 5
 PREFIXES = (4, 5, 6)
 EDGES = ".,;:!?\"'()[]{}<>*#&%$|-_"
 
@@ -92,16 +92,6 @@ def grade_documents(toxic: np.ndarray, share: np.ndarray) -> np.ndarray:
     return grades
 
 
-def rejection_level(severity: np.ndarray, toxic: np.ndarray) -> float:
-    """The severity between two documents that costs least: a clean one above it weighs ``CLEAN_COST`` toxic ones below."""
-    order = np.argsort(severity)
-    levels, bad = severity[order], toxic[order]
-    cost = np.cumsum(bad) + CLEAN_COST * ((~bad).sum() - np.cumsum(~bad))
-    cost = np.where(np.diff(levels, append=np.inf) > 1e-9, cost, np.inf)
-    best = int(np.argmin(cost))
-    return float((levels[best] + levels[min(best + 1, len(levels) - 1)]) / 2) if best + 1 < len(levels) else float(levels[-1]) + 1
-
-
 def fit_severity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, features: int = FEATURES) -> SeverityModel:
     """Learn from at most ``sample`` toxic and ``sample`` clean labelled documents, those with the smallest hashes.
 
