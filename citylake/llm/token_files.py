@@ -166,4 +166,5 @@ def read_documents(files: DataFrame) -> DataFrame:
                 found = [(d, row["base"] + start, n, crc) for d, start, n, crc in SequenceFile(row["file"]).documents()]
                 yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*found)], names=names)
 
-    return based.repartition("file").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # A stated number of partitions is kept: a few bytes a row would else bring all files to one task.
+    return based.repartition(max(1, files.count()), "file").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
