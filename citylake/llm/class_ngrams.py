@@ -39,8 +39,14 @@ def _encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         ids = batch["doc_id"].to_pylist()
         held = np.array([is_held_out(i) for i in ids], bool)
         hashes = np.array([xxh64_intdigest(w) for w in words.distinct.to_pylist()], np.uint64)
-        counts = np.bincount(words.codes[~held[words.owners]], minlength=len(hashes)).astype(np.uint32)
-        arrays = [np.array([NO_ID if i is None else i for i in ids], np.int64), words.counts.astype(np.int32), held, words.codes.astype(np.uint32), hashes, counts]
+        # Frequent words get small codes, and the upper halves of all codes stand together: nearly all zero, they pack well.
+        order = np.argsort(-np.bincount(words.codes, minlength=len(hashes)), kind="stable")
+        rank = np.empty(len(order), np.uint32)
+        rank[order] = np.arange(len(order), dtype=np.uint32)
+        codes = rank[words.codes]
+        counts = np.bincount(codes[~held[words.owners]], minlength=len(hashes)).astype(np.uint32)
+        halves = codes.view(np.uint16).reshape(-1, 2).T
+        arrays = [np.array([NO_ID if i is None else i for i in ids], np.int64), words.counts.astype(np.int32), held, halves, hashes[order], counts]
         yield pa.record_batch([[first + number], *[[a.tobytes()] for a in arrays]], names=[c.split()[0] for c in BLOCK.split(", ")])
 
 
@@ -52,9 +58,9 @@ class Block:
         self.doc_ids = np.frombuffer(row["doc_ids"], np.int64)
         self.sizes = np.frombuffer(row["sizes"], np.int32)
         self.held = np.frombuffer(row["held_out"], bool)
-        self.codes = np.frombuffer(row["codes"], np.uint32)
-        self.words = np.frombuffer(row["words"], np.uint64)
-        self.counts = np.frombuffer(row["counts"], np.uint32)
+        self.codes = np.frombuffer(row["codes"], np.uint16).reshape(2, -1).T.copy().view(np.uint32).ravel()
+        self.words = np.frombuffer(row.get("words", b""), np.uint64)
+        self.counts = np.frombuffer(row.get("counts", b""), np.uint32)
         self.owners = np.repeat(np.arange(len(self.sizes)), self.sizes)
 
     def pairs(self) -> np.ndarray:
@@ -256,15 +262,17 @@ def score_documents(docs: DataFrame, seed_words: int = SEED_WORDS) -> DataFrame:
     mass = np.array([by_class.get(c, (0, 0))[1] for c in range(CLASSES)], float)
     floor = np.log10(tokens + 0.1 * (distinct + 1))
     end = (float(np.log10(ends + 0.1) - floor), float(ends))
-    looked_up = proposals.select("word", "block", "place").join(totals, "word").select("block", "place", "total", "own")
+    looked_up = proposals.select("word", "block", "place").join(totals, "word").select(
+        "block", "place", (F.col("total") * CLASSES + F.col("own")).alias("known"),
+    )
 
     def meet(left: pa.Table, right: pa.Table) -> pa.Table:
         rows = []
         for row in left.to_pylist():
             block = Block(row)
-            found, classes = np.zeros(len(block.words), np.int64), np.zeros(len(block.words), np.int64)
-            place = right["place"].to_numpy()
-            found[place], classes[place] = right["total"].to_numpy(), right["own"].to_numpy()
+            found, classes = np.zeros((2, int(block.codes.max(initial=0)) + 1), np.int64)
+            place, known = right["place"].to_numpy(), right["known"].to_numpy()
+            found[place], classes[place] = known // CLASSES, known % CLASSES
             emit = np.where(found > 0, np.log(np.maximum(found, 1) / np.maximum(mass[classes], 1)), 0)
             rows.append(_document_counts(block, found, classes, np.log10(found + 0.1) - floor, emit, end))
         return pa.Table.from_batches(rows, None if rows else counted)
@@ -275,7 +283,7 @@ def score_documents(docs: DataFrame, seed_words: int = SEED_WORDS) -> DataFrame:
         [k.split()[0] for k in kinds.split(", ")],
         [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), numbers, numbers],
     )))
-    stats = blocks.groupBy("block").cogroup(looked_up.groupBy("block")).applyInArrow(meet, kinds)
+    stats = blocks.drop("words", "counts").groupBy("block").cogroup(looked_up.groupBy("block")).applyInArrow(meet, kinds)
     stats.write.option("compression", "zstd").parquet(f"{path}-documents")
     stats = spark.read.parquet(f"{path}-documents")
 
