@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citylake.llm.encoding import encoder
+from citylake.llm.encoding import ENCODED_BYTES, encoder
 from citylake.llm.text import text_slices
 
 GROUP_ROWS = 50_000
@@ -26,7 +27,7 @@ def encode_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=ENCODED_BYTES):
             ids, sizes = encode.encode(batch["text"])
             ids, sizes = np.insert(ids, np.cumsum(sizes), end_id).astype("<u4"), sizes + 1
             pieces = -(-sizes // capacity)
@@ -143,13 +144,11 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     bases = sums.select("length", "_group", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_base"))
     within = Window.partitionBy("length", "_group").orderBy("doc_id", "piece")
     ranked = staged.withColumn("_rank", F.row_number().over(within)).join(bases, ["length", "_group"])
-    kept = pieces.columns
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sequence, offset = places.of(batch["length"].to_numpy(), batch["_rank"].to_numpy())
-            yield pa.record_batch([*[batch[c] for c in kept], pa.array(sequence), pa.array(offset)], names=[*kept, "sequence_id", "offset"])
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        sequence, offset = places.of(length.to_numpy(), rank.to_numpy())
+        return pd.DataFrame({"sequence_id": sequence, "offset": offset})
 
-    numbered = ranked.select(*kept, (F.col("_base") + F.col("_rank") - 1).alias("_rank"))
-    kinds = ", ".join([*[f"`{c}` {kind}" for c, kind in pieces.dtypes], "sequence_id long, offset long"])
-    return numbered.mapInArrow(place, kinds)
+    placed = ranked.withColumn("_to", place("length", F.col("_base") + F.col("_rank") - 1))
+    return placed.select(*pieces.columns, "_to.sequence_id", "_to.offset")
