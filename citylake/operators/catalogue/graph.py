@@ -122,12 +122,16 @@ def merge_entities(existing: DataFrame, incoming: DataFrame, keys: list[str], up
 
     outcomes: one row per incoming key with CREATED (no existing row), UPDATED
     (update allowed and some attribute differs, NULL and "" equal) or RETRIEVED.
-    merged: the catalogue afterwards, existing rows kept. Incoming keys must be unique.
+    merged: the catalogue afterwards, existing rows kept. Incoming keys must be unique; a
+    missing key value equals another missing one.
     """
     attrs = [c for c in incoming.columns if c not in keys]
-    e = existing.select(*keys, F.struct(*[F.col(a) for a in attrs]).alias("_e"), F.lit(True).alias("_exists"))
+    e = existing.select(*[F.col(k).alias(f"_key_{k}") for k in keys], F.struct(*[F.col(a) for a in attrs]).alias("_e"), F.lit(True).alias("_exists"))
     i = incoming.select(*keys, F.struct(*[F.col(a) for a in attrs]).alias("_i"))
-    j = i.join(e, keys, "left")
+    same_keys = F.lit(True)
+    for k in keys:
+        same_keys = same_keys & F.col(k).eqNullSafe(F.col(f"_key_{k}"))
+    j = i.join(e, same_keys, "left")
     dtypes = dict(incoming.dtypes)
 
     def same(a: str) -> Column:
@@ -149,7 +153,7 @@ def merge_entities(existing: DataFrame, incoming: DataFrame, keys: list[str], up
     )
     outcomes = decided.select(*keys, "outcome", "_after")
     merged = decided.select(*keys, "_after.*").unionByName(
-        existing.join(incoming.select(*keys), keys, "left_anti").select(*keys, *attrs)
+        existing.join(incoming.select(*[F.col(k).alias(f"_key_{k}") for k in keys]), same_keys, "left_anti").select(*keys, *attrs)
     )
     return outcomes, merged
 

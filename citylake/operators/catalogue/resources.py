@@ -43,7 +43,7 @@ def split_resources(std: DataFrame) -> DataFrame:
     )
 
 
-def _resolve_folds(split: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _resolve_folds(split: DataFrame) -> DataFrame:
     """(site_name, seq, target_seq): target_seq is the row a folded row folds into, NULL when unfolded.
 
     A row folds when an earlier unfolded row has its datastore_resource_id as
@@ -51,7 +51,8 @@ def _resolve_folds(split: DataFrame, max_rounds: int = 64) -> DataFrame:
     the rows carrying that id (possible targets) merged with the rows pointing at it,
     in seq order: a pointer is folded once an earlier target is known unfolded, and
     unfolded once every earlier target is known folded. Status depends only on
-    earlier rows, so it settles in as many rounds as the longest pointer chain. The
+    earlier rows, so each round settles the earliest open row at least, and all of them
+    take as many rounds as the longest pointer chain. The
     scan is blocked (``exclusive_prefix``), so a repeated id does not pile into one
     task and no pairs are formed.
     """
@@ -80,9 +81,7 @@ def _resolve_folds(split: DataFrame, max_rounds: int = 64) -> DataFrame:
             "site_name", F.col("_ptr").alias("seq"), "unknown_before", "unfolded_before"
         )
 
-    for _ in range(max_rounds):
-        if status.where(F.col("unfolded").isNull()).limit(1).count() == 0:
-            break
+    while not status.where(F.col("unfolded").isNull()).isEmpty():
         decided = scan(status).select(
             "site_name", "seq",
             F.when(F.col("unfolded_before").isNotNull(), F.lit(False))
@@ -91,8 +90,6 @@ def _resolve_folds(split: DataFrame, max_rounds: int = 64) -> DataFrame:
         status = status.join(decided, ["site_name", "seq"], "left").select(
             "site_name", "seq", "resource_id", "ds", F.coalesce(F.col("unfolded"), F.col("new_u")).alias("unfolded")
         ).checkpoint()
-    else:
-        raise RuntimeError("cached-copy pointers did not settle")
     targets = scan(status).select("site_name", "seq", F.col("unfolded_before").alias("target_seq"))
     return status.join(targets, ["site_name", "seq"], "left").select(
         "site_name", "seq", F.when(~F.col("unfolded"), F.col("target_seq")).alias("target_seq")

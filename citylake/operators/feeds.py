@@ -120,19 +120,27 @@ def explode_heartbeats(replies: DataFrame, zone: str = "UTC", keep_reply: bool =
 
 
 def heart_rate_daily_summary(replies: DataFrame) -> DataFrame:
-    """Per user and day: samples, min, max and mean rate, and the resting rate of that day's replies.
+    """Per user and day with samples: their number, min, max and mean rate, and the resting rate of that day's replies.
+
+    The resting rate also counts replies that carry no samples, for the user they name.
 
     Samples repeated in (user, date, time) count once with their largest value.
     """
     beats = explode_heartbeats(replies, "UTC", keep_reply=True).where(F.col("userID").isNotNull() & F.col("date").isNotNull())
     resting = F.when(F.col("_first_date") == F.col("date"), F.col("_resting"))
     per_sample = beats.groupBy("userID", "date", "time").agg(F.max("value").alias("value"), F.max(resting).alias("resting"))
-    return per_sample.groupBy("userID", "date").agg(
+    daily = per_sample.groupBy("userID", "date").agg(
         F.count(F.lit(1)).alias("samples"),
         F.min("value").alias("min_bpm"),
         F.max("value").alias("max_bpm"),
         F.avg("value").alias("avg_bpm"),
-        F.max("resting").alias("resting_bpm"),
+        F.max("resting").alias("_of_samples"),
+    )
+    first = F.get("activitiesHeart", F.lit(0))
+    replied = replies.select("userID", first["dateTime"].alias("date"), first["value"]["restingHeartRate"].alias("rate"))
+    rates = replied.groupBy("userID", "date").agg(F.max("rate").alias("_of_replies"))
+    return daily.join(rates, ["userID", "date"], "left").select(
+        "userID", "date", "samples", "min_bpm", "max_bpm", "avg_bpm", F.greatest("_of_samples", "_of_replies").alias("resting_bpm"),
     )
 
 

@@ -30,27 +30,30 @@ def scheduled_instants(trips: DataFrame, stop_times: DataFrame, stops: DataFrame
 def prediction_delay_history(
     predictions: DataFrame, stop_map: DataFrame, trips: DataFrame, stop_times: DataFrame, stops: DataFrame,
     routes: DataFrame, calendar: DataFrame, calendar_dates: DataFrame, window_minutes: int = 60,
-    first: str = "2024-01-07", last: str = "2024-01-23", zone: str = DEFAULT_ZONE,
+    zone: str = DEFAULT_ZONE,
 ) -> DataFrame:
     """Each keyed prediction with the nearest scheduled departure of its route at its stop.
 
     Nearest means the smallest |predicted - scheduled| within ``window_minutes``
     (ties to the earlier departure, then the smaller trip_id); predictions with no
     departure in that window keep NULL schedule columns. delay = predicted - scheduled,
-    so late is positive. This is a range join done as an equi-join on hour buckets:
+    so late is positive. The service dates follow from the predictions. This is a range join
+    done as an equi-join on buckets at least as wide as the window:
     each departure is copied into its own and both neighbouring buckets, so every
-    prediction meets all departures within an hour without any cross product.
+    prediction meets all departures within the window without any cross product.
     """
-    if window_minutes > BUCKET_SECONDS // 60:
-        raise ValueError("window_minutes must not exceed the bucket width of 60 minutes")
-    services = active_services(calendar, calendar_dates, first, last)
+    width = max(60 * window_minutes, BUCKET_SECONDS)
+    # A service day's last departures fall on later calendar days, so start two days before the first prediction.
+    day = F.to_date(F.from_utc_timestamp("arriving_on_epoch_time", zone))
+    first, last = predictions.agg(F.date_sub(F.min(day), 2).cast("string"), F.date_add(F.max(day), 1).cast("string")).first()
+    services = active_services(calendar, calendar_dates, first or "1970-01-01", last or "1970-01-01")
     sched = scheduled_instants(trips, stop_times, stops, routes, services, zone)
-    bucket = F.floor(F.unix_seconds("scheduled_at") / BUCKET_SECONDS)
+    bucket = F.floor(F.unix_seconds("scheduled_at") / width)
     sched_b = sched.withColumn("_b", F.explode(F.array(bucket - 1, bucket, bucket + 1)))
     preds = predictions.join(stop_map.select(F.col("tag").alias("stop_tag"), F.col("id").alias("stop_code")), "stop_tag", "left").select(
         "message_id", F.col("route_id").alias("route_short_name"), "stop_tag", "stop_code", "trip_tag", "vehicle",
         F.col("published_epoch_time").alias("published_at"), F.col("arriving_on_epoch_time").alias("predicted_at"),
-        F.floor(F.unix_seconds("arriving_on_epoch_time") / BUCKET_SECONDS).alias("_b"),
+        F.floor(F.unix_seconds("arriving_on_epoch_time") / width).alias("_b"),
     )
     cand = preds.alias("p").join(
         sched_b.alias("s"),

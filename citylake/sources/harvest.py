@@ -97,12 +97,15 @@ def harvest_packages_live(portals: DataFrame, fetcher: Fetcher = http_fetch, pag
 
     A first call per portal reads ``count``; the pages then run in parallel. Paging
     is bounded by that count (an empty catalogue needs no page), and ``limit``
-    plans only the pages it needs.
+    plans only the pages it needs. A portal that does not tell its count fails the harvest.
     """
     probe = fetch(_request(portals, F.lit("package_search"), F.lit(None), F.lit(None), F.lit(json.dumps({"rows": 0}))), fetcher)
     counted = probe.select(
         "site_name", "api_url", "site_url", "portal_url",
-        F.coalesce(F.get_json_object("body", "$.result.count").cast("bigint"), F.lit(0)).alias("n"),
+        F.coalesce(
+            F.when(F.col("status") == 200, F.get_json_object("body", "$.result.count").cast("bigint")),
+            F.raise_error(F.concat(F.lit("no package count from "), "site_name")).cast("bigint"),
+        ).alias("n"),
     )
     if limit is not None:
         counted = counted.withColumn("n", F.least("n", F.lit(limit)))
@@ -142,9 +145,9 @@ def harvest_datastore_fields_live(resources: DataFrame, fetcher: Fetcher = http_
 
 
 def land_replies(replies: DataFrame) -> DataFrame:
-    """Landed replies with repeated replies removed: per (site, endpoint, key or position) the smallest reply_id."""
+    """Landed replies with repeated replies removed: per (site, endpoint, key or position) the smallest reply_id, successful replies first."""
     slot = F.coalesce(F.col("request_key"), F.col("position").cast("string"))
-    return first_per_group(replies.withColumn("_slot", slot), ["site_name", "endpoint", "_slot"], [F.col("reply_id").asc()]).drop("_slot")
+    return first_per_group(replies.withColumn("_slot", slot), ["site_name", "endpoint", "_slot"], [(F.col("status") == 200).desc(), F.col("reply_id").asc()]).drop("_slot")
 
 
 def package_rows(harvest: DataFrame, limit: int | None = None) -> DataFrame:

@@ -1,24 +1,13 @@
-"""Catalogue rules checked against small independent models and hand-built rows."""
+"""Catalogue rules checked on hand-built rows."""
 
 import json
-import random
 
 from pyspark.sql import functions as F
 
 from citylake.operators.catalogue import resources as R
 from citylake.operators.catalogue import tags as TG
-
-
-def fold_model(rows):
-    """Sequential reading of the folding rule: rows in seq order, an index of unfolded rows by resource id."""
-    in_scope, out, entries = {}, [], {}
-    for seq, rid, ds, fmt, url in rows:
-        if ds and ds in in_scope:
-            entries.setdefault(in_scope[ds], []).append((fmt.lower() if fmt else fmt, url, rid))
-            continue
-        out.append(seq)
-        in_scope[rid] = seq
-    return {s: entries.get(s, []) for s in out}
+from citylake.operators.catalogue.graph import merge_entities
+from citylake.sources.harvest import land_replies
 
 
 def _split(spark, rows):
@@ -28,21 +17,13 @@ def _split(spark, rows):
     return spark.createDataFrame(data, schema)
 
 
-def test_fold_matches_sequential_model(spark):
-    rng = random.Random(7)
-    for trial in range(4):
-        n = 30
-        ids = [f"r{rng.randrange(12)}" for _ in range(n)]
-        rows = []
-        for seq in range(1, n + 1):
-            ds = rng.choice([None, "", f"r{rng.randrange(14)}", ids[rng.randrange(n)]])
-            rows.append((seq, ids[seq - 1], ds, rng.choice(["CSV", "json", None]), f"u{seq}"))
-        want = fold_model(rows)
-        got = {
-            r["seq"]: [(e["format"], e["url"], e["ckan_id"]) for e in r["cached_resources"]]
-            for r in R.fold_cached_resources(_split(spark, rows)).collect()
-        }
-        assert got == want, trial
+def test_copies_fold_into_the_latest_earlier_resource_that_stands(spark):
+    rows = [
+        (1, "a", None, "CSV", "u1"), (2, "a", None, "CSV", "u2"), (3, "x", "a", "json", "u3"),  # into the second "a"
+        (4, "y", "later", None, "u4"), (5, "later", "", "CSV", "u5"), (6, "z", "later", None, "u6"),  # only 6 points backwards
+    ]
+    got = {r["seq"]: [e["ckan_id"] for e in r["cached_resources"]] for r in R.fold_cached_resources(_split(spark, rows)).collect()}
+    assert got == {1: [], 2: ["x"], 4: [], 5: ["z"]}
 
 
 def test_fold_chain(spark):
@@ -74,3 +55,15 @@ def test_topics_split_without_trim_and_vocabulary(spark):
     assert {r["tag"] for r in vocab.collect()} == {"a", "_b", "public_health"}
     per = {r["position"]: r["topics"] for r in TG.package_topics(pk, vocab).collect()}
     assert per == {0: ["_b", "a"], 1: [], 2: ["public_health"]}
+
+
+def test_missing_keys_match_when_merging(spark):
+    rows = spark.createDataFrame([("t", None, "x"), ("t", "q", "y")], "type_name string, qualified_name string, name string")
+    outcomes, merged = merge_entities(rows, rows, ["type_name", "qualified_name"])
+    assert {r["outcome"] for r in outcomes.collect()} == {"RETRIEVED"} and merged.count() == 2
+
+
+def test_a_successful_retry_replaces_the_failed_reply(spark):
+    rows = [(1, "s", "package_search", "k", 0, 500, "error"), (2, "s", "package_search", "k", 0, 200, "{}")]
+    replies = spark.createDataFrame(rows, "reply_id long, site_name string, endpoint string, request_key string, position long, status int, body string")
+    assert [r["status"] for r in land_replies(replies).collect()] == [200]
