@@ -54,7 +54,8 @@ def is_array(v: str, *keys: str) -> Column:
 
 
 def is_integer(t: Column) -> Column:
-    return t.isin(*INTEGER_TYPES) | t.rlike("^DECIMAL\\(\\d+,0\\)$")
+    """Whether a JSON type is a whole number that fits a column; 5.0 is a decimal."""
+    return t.isin(*INTEGER_TYPES)
 
 
 def jarray(v: str, *keys: str) -> Column:

@@ -13,13 +13,13 @@ DEFAULT_ZONE = SO.DEFAULT_ZONE
 
 
 def decode_tweets(spark: SparkSession, root: str) -> DataFrame:
-    """Flag malformed and incomplete post messages; invalid ones are written to a quarantine table."""
-    decoded = M.decode_tweets(read_table(spark, root, "tweet_messages")).drop("_v", "payload")
+    """Flag malformed and incomplete post messages; invalid ones are written whole to a quarantine table."""
+    decoded = M.decode_tweets(read_table(spark, root, "tweet_messages")).drop("_v")
     path = new_state_dir(spark, "tweet-decode")
     decoded.write.parquet(f"{path}/decoded")
-    result = spark.read.parquet(f"{path}/decoded")
-    result.where(~result["valid"]).write.parquet(f"{path}/quarantine")
-    return result
+    stored = spark.read.parquet(f"{path}/decoded")
+    stored.where("not valid").write.parquet(f"{path}/quarantine")
+    return stored.drop("payload")
 
 
 def conform_tweets(spark: SparkSession, root: str) -> DataFrame:

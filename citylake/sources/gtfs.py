@@ -59,7 +59,8 @@ FLAGGED_TABLES = {"stop_times", "trips", "stops", "calendar", "calendar_dates",
 # Alternative spellings accepted on read: alias -> column.
 COLUMN_ALIASES = {"shape_dist_travele": "shape_dist_traveled"}
 
-_INT_TEXT = "^[+-]?\\d+$"
+# Casting alone would also take words such as NaN and suffixes such as 1d.
+_DECIMAL_TEXT = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def landed_schema(table: str) -> T.StructType:
@@ -76,7 +77,7 @@ def parse_sql(col: str, kind: str) -> str:
     if kind == INT:
         return f"CASE WHEN {stripped} RLIKE '^[+-]?[0-9]+$' THEN try_cast({stripped} AS int) END"
     if kind in (FLOAT, LAT, LON):
-        return f"try_cast({stripped} AS {kind})"
+        return f"CASE WHEN {stripped} RLIKE '{_DECIMAL_TEXT}' THEN try_cast({stripped} AS {kind}) END"
     if kind == DATE:
         return (
             f"CASE WHEN {raw} RLIKE '^[0-9]{{8}}$' THEN try_to_date({raw}, 'yyyyMMdd') "

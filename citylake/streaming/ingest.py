@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,31 +68,37 @@ def _post_order() -> list:
     return [F.col("msg_seq").desc()]
 
 
+class PostTables(NamedTuple):
+    """What the post stream keeps: current posts, messages set aside with their problem, and the latest post of each user."""
+
+    posts: KeyedTable
+    quarantine: KeyedTable
+    handles: BoardTable
+
+
 def ingest_tweets(spark: SparkSession, source: str, state: str, schema: T.StructType = TWEET_MESSAGE_SCHEMA,
-                  files_per_trigger: int = 1, board: bool = False, zone: str = SO.DEFAULT_ZONE) -> tuple[KeyedTable, BoardTable | None]:
-    """Validate post messages, quarantine bad ones, and upsert the keyed posts table by id.
+                  files_per_trigger: int = 1, board: bool = False, zone: str = SO.DEFAULT_ZONE) -> PostTables:
+    """Validate post messages, set bad ones aside, and upsert the keyed posts table by id.
 
     With ``board`` the per-user latest-post board is rewritten after each batch.
-    ``state`` holds the checkpoint, the keyed table, the quarantine and the board;
-    running again with the same ``state`` resumes where the last run stopped.
+    ``state`` holds the checkpoint and all tables; running again with the same ``state``
+    resumes where the last run stopped. Each table knows which batches it has taken, so
+    a batch repeated after a stop completes the tables that missed it and leaves the others.
     """
-    posts = KeyedTable(spark, f"{state}/posts", ["id"], _post_order)
-    handles = BoardTable(spark, f"{state}/handles") if board else None
+    nothing = M.decode_tweets(spark.createDataFrame([], schema))
+    posts = KeyedTable(spark, f"{state}/posts", ["id"], _post_order, M.conform_tweets(nothing))
+    quarantine = KeyedTable(spark, f"{state}/quarantine", ["msg_seq"], lambda: [F.col("payload")], nothing.drop("_v"))
+    handles = BoardTable(spark, f"{state}/handles", posts, lambda rows: SO.twitter_handles(rows.select(*M.TWEET_COLUMNS), zone))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = M.decode_tweets(batch)
-        quarantine = decoded.where(~F.col("valid")).drop("_v").withColumn("batch_id", F.lit(batch_id))
-        last = posts.last_commit()
-        if last is not None and batch_id <= last[0]:
-            return
-        quarantine.write.mode("append").partitionBy("batch_id").parquet(f"{state}/quarantine")
+        quarantine.merge(decoded.where(~F.col("valid")).drop("_v"), batch_id)
         posts.merge(M.conform_tweets(decoded), batch_id)
-        if handles is not None:
-            current = posts.read().select(*M.TWEET_COLUMNS)
-            handles.publish(SO.twitter_handles(current, zone), batch_id)
+        if board:
+            handles.refresh()
 
     run_to_end(read_stream(spark, source, schema, files_per_trigger), f"{state}/checkpoint", on_batch)
-    return posts, handles
+    return PostTables(posts, quarantine, handles)
 
 
 # Predictions ---------------------------------------------------------------------------------
@@ -99,15 +108,22 @@ def _prediction_order() -> list:
     return PR.newest_message() + [F.col(c).asc_nulls_last() for c in PR.PREDICTION_COLUMNS]
 
 
+def predictions_table(spark: SparkSession, state: str, schema: T.StructType) -> KeyedTable:
+    """The keyed predictions under ``state``: newest publication wins per message_id."""
+    nothing = PR.conform_predictions(spark.createDataFrame([], schema))
+    return KeyedTable(spark, f"{state}/predictions", ["message_id"], _prediction_order, nothing)
+
+
 def ingest_predictions(spark: SparkSession, source: str, state: str, schema: T.StructType,
-                       files_per_trigger: int = 1, on_merged: Callable[[KeyedTable, int], None] | None = None) -> KeyedTable:
-    """Upsert prediction messages into the keyed table: newest publication wins per message_id."""
-    table = KeyedTable(spark, f"{state}/predictions", ["message_id"], _prediction_order)
+                       files_per_trigger: int = 1, board: Callable[[KeyedTable], BoardTable] | None = None) -> KeyedTable:
+    """Upsert prediction messages into the keyed table; a ``board`` over it is rewritten after each batch."""
+    table = predictions_table(spark, state, schema)
+    derived = board(table) if board else None
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        merged = table.merge(PR.conform_predictions(batch), batch_id)
-        if merged and on_merged is not None:
-            on_merged(table, batch_id)
+        table.merge(PR.conform_predictions(batch), batch_id)
+        if derived:
+            derived.refresh()
 
     run_to_end(read_stream(spark, source, schema, files_per_trigger), f"{state}/checkpoint", on_batch)
     return table
@@ -118,23 +134,23 @@ def refresh_delay_board(spark: SparkSession, source: str, state: str, schema: T.
                         files_per_trigger: int = 1) -> BoardTable:
     """Keep the delay board current: after each batch, upsert predictions and recompute the board.
 
-    The schedule side is static for a given ``as_of``, so it is written once to the
-    state folder and read back by every batch.
+    Each ``as_of`` has a board of its own, also when no new predictions have come since
+    another one. The schedule side stays the same during a run, so it is written once
+    and read back by every batch.
     """
-    sched_path = f"{state}/scheduled"
-    try:
-        sched = spark.read.parquet(sched_path)
-    except Exception:
-        scheduled.write.parquet(sched_path)
-        sched = spark.read.parquet(sched_path)
-    board = BoardTable(spark, f"{state}/board")
+    schedule = f"{state}/scheduled-{uuid.uuid4().hex}"
+    scheduled.write.parquet(schedule)
+
+    def derive(predictions: DataFrame) -> DataFrame:
+        predicted = PR.next_predicted_arrivals(predictions, stop_map, as_of)
+        return PR.delay_rows(predicted, spark.read.parquet(schedule), as_of, zone)
 
-    def on_merged(table: KeyedTable, batch_id: int) -> None:
-        predicted = PR.next_predicted_arrivals(table.read(), stop_map, as_of)
-        board.publish(PR.delay_rows(predicted, sched, as_of, zone), batch_id)
+    def board(table: KeyedTable) -> BoardTable:
+        return BoardTable(spark, f"{state}/board-{re.sub('[^0-9A-Za-z]+', '-', str(as_of))}", table, derive)
 
-    ingest_predictions(spark, source, state, schema, files_per_trigger, on_merged)
-    return board
+    current = board(ingest_predictions(spark, source, state, schema, files_per_trigger, board))
+    current.refresh()
+    return current
 
 
 # Sensor feeds --------------------------------------------------------------------------------
@@ -162,11 +178,14 @@ def _station_order() -> list:
 
 def latest_weather_by_station(spark: SparkSession, source: str, state: str, schema: T.StructType, files_per_trigger: int = 1) -> KeyedTable:
     """Keep one current observation per station; a late reply with an older dt never replaces it."""
-    table = KeyedTable(spark, f"{state}/stations", ["station_id"], _station_order)
+
+    def observations(replies: DataFrame) -> DataFrame:
+        return replies.select(F.col("id").alias("station_id"), *FD._flat_weather_exprs())
+
+    table = KeyedTable(spark, f"{state}/stations", ["station_id"], _station_order, observations(spark.createDataFrame([], schema)))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        flat = batch.select(F.col("id").alias("station_id"), *FD._flat_weather_exprs())
-        table.merge(flat, batch_id)
+        table.merge(observations(batch), batch_id)
 
     run_to_end(read_stream(spark, source, schema, files_per_trigger), f"{state}/checkpoint", on_batch)
     return table

@@ -1,13 +1,13 @@
-"""Keyed tables kept current by a stream.
-
-Rows live in key-hash buckets. Each micro-batch is merged only into the buckets
-its keys fall in: those buckets are rewritten as a new snapshot folder, and a
-commit record ``_commits/<batch id>`` maps every bucket to its current folder.
-Untouched buckets are shared with the previous commit, so a batch costs the size
-of the buckets it touches, not of the table. A batch whose id is already
-committed (a replay after a restart) changes nothing, and no folder that a
-commit refers to is ever overwritten. Merges pick one row per key with a total
-order, so the result does not depend on batch boundaries.
+"""Tables kept current by a stream, with one commit record per batch.
+
+A keyed table is a list of file sets. Each batch is reduced to one row per key and
+stored as a file set of its own, so it costs what the batch holds, however large the
+table is. Once ``FAN`` file sets cover the same number of batches they are merged into
+one, so a row is rewritten only a logarithmic number of times. Every step picks one
+row per key by a total order, so the result does not depend on batch boundaries.
+
+A batch that is already committed (a replay after a stop) changes nothing, and no
+stored file is ever overwritten or removed: readers may still be using it.
 """
 
 from __future__ import annotations
@@ -15,123 +15,109 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Sequence
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+from citylake.operators.ranking import first_per_group
+
+FAN = 8
+
+
+class CommitLog:
+    """The batches a table has taken, each with the files that make up the table since then.
+
+    The stored records are read once; afterwards the one writer of a table knows its last commit.
+    """
+
+    def __init__(self, spark: SparkSession, table_dir: str):
+        self.spark = spark
+        self.folder = f"{table_dir}/_commits"
+        self.known: tuple[int, Any] | None = None
+
+    def last(self) -> tuple[int, Any] | None:
+        """(batch id, files) of the newest commit, or None before the first."""
+        if self.known is None:
+            try:
+                records = self.spark.read.schema("batch long, files string").json(f"{self.folder}/*")
+            except AnalysisException as missing:
+                if missing.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                return None
+            newest = records.orderBy(F.desc("batch")).first()
+            self.known = (newest["batch"], json.loads(newest["files"])) if newest else None
+        return self.known
+
+    def has(self, batch_id: int) -> bool:
+        last = self.last()
+        return last is not None and batch_id <= last[0]
+
+    def add(self, batch_id: int, files: Any) -> None:
+        record = self.spark.createDataFrame([(batch_id, json.dumps(files))], "batch long, files string")
+        record.coalesce(1).write.json(f"{self.folder}/{batch_id:012d}-{uuid.uuid4().hex}")
+        self.known = (batch_id, files)
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, table_dir: str, keys: Sequence[str], order: Callable[[], list[Column]],
-                 buckets: int = DEFAULT_BUCKETS):
+    """One row per key, the first by ``order``. ``empty`` gives the columns of a table that has no batch yet."""
+
+    def __init__(self, spark: SparkSession, table_dir: str, keys: Sequence[str], order: Callable[[], list[Column]], empty: DataFrame):
         self.spark = spark
         self.table_dir = table_dir.rstrip("/")
         self.keys = list(keys)
         self.order = order
-        self.buckets = buckets
-
-    @property
-    def commits(self) -> str:
-        return f"{self.table_dir}/_commits"
-
-    def bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets))
-
-    def _write_commit(self, batch_id: int, mapping: dict) -> None:
-        record = f"{batch_id}\t{json.dumps(mapping, sort_keys=True)}"
-        self.spark.createDataFrame([(record,)], "value string").coalesce(1).write.text(
-            f"{self.commits}/{batch_id:012d}-{uuid.uuid4().hex}"
-        )
-
-    def last_commit(self) -> tuple[int, dict] | None:
-        """(batch id, bucket -> folder) of the newest commit, or None before the first."""
-        try:
-            rows = (
-                self.spark.read.option("recursiveFileLookup", "true").text(self.commits)
-                .select(F.split("value", "\t", 2).alias("p"))
-                .select(F.col("p")[0].cast("long").alias("b"), F.col("p")[1].alias("m"))
-                .orderBy(F.col("b").desc())
-                .limit(1)
-                .collect()
-            )
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
-            raise
-        return (rows[0]["b"], json.loads(rows[0]["m"])) if rows else None
+        self.empty = empty.limit(0)
+        self.log = CommitLog(spark, self.table_dir)
 
-    def _read_paths(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.parquet(*sorted(set(paths)))
+    def _newest(self, paths: list[str]) -> DataFrame:
+        """Rows of some file sets, one per key; a single file set has no others."""
+        rows = self.spark.read.schema(self.empty.schema).parquet(*paths)
+        return rows if len(paths) == 1 else first_per_group(rows, self.keys, self.order())
 
-    def read(self) -> DataFrame | None:
-        last = self.last_commit()
-        if last is None or not last[1]:
-            return None
-        return self._read_paths(list(last[1].values()))
+    def _store(self, rows: DataFrame) -> str:
+        path = f"{self.table_dir}/files-{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return path
+
+    def read(self) -> DataFrame:
+        last = self.log.last()
+        return self._newest([path for path, _ in last[1]]) if last else self.empty
 
     def merge(self, batch: DataFrame, batch_id: int) -> bool:
-        """Merge one batch into the buckets it touches; returns False when the batch was already committed."""
-        last = self.last_commit()
-        if last is not None and batch_id <= last[0]:
+        """Take one batch; returns False when it was already committed."""
+        if self.log.has(batch_id):
             return False
-        mapping = dict(last[1]) if last else {}
-        staged = batch.withColumn("key_bucket", self.bucket())
-        touched = [r[0] for r in staged.select("key_bucket").distinct().collect()]
-        current_paths = [mapping[str(b)] for b in touched if str(b) in mapping]
-        combined = staged
-        if current_paths:
-            combined = self._read_paths(current_paths).withColumn("key_bucket", self.bucket()).unionByName(staged)
-        # One shuffle: rows cluster by bucket, the top-1 runs within (bucket, key), and each task writes whole buckets.
-        clustered = combined.repartition(min(len(touched), self.spark.sparkContext.defaultParallelism * 4) or 1, "key_bucket")
-        w = Window.partitionBy("key_bucket", *self.keys).orderBy(*self.order())
-        merged = clustered.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
-        snap = f"{self.table_dir}/snapshot-{batch_id:012d}-{uuid.uuid4().hex}"
-        merged.write.partitionBy("key_bucket").parquet(snap)
-        for b in touched:
-            mapping[str(b)] = f"{snap}/key_bucket={b}"
-        self._write_commit(batch_id, mapping)
+        last = self.log.last()
+        one_per_key = first_per_group(batch.select(self.empty.columns), self.keys, self.order())
+        files = [*(last[1] if last else []), [self._store(one_per_key), 1]]
+        while len(files) >= FAN and len({batches for _, batches in files[-FAN:]}) == 1:
+            merged = self._store(self._newest([path for path, _ in files[-FAN:]]))
+            files = [*files[:-FAN], [merged, FAN * files[-1][1]]]
+        self.log.add(batch_id, files)
         return True
 
 
 class BoardTable:
-    """A derived table rewritten whole after each batch (a board is small: one row per route, stop or user)."""
+    """A table derived from a keyed one and rewritten whole when that has new batches (one row per route, stop or user)."""
 
-    def __init__(self, spark: SparkSession, table_dir: str):
+    def __init__(self, spark: SparkSession, table_dir: str, source: KeyedTable, derive: Callable[[DataFrame], DataFrame]):
         self.spark = spark
         self.table_dir = table_dir.rstrip("/")
-
-    @property
-    def commits(self) -> str:
-        return f"{self.table_dir}/_commits"
-
-    def last_commit(self) -> tuple[int, str] | None:
-        try:
-            rows = (
-                self.spark.read.option("recursiveFileLookup", "true").text(self.commits)
-                .select(F.split("value", "\t", 2).alias("p"))
-                .select(F.col("p")[0].cast("long").alias("b"), F.col("p")[1].alias("path"))
-                .orderBy(F.col("b").desc())
-                .limit(1)
-                .collect()
-            )
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
-            raise
-        return (rows[0]["b"], rows[0]["path"]) if rows else None
-
-    def read(self) -> DataFrame | None:
-        last = self.last_commit()
-        return self.spark.read.parquet(last[1]) if last else None
-
-    def publish(self, board: DataFrame, batch_id: int) -> bool:
-        last = self.last_commit()
-        if last is not None and batch_id <= last[0]:
-            return False
-        snap = f"{self.table_dir}/snapshot-{batch_id:012d}-{uuid.uuid4().hex}"
-        board.write.parquet(snap)
-        self.spark.createDataFrame([(f"{batch_id}\t{snap}",)], "value string").coalesce(1).write.text(
-            f"{self.commits}/{batch_id:012d}-{uuid.uuid4().hex}"
-        )
-        return True
+        self.source = source
+        self.derive = derive
+        self.log = CommitLog(spark, self.table_dir)
+
+    def refresh(self) -> None:
+        """Bring the board up to the last batch of its source; does nothing when it is there already."""
+        last = self.source.log.last()
+        if last is None or self.log.has(last[0]):
+            return
+        path = f"{self.table_dir}/files-{uuid.uuid4().hex}"
+        self.derive(self.source.read()).write.parquet(path)
+        self.log.add(last[0], path)
+
+    def read(self) -> DataFrame:
+        last = self.log.last()
+        return self.spark.read.parquet(last[1]) if last else self.derive(self.source.read())

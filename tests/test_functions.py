@@ -58,3 +58,12 @@ def test_service_day_instant_across_clock_change(spark):
     assert got == dt.datetime(2024, 3, 10, 5, 0)
     got = _one(spark, service_day_instant(F.col("d"), F.lit(0), "US/Eastern"), dt.date(2024, 1, 15), "d date")
     assert got == dt.datetime(2024, 1, 15, 5, 0)
+
+
+def test_distances_must_be_decimal_numbers(spark):
+    from citylake.sources.gtfs import parse_sql
+
+    texts = ["1.5", " 2 ", "-.5", "3.", "1e2", "NaN", "Infinity", "1d", "1.5f", "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, d string")
+    got = [r[0] for r in rows.orderBy("i").selectExpr(parse_sql("d", "float")).collect()]
+    assert got == [1.5, 2.0, -0.5, 3.0, 100.0] + [None] * 6

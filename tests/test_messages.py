@@ -47,12 +47,13 @@ def test_decode_flags(spark):
         payload(in_reply_to_user_id="12"),
         payload(timestamp_ms="17e5"),
         payload(extra_key={"x": 1}, full_text="long"),
+        payload(quote_count=5.0),
     ]
     got = {r["msg_seq"]: (r["valid"], r["problem"]) for r in M.decode_tweets(messages(spark, rows)).collect()}
     assert got[0] == (True, None)
     assert got[1] == (False, "malformed")
     assert got[2] == (False, "malformed")
-    for i in (3, 4, 5, 6, 7, 8):
+    for i in (3, 4, 5, 6, 7, 8, 10):
         assert got[i] == (False, "incomplete"), i
     assert got[9] == (True, None)
 

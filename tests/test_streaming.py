@@ -2,12 +2,16 @@
 
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from citylake.operators import predictions as PR
+from citylake.plans import transit
 from citylake.sources import messages as M
 from citylake.streaming import ingest as IN
+from citylake.streaming.keyed import FAN, BoardTable, KeyedTable
 
 
 def _split_files(spark, df, parts, order_col):
@@ -26,10 +30,10 @@ def test_predictions_stream_equals_batch_and_resumes(spark, data_dir):
     folder = _split_files(spark, src, 3, "received_at")
     state = tempfile.mkdtemp(prefix="citylake-stream-state-")
     table = IN.ingest_predictions(spark, f"{folder}/*", state, src.schema, files_per_trigger=1)
-    first = table.last_commit()
+    first = table.log.last()
     # Running again with the same state resumes: nothing new, nothing changes.
     table = IN.ingest_predictions(spark, f"{folder}/*", state, src.schema, files_per_trigger=1)
-    assert table.last_commit() == first
+    assert table.log.last() == first
     got = table.read().select(*PR.PREDICTION_COLUMNS)
     want = PR.keyed_predictions(PR.conform_predictions(src))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
@@ -38,10 +42,8 @@ def test_predictions_stream_equals_batch_and_resumes(spark, data_dir):
 def test_replayed_batch_changes_nothing(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     src = PR.conform_predictions(spark.read.parquet(f"{root}/arrival_predictions.parquet"))
-    from citylake.streaming.keyed import KeyedTable
-
     t = KeyedTable(spark, tempfile.mkdtemp(prefix="citylake-keyed-"), ["message_id"],
-                   lambda: PR.newest_message() + [F.col("vehicle").asc()])
+                   lambda: PR.newest_message() + [F.col("vehicle").asc()], src)
     assert t.merge(src, 0)
     before = t.read()
     assert not t.merge(src.limit(5), 0)
@@ -53,9 +55,58 @@ def test_tweet_stream_equals_batch(spark, data_dir):
     src = spark.read.parquet(f"{root}/tweet_messages.parquet")
     folder = _split_files(spark, src, 2, "msg_seq")
     state = tempfile.mkdtemp(prefix="citylake-stream-state-")
-    posts, board = IN.ingest_tweets(spark, f"{folder}/*", state, src.schema, board=True)
+    tables = IN.ingest_tweets(spark, f"{folder}/*", state, src.schema, board=True)
     want = M.latest_posts(M.conform_tweets(M.decode_tweets(src)))
-    got = posts.read().select(*M.TWEET_COLUMNS)
+    got = tables.posts.read().select(*M.TWEET_COLUMNS)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    bad = spark.read.parquet(f"{state}/quarantine")
-    assert bad.count() == M.decode_tweets(src).where(~F.col("valid")).count()
+    assert tables.quarantine.read().count() == M.decode_tweets(src).where(~F.col("valid")).count()
+
+
+@pytest.mark.parametrize("table, method, calls", [(KeyedTable, "merge", 1), (KeyedTable, "merge", 2), (BoardTable, "refresh", 1)])
+def test_posts_resume_after_a_stop_between_tables(spark, data_dir, monkeypatch, table, method, calls):
+    """The job dies after some tables took a batch and before the others did; the next run completes it."""
+    source = f"{data_dir}/sf0.001/tweet_messages.parquet"
+    state = tempfile.mkdtemp(prefix="citylake-stream-state-")
+    done, original = [], getattr(table, method)
+
+    def stop_after(self, *args):
+        if len(done) == calls - 1:
+            raise RuntimeError("stopped")
+        done.append(original(self, *args))
+
+    with monkeypatch.context() as patched:
+        patched.setattr(table, method, stop_after)
+        with pytest.raises(StreamingQueryException):
+            IN.ingest_tweets(spark, source, state, board=True)
+    tables = IN.ingest_tweets(spark, source, state, board=True)
+    decoded = M.decode_tweets(spark.read.parquet(source))
+    assert tables.posts.read().count() == decoded.where("valid").select("tweet_id").distinct().count()
+    assert tables.quarantine.read().count() == decoded.where("not valid").count()
+    assert tables.handles.read().count() == tables.handles.derive(tables.posts.read()).count() > 0
+
+
+def test_empty_stream_gives_empty_tables(spark):
+    source, state = (tempfile.mkdtemp(prefix="citylake-stream-") for _ in range(2))
+    tables = IN.ingest_tweets(spark, source, state, board=True)
+    assert tables.posts.read().columns[2:] == M.TWEET_COLUMNS
+    assert [t.read().count() for t in tables] == [0, 0, 0]
+
+
+def test_file_sets_are_merged_and_late_rows_lose(spark):
+    rows = spark.createDataFrame([(0, 0, "first")], "key int, version int, name string")
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="citylake-keyed-"), ["key"], lambda: [F.desc("version")], rows)
+    for batch in range(FAN + 1):
+        table.merge(spark.createDataFrame([(0, 50 - batch, f"v{50 - batch}"), (batch, 99 if batch else 50, "own")], rows.schema), batch)
+    assert [batches for _, batches in table.log.last()[1]] == [FAN, 1]
+    got = {r["key"]: r["version"] for r in table.read().collect()}
+    assert got == {0: 50} | {k: 99 for k in range(1, FAN + 1)}
+
+
+def test_each_instant_has_its_own_delay_board(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    source, state = f"{root}/arrival_predictions.parquet", tempfile.mkdtemp(prefix="citylake-stream-state-")
+    schema = spark.read.parquet(source).schema
+    for as_of in ("2024-01-15 17:00:00", "2024-01-16 17:00:00"):
+        board = IN.refresh_delay_board(spark, source, state, schema, transit.next_scheduled_arrivals(spark, root, as_of), transit.stop_map(spark, root), as_of)
+        want = transit.current_arrival_delay(spark, root, as_of)
+        assert board.read().exceptAll(want).count() == 0 and want.exceptAll(board.read()).count() == 0
