@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 
 from citylake.llm.text import gather_runs
 
-CACHED_WORDS = 700_000
-ENCODED_BYTES = 6_000_000
+CACHED_WORDS = 400_000
+ENCODED_BYTES = 2_500_000
 TWO_SPACES = r"[\x09-\x0D\x{85}\p{Z}]{2}"
 TRAILING = ".,;:!?"
 

@@ -9,13 +9,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 10_000_000
+SLICE_BYTES = 4_000_000
 WORD = r"[^\x20\x09-\x0D]+"
 """A word: a run of characters other than the six ASCII white-space characters."""
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most ``limit`` bytes of text, or one longer document."""
+    """Cut batches so that each holds at most ``limit`` bytes of text, or one longer document.
+
+    Worker processes live on after a task, so at the end the memory its slices took is given back.
+    """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes, dtype=np.int64)
@@ -25,6 +28,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit:
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()
 
 
 class Words(NamedTuple):
