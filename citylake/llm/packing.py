@@ -5,16 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citylake.llm.encoding import ENCODED_BYTES, encoder
 from citylake.llm.text import text_slices
 
-GROUP_ROWS = 50_000
-
 
 def encode_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048) -> DataFrame:
     """Encode every document, add ``end_id``, and cut what is longer than ``capacity``.
@@ -22,11 +20,13 @@ def encode_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
     One row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids
     before it), ``length`` and ``ids`` (little-endian unsigned 32-bit integers). The
     first piece of a cut document takes the remainder, all others are full. Null texts
-    count as empty and give the end id alone.
+    count as empty and give the end id alone. ``part`` and ``rank`` number the pieces of
+    one length within the task that made them, for :func:`pack`.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
+        part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in text_slices(batches, limit=ENCODED_BYTES):
             ids, sizes = encode.encode(batch["text"])
             ids, sizes = np.insert(ids, np.cumsum(sizes), end_id).astype("<u4"), sizes + 1
@@ -36,14 +36,26 @@ def encode_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
             first = (sizes - (pieces - 1) * capacity)[owner]
             lengths = np.where(piece == 0, first, capacity)
             starts = np.where(piece == 0, 0, first + (piece - 1) * capacity)
+            ranks = seen[lengths] + _rank_among_equals(lengths)
+            seen += np.bincount(lengths, minlength=capacity + 1)
             offsets = pa.array(np.concatenate([[0], 4 * np.cumsum(lengths)]).astype(np.int32))
             data = pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets.buffers()[1], pa.py_buffer(ids)])
             yield pa.record_batch(
-                [batch["doc_id"].cast(pa.int64()).take(pa.array(owner)), pa.array(piece.astype(np.int32)), pa.array(starts), pa.array(lengths), data],
-                names=("doc_id", "piece", "start", "length", "ids"),
+                [batch["doc_id"].cast(pa.int64()).take(pa.array(owner)), pa.array(piece.astype(np.int32)), pa.array(starts), pa.array(lengths), data,
+                 pa.array(np.full(len(owner), part, np.int32)), pa.array(ranks)],
+                names=("doc_id", "piece", "start", "length", "ids", "part", "rank"),
             )
 
-    return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary, part int, rank long")
+
+
+def _rank_among_equals(values: np.ndarray) -> np.ndarray:
+    """For each value, how many equal ones come before it."""
+    order = np.argsort(values, kind="stable")
+    ordered = values[order]
+    ranks = np.empty(len(values), np.int64)
+    ranks[order] = np.arange(len(values)) - np.searchsorted(ordered, ordered)
+    return ranks
 
 
 def plan_bins(counts: np.ndarray, capacity: int) -> list[tuple[int, dict[int, int]]]:
@@ -99,56 +111,45 @@ def _best_pair(left: np.ndarray, room: int) -> tuple[int, int] | None:
     return (int(sizes[best]), int(sizes[mates[best]])) if sums[best] > 0 else None
 
 
-class Places:
-    """Where the n-th document of a length goes, for whole columns at once."""
-
-    def __init__(self, plan: list[tuple[int, dict[int, int]]], counts: np.ndarray):
-        rows, first_bin = [], 0
-        for times, taken in plan:
-            offset = 0
-            for size, n in taken.items():
-                rows.append((size, times * n, n, first_bin, offset))
-                offset += size * n
-            first_bin += times
-        table = np.array(rows, np.int64).reshape(-1, 5)
-        table = table[np.argsort(table[:, 0], kind="stable")]
-        self.size, self.held, self.each, self.bin, self.offset = table.T
-        self.base = np.cumsum(counts) - counts  # documents of all lengths below
-        self.ends = np.cumsum(self.held)
-
-    def of(self, length: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        number = self.base[length] + rank
-        row = np.searchsorted(self.ends, number, side="right")
-        within = number - (self.ends - self.held)[row]
-        each = self.each[row]
-        return self.bin[row] + within // each, self.offset[row] + within % each * self.size[row]
+def places(plan: list[tuple[int, dict[int, int]]]) -> list[tuple[int, int, int, int, int, int]]:
+    """The plan by length: pieces numbered ``first`` to ``last`` go ``each`` to a bin, from ``bin`` on, the first at ``at``."""
+    rows, numbered, first_bin = [], {}, 0
+    for times, taken in plan:
+        at = 0
+        for size, n in taken.items():
+            first = numbered.get(size, 0)
+            numbered[size] = first + times * n
+            rows.append((size, first, numbered[size] - 1, n, first_bin, at))
+            at += size * n
+        first_bin += times
+    return rows
 
 
 def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Add ``sequence_id`` and ``offset``: the place of each row in sequences of at most ``capacity`` tokens.
 
-    ``pieces`` needs ``doc_id``, ``piece`` and ``length`` (1 to ``capacity``); it is read
-    twice, so pass a stored table. Only the number of rows of each length reaches the
-    driver. Rows of one length are numbered in groups of a bounded size, and the number
-    tells sequence and offset. Repeated rows are packed each; an empty table stays empty.
+    ``pieces`` is one stored result of :func:`encode_pieces`, with any other columns; it is
+    read twice. Pieces of one length are interchangeable, so a piece's number among all of
+    its length tells its place: its rank in its part, after those of the parts before. Only
+    the number of pieces of each length reaches the driver, and the plan made from it, which
+    the capacity bounds, goes back to the tasks. Ids are shuffled once and never sorted.
+    Repeated rows are packed each; an empty table stays empty.
     """
-    found = pieces.groupBy("length").count().collect()
+    spark = pieces.sparkSession
+    sums = pieces.groupBy("part", "length").count()
+    before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    bases = sums.select("part", "length", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_base"))
     counts = np.zeros(capacity + 1, np.int64)
-    for row in found:
+    for row in pieces.groupBy("length").count().collect():
         counts[row["length"]] = row["count"]
-    places = Places(plan_bins(counts, capacity), counts)
-    groups = int(counts.max()) // GROUP_ROWS + 1
-    staged = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
-    before = Window.partitionBy("length").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
-    sums = staged.groupBy("length", "_group").count()
-    bases = sums.select("length", "_group", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_base"))
-    within = Window.partitionBy("length", "_group").orderBy("doc_id", "piece")
-    ranked = staged.withColumn("_rank", F.row_number().over(within)).join(bases, ["length", "_group"])
-
-    @F.pandas_udf("sequence_id long, offset long")
-    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
-        sequence, offset = places.of(length.to_numpy(), rank.to_numpy())
-        return pd.DataFrame({"sequence_id": sequence, "offset": offset})
-
-    placed = ranked.withColumn("_to", place("length", F.col("_base") + F.col("_rank") - 1))
-    return placed.select(*pieces.columns, "_to.sequence_id", "_to.offset")
+    plan = spark.createDataFrame(
+        places(plan_bins(counts, capacity)), "length long, _first long, _last long, _each long, _bin long, _at long",
+    )
+    numbered = pieces.join(bases.hint("shuffle_hash"), ["part", "length"]).withColumn("_number", F.col("_base") + F.col("rank"))
+    within = F.col("_number") - F.col("_first")
+    kept = [c for c in pieces.columns if c not in ("part", "rank")]
+    return numbered.join(F.broadcast(plan), "length").where("_number between _first and _last").select(
+        *kept,
+        (F.col("_bin") + F.expr("(_number - _first) div _each")).alias("sequence_id"),
+        (F.col("_at") + within % F.col("_each") * F.col("length")).alias("offset"),
+    )

@@ -82,7 +82,7 @@ def packed_pieces(spark: SparkSession, root: str, tokenizer: str | None = None)
     path = new_state_dir(spark, "pieces")
     pieces = encode_pieces(read_table(spark, root, "documents"), tokenizer or tokenizer_file("byte_bpe_50k.json"), end_id=0)
     pieces.write.option("compression", "zstd").parquet(path)
-    stored = spark.read.parquet(path).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    stored = spark.read.parquet(path).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "part", "rank")
     return pack(stored)
 
 

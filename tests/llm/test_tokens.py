@@ -6,7 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from citylake.llm.encoding import TextEncoder
-from citylake.llm.packing import Places, encode_pieces, pack, plan_bins
+from citylake.llm.packing import encode_pieces, pack, plan_bins
 from citylake.llm.token_files import SequenceFile, read_documents, write_token_files
 
 ODD = [
@@ -64,16 +64,20 @@ def test_the_pair_replaces_the_shortest_document():
     assert plan_bins(counts, 10)[0] == (1, {6: 1, 2: 2})
 
 
-def test_plans_place_every_document_once():
-    lengths = np.sort(np.random.default_rng(1).integers(1, 101, 5000))
-    counts = np.bincount(lengths, minlength=101)
-    plan = plan_bins(counts, 100)
-    ranks = np.arange(len(lengths)) - np.repeat(np.cumsum(counts) - counts, counts)
-    bins, offsets = Places(plan, counts).of(lengths, ranks)
+def test_every_piece_has_a_place_of_its_own(spark):
+    lengths = np.random.default_rng(1).integers(1, 101, 5000)
+    seen, rows = {}, []
+    for i, length in enumerate(lengths.tolist()):
+        key = (i * 7 // len(lengths), length)
+        rows.append((i, length, key[0], seen.get(key, 0)))
+        seen[key] = seen.get(key, 0) + 1
+    pieces = spark.createDataFrame(rows, "doc_id long, length long, part int, rank long")
     filled = {}
-    for b, offset, length in sorted(zip(bins.tolist(), offsets.tolist(), lengths.tolist())):
-        assert offset == filled.get(b, 0)
-        filled[b] = offset + length
+    found = pack(pieces, 100).orderBy("sequence_id", "offset").collect()
+    for row in found:
+        assert row["offset"] == filled.get(row["sequence_id"], 0)
+        filled[row["sequence_id"]] = row["offset"] + row["length"]
+    assert sorted(r["doc_id"] for r in found) == list(range(5000))
     assert max(filled.values()) <= 100 and len(filled) <= lengths.sum() / 100 * 1.01 + 1
 
 
