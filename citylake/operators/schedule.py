@@ -302,3 +302,31 @@ def route_headways(
         F.when(n >= 2, (F.element_at("ts", -1) - F.element_at("ts", 1)) / F.lit(60_000_000.0) / (n - 1)).alias("avg_headway_minutes"),
         F.when(n >= 2, F.array_max(gaps) / F.lit(60_000_000.0)).alias("max_headway_minutes"),
     )
+
+
+def stop_timetable(
+    trips: DataFrame, stop_times: DataFrame, stops: DataFrame, routes: DataFrame, services: DataFrame,
+    service_date: str | dt.date = "2024-01-15", zone: str = DEFAULT_ZONE,
+) -> DataFrame:
+    """Every call of one service date as riders read it at the stop: when, under which sign, and how to board and alight.
+
+    A call's own headsign goes before its trip's; boarding and alighting are regular (0)
+    unless the feed says otherwise. Calls without pickup stay in. Repeated rows count once.
+    """
+    day = _as_date(service_date)
+    running = trips.join(services.where(F.col("service_date") == day).select("service_id"), "service_id", "left_semi")
+    return (
+        stop_times.select(
+            "trip_id", "stop_id", "stop_sequence", "stop_headsign",
+            service_day_instant(day, clock_seconds(F.col("departure_time")), zone).alias("departure_at"),
+            F.coalesce("pickup_type", F.lit("0")).alias("pickup_type"), F.coalesce("drop_off_type", F.lit("0")).alias("drop_off_type"),
+        )
+        .join(running.select("trip_id", "route_id", "direction_id", "trip_headsign"), "trip_id")
+        .join(stops.select("stop_id", "stop_code", "stop_name"), "stop_id")
+        .join(routes.select("route_id", "route_short_name"), "route_id")
+        .select(
+            "stop_id", "stop_code", "stop_name", "route_short_name", "direction_id", "trip_id", "stop_sequence", "departure_at",
+            F.coalesce("stop_headsign", "trip_headsign").alias("headsign"), "pickup_type", "drop_off_type",
+        )
+        .distinct()
+    )

@@ -102,6 +102,12 @@ def route_headways(spark: SparkSession, root: str, service_date: str = "2024-01-
     return sc.route_headways(trips, stop_times, routes, services, service_date, zone)
 
 
+def stop_timetable(spark: SparkSession, root: str, service_date: str = "2024-01-15", zone: str = DEFAULT_ZONE) -> DataFrame:
+    trips, stop_times, stops, routes = _feed(spark, root, "trips", "stop_times", "stops", "routes")
+    services = active_services(spark, root, service_date, service_date)
+    return sc.stop_timetable(trips, stop_times, stops, routes, services, service_date, zone)
+
+
 def conform_predictions(spark: SparkSession, root: str) -> DataFrame:
     return pr.conform_predictions(read_table(spark, root, "arrival_predictions"))
 
