@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citylake.operators import gtfs_quality as Q
+from citylake.operators import history as H
 from citylake.plans import social as SP
 from citylake.plans import transit as TR
 from citylake.session import new_state_dir
 from citylake.sources.gtfs import GTFS_TABLES, latest_gtfs, load_gtfs
+from citylake.sources.tables import read_table
 
 NAMESPACES = ["transportation", "operations", "exploration"]
 LANDED_SCHEDULE = ["stop_times", "trips", "stops", "routes", "calendar", "calendar_dates"]
@@ -114,15 +116,28 @@ def register_warehouse(spark: SparkSession, root: str, location: str | None = No
 
 
 def prediction_delay_history(spark: SparkSession, root: str, window_minutes: int = 60) -> DataFrame:
-    from citylake.operators.history import prediction_delay_history as history
-
     trips, stop_times, stops, routes, cal, cal_dates = (
         latest_gtfs(spark, root, t) for t in ("trips", "stop_times", "stops", "routes", "calendar", "calendar_dates")
     )
-    return history(
+    return H.prediction_delay_history(
         TR.keyed_predictions(spark, root), TR.stop_map(spark, root), trips, stop_times, stops, routes, cal, cal_dates,
         window_minutes=window_minutes,
     )
 
 
+def _own_trip_history(spark: SparkSession, root: str) -> DataFrame:
+    tables = (latest_gtfs(spark, root, t) for t in ("trips", "stop_times", "stops", "calendar", "calendar_dates"))
+    return H.own_trip_history(
+        TR.keyed_predictions(spark, root), TR.stop_map(spark, root), read_table(spark, root, "prediction_trips"), *tables,
+    )
+
+
+def route_punctuality_daily(spark: SparkSession, root: str) -> DataFrame:
+    return H.route_punctuality_daily(_own_trip_history(spark, root))
+
+
+def prediction_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    return H.prediction_accuracy(_own_trip_history(spark, root))
+
+
 __all__ = ["GTFS_TABLES"]
