@@ -16,6 +16,7 @@ from xxhash import xxh64_intdigest
 from citylake.llm.text import split_words, text_slices
 from citylake.session import ensure_checkpoint_dir, new_state_dir
 
+BLOCK_BYTES = 8_000_000  # a word is shuffled once a block, so larger blocks send fewer rows
 CLASSES = 24
 SEED_WORDS = 512
 SWEEPS = 12
@@ -34,7 +35,7 @@ def is_held_out(doc_id: int | None) -> bool:
 def _encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per slice of documents: their words as codes, and the slice's distinct words with their training counts."""
     first = TaskContext.get().partitionId() << 32
-    for number, batch in enumerate(text_slices(batches)):
+    for number, batch in enumerate(text_slices(batches, limit=BLOCK_BYTES)):
         words = split_words(batch["text"], lower=True)
         ids = batch["doc_id"].to_pylist()
         held = np.array([is_held_out(i) for i in ids], bool)
