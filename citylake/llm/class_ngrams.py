@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +52,12 @@ def _encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch([[first + number], *[[a.tobytes()] for a in arrays]], names=[c.split()[0] for c in BLOCK.split(", ")])
 
 
+def places_in(vocabulary: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """For each word its place in the sorted ``vocabulary``, or -1."""
+    at = np.minimum(np.searchsorted(vocabulary, words), max(len(vocabulary) - 1, 0))
+    return np.where(vocabulary[at] == words, at, -1) if len(vocabulary) else np.full(len(words), -1)
+
+
 class Block:
     """The documents of one row of the block table."""
 
@@ -68,11 +75,6 @@ class Block:
         """Places of words whose next word is in the same training document."""
         return np.flatnonzero((self.owners[1:] == self.owners[:-1]) & ~self.held[self.owners[1:]])
 
-    def places_in(self, vocabulary: np.ndarray) -> np.ndarray:
-        """For each distinct word its place in the sorted ``vocabulary``, or -1."""
-        at = np.minimum(np.searchsorted(vocabulary, self.words), max(len(vocabulary) - 1, 0))
-        return np.where(vocabulary[at] == self.words, at, -1) if len(vocabulary) else np.full(len(self.words), -1)
-
 
 def _entropy(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1e-300))
@@ -135,7 +137,7 @@ def _seed_classes(blocks: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray
         for batch in batches:
             for row in batch.to_pylist():
                 block = Block(row)
-                at = block.places_in(vocabulary)[block.codes]
+                at = places_in(vocabulary, block.words)[block.codes]
                 here = block.pairs()
                 here = here[(at[here] >= 0) & (at[here + 1] >= 0)]
                 total += np.bincount(at[here] * size + at[here + 1], minlength=size * size)
@@ -152,34 +154,73 @@ def _seed_classes(blocks: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray
     return vocabulary, own, np.log(joint / joint.sum(axis=1, keepdims=True))
 
 
-def _propose_classes(blocks: DataFrame, vocabulary: np.ndarray, own: np.ndarray, follow: np.ndarray) -> DataFrame:
-    """One row per block and distinct word: training count, and the class that its neighbours in the block suit best.
+def _tell_neighbours(blocks: DataFrame, vocabulary: np.ndarray, own: np.ndarray) -> DataFrame:
+    """One row per block and distinct word: its training count, and what its neighbours there tell of its class.
 
-    This is the exchange step for every word beyond the seed vocabulary, whose classes stay as they are.
+    ``told`` has a byte for every neighbour from the seed vocabulary: the neighbour's class,
+    plus ``CLASSES`` if it follows the word. Seed words have their class and are told nothing.
     """
 
-    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 block = Block(row)
-                at = block.places_in(vocabulary)
-                known = np.where(at >= 0, own[at] if len(own) else 0, -1)
-                classes, here, width = known[block.codes], block.pairs(), len(block.words)
-                fit = np.zeros((width, CLASSES))
-                evidence = np.zeros(width, np.int64)
-                for word, mate, table in ((here + 1, here, follow), (here, here + 1, follow.T)):
-                    told = classes[mate] >= 0
-                    cells = np.bincount(block.codes[word[told]].astype(np.int64) * CLASSES + classes[mate[told]], minlength=width * CLASSES)
-                    cells = cells.reshape(width, CLASSES)
-                    fit += cells @ table
-                    evidence += cells.sum(axis=1)
-                best = np.where(known >= 0, known, fit.argmax(axis=1))
+                at = places_in(vocabulary, block.words)
+                classes = np.where(at >= 0, own[at] if len(own) else 0, -1)[block.codes]
+                here, width, cells = block.pairs(), len(block.words), []
+                for side, word, mate in ((0, here + 1, here), (CLASSES, here, here + 1)):
+                    told = (classes[mate] >= 0) & (classes[word] < 0)
+                    cells.append(block.codes[word[told]].astype(np.int64) * 2 * CLASSES + side + classes[mate[told]])
+                cells = np.sort(np.concatenate(cells))
+                cuts = np.searchsorted(cells, np.arange(width + 1) * 2 * CLASSES).astype(np.int32)
+                told = [None, pa.py_buffer(cuts), pa.py_buffer((cells % (2 * CLASSES)).astype(np.uint8))]
                 yield pa.record_batch({
                     "word": block.words.view(np.int64), "block": np.full(width, block.id), "place": np.arange(width, dtype=np.int32),
-                    "n": block.counts.astype(np.int64), "class": best.astype(np.int32), "evidence": evidence,
+                    "n": block.counts.astype(np.int64), "told": pa.Array.from_buffers(pa.binary(), width, told),
                 })
 
-    return blocks.mapInArrow(propose, "word long, block long, place int, n long, class int, evidence long")
+    return blocks.mapInArrow(tell, "word long, block long, place int, n long, told binary")
+
+
+def _choose_classes(told: DataFrame, vocabulary: np.ndarray, own: np.ndarray, follow: np.ndarray) -> DataFrame:
+    """For every word of every block its training count in all blocks, and the class that its neighbours in all blocks suit best.
+
+    This is the exchange step for every word beyond the seed vocabulary, whose classes stay as they are.
+    ``known`` is the count times ``CLASSES`` plus the class; ``first`` marks one row of each word. Words
+    never seen in training are left out.
+    """
+    suits = np.concatenate([follow, follow.T])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = []
+        for batch in batches:
+            words = batch["word"].to_numpy()
+            last = int(np.searchsorted(words, words[-1])) if len(words) else 0
+            if last:
+                yield whole_words([*rest, batch.slice(0, last)])
+                rest = []
+            rest.append(batch.slice(last))
+        if rest:
+            yield whole_words(rest)
+
+    def whole_words(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.concat_batches(parts)
+        words = rows["word"].to_numpy()
+        first = np.diff(words, prepend=words[:1] - 1) != 0
+        word = np.cumsum(first) - 1
+        totals = np.bincount(word, rows["n"].to_numpy()).astype(np.int64)
+        cells = np.frombuffer(b"".join(rows["told"].to_pylist()), np.uint8)
+        owners = np.repeat(word, pc.binary_length(rows["told"]).to_numpy())
+        counts = np.bincount(owners * 2 * CLASSES + cells, minlength=len(totals) * 2 * CLASSES).reshape(-1, 2 * CLASSES)
+        # Rounded, so that a tie is a tie whatever words are summed beside it.
+        best = np.round(counts @ suits, 6).argmax(axis=1)
+        at = places_in(vocabulary, words[first].view(np.uint64))
+        classes = np.where(at >= 0, own[at] if len(own) else 0, best)
+        found = pa.record_batch({"block": rows["block"], "place": rows["place"], "known": (totals * CLASSES + classes)[word], "first": first})
+        return found.filter(pa.array(totals[word] > 0))
+
+    dealt = told.repartition("word").sortWithinPartitions("word")
+    return dealt.mapInArrow(choose, "block long, place int, known long, first boolean")
 
 
 def _document_counts(block: Block, totals: np.ndarray, classes: np.ndarray, base: np.ndarray, emit: np.ndarray, ends: tuple[float, float]) -> pa.RecordBatch:
@@ -235,7 +276,7 @@ def score_documents(docs: DataFrame, seed_words: int = SEED_WORDS) -> DataFrame:
 
     The model learns from nine documents in ten (see :func:`is_held_out`) and counts all their
     words. The ``seed_words`` most frequent words are clustered by exchange; every other word
-    takes the class that its neighbours suit best in the block of documents that knows it best.
+    takes the class that its neighbours in all those documents suit best.
     Returned: ``doc_id``, ``held_out``, ``n_tokens`` (words and one end), ``n_known``,
     ``train_tokens``, ``base_score``, ``score``. Null and empty texts are an end alone; repeated
     rows count each; an empty table gives an empty result.
@@ -248,11 +289,14 @@ def score_documents(docs: DataFrame, seed_words: int = SEED_WORDS) -> DataFrame:
     path = new_state_dir(spark, "class-ngrams")
     docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_encode_blocks, BLOCK).write.option("compression", "zstd").parquet(path)
     blocks = spark.read.parquet(path)
-    proposals = _propose_classes(blocks, *_seed_classes(blocks, seed_words))
-    totals = proposals.groupBy("word").agg(
-        F.sum("n").alias("total"), F.max_by("class", F.struct("evidence", "n", "class")).alias("own"),
-    ).where("total > 0").checkpoint()
-    by_class = {r["own"]: (r["words"], r["tokens"]) for r in totals.groupBy("own").agg(F.count("*").alias("words"), F.sum("total").alias("tokens")).collect()}
+    vocabulary, own, follow = _seed_classes(blocks, seed_words)
+    chosen = _choose_classes(_tell_neighbours(blocks, vocabulary, own), vocabulary, own, follow)
+    chosen.write.option("compression", "zstd").parquet(f"{path}-words")
+    looked_up = spark.read.parquet(f"{path}-words")
+    sizes = looked_up.where("first").groupBy((F.col("known") % CLASSES).alias("own")).agg(
+        F.count("*").alias("words"), F.sum(F.expr(f"known div {CLASSES}")).alias("tokens"),
+    )
+    by_class = {r["own"]: (r["words"], r["tokens"]) for r in sizes.collect()}
 
     def training_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"n": [sum(int((~np.frombuffer(h, bool)).sum()) for b in batches for h in b["held_out"].to_pylist())]})
@@ -263,9 +307,6 @@ def score_documents(docs: DataFrame, seed_words: int = SEED_WORDS) -> DataFrame:
     mass = np.array([by_class.get(c, (0, 0))[1] for c in range(CLASSES)], float)
     floor = np.log10(tokens + 0.1 * (distinct + 1))
     end = (float(np.log10(ends + 0.1) - floor), float(ends))
-    looked_up = proposals.select("word", "block", "place").join(totals, "word").select(
-        "block", "place", (F.col("total") * CLASSES + F.col("own")).alias("known"),
-    )
 
     def meet(left: pa.Table, right: pa.Table) -> pa.Table:
         rows = []
@@ -284,7 +325,7 @@ def score_documents(docs: DataFrame, seed_words: int = SEED_WORDS) -> DataFrame:
         [k.split()[0] for k in kinds.split(", ")],
         [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), numbers, numbers],
     )))
-    stats = blocks.drop("words", "counts").groupBy("block").cogroup(looked_up.groupBy("block")).applyInArrow(meet, kinds)
+    stats = blocks.drop("words", "counts").groupBy("block").cogroup(looked_up.drop("first").groupBy("block")).applyInArrow(meet, kinds)
     stats.write.option("compression", "zstd").parquet(f"{path}-documents")
     stats = spark.read.parquet(f"{path}-documents")
 
