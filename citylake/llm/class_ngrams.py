@@ -120,15 +120,15 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SW
 def _seed_classes(blocks: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The most frequent words, their classes, and the log of the smoothed class transitions among them."""
 
-    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 counts = np.frombuffer(row["counts"], np.uint32)
-                top = np.argsort(-counts.astype(np.int64), kind="stable")[: 4 * words]
-                yield pa.record_batch({"word": np.frombuffer(row["words"], np.int64)[top], "n": counts[top].astype(np.int64)})
+                seen = np.flatnonzero(counts)
+                yield pa.record_batch({"word": np.frombuffer(row["words"], np.int64)[seen], "n": counts[seen].astype(np.int64)})
 
-    found = blocks.select("words", "counts").mapInArrow(frequent, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = found.where("n > 0").orderBy(F.desc("n"), "word").limit(words).toPandas()["word"].to_numpy(np.int64)
+    found = blocks.select("words", "counts").mapInArrow(trained, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    top = found.orderBy(F.desc("n"), "word").limit(words).toPandas()["word"].to_numpy(np.int64)
     vocabulary = np.sort(top.view(np.uint64))
     size = len(vocabulary)
 
