@@ -148,37 +148,47 @@ def link_fingerprints(prints: DataFrame, distance: int = 4) -> DataFrame:
     return tasks.repartition("group").sortWithinPartitions("group").mapInArrow(compare, "a long, b long")
 
 
-def simhash_groups(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (long) and ``component_id`` for every row of ``docs``.
-
-    Documents are linked when their fingerprints differ in at most ``distance`` bits;
-    ``component_id`` is the smallest ``doc_id`` reachable over links. Equal fingerprints
-    are looked up once, however many documents share them. Null and empty texts have
-    fingerprint 0 and are linked like any other; a missing ``doc_id`` never names a
-    component unless all its members lack one. An empty table gives an empty result.
-    """
+def _grouped(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
+    """The rows of :func:`simhash_groups` with ``text_hash``, and ``root``: one fingerprint that stands for the whole group."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             values = fingerprints(batch["text"], shingle).view(np.int64)
-            yield pa.record_batch([batch["doc_id"].cast(pa.int64()), pa.array(values)], names=("doc_id", "fingerprint"))
+            yield pa.record_batch([batch["doc_id"].cast(pa.int64()), pa.array(values), batch["text_hash"]], names=("doc_id", "fingerprint", "text_hash"))
 
     ensure_checkpoint_dir(docs.sparkSession)
-    signed = docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, fingerprint long").checkpoint()
+    signed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(sign, "doc_id long, fingerprint long, text_hash long").checkpoint()
     prints = signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     roots = components(link_fingerprints(prints.select("fingerprint"), distance))
     classes = prints.join(roots, prints["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"),
     )
     smallest = classes.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = classes.join(smallest, "root").select("fingerprint", "component_id")
-    return signed.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = classes.join(smallest, "root").select("fingerprint", "root", "component_id")
+    return signed.join(named, "fingerprint")
+
+
+def simhash_groups(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
+    """``doc_id``, ``fingerprint`` (long) and ``component_id`` for every row of ``docs``.
+
+    Documents are linked when their fingerprints differ in at most ``distance`` bits;
+    ``component_id`` is the smallest ``doc_id`` reachable over links. Equal fingerprints
+    are looked up once, however many documents share them. Null and empty texts have
+    fingerprint 0 and are linked like any other; a missing ``doc_id`` never names a
+    component unless all its members lack one. An empty table gives an empty result.
+    """
+    return _grouped(docs, shingle, distance).select("doc_id", "fingerprint", "component_id")
 
 
 def one_of_each_group(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """Keep the document with the smallest ``doc_id`` of each near-duplicate group; repeated rows stay once.
+    """Keep one document of each near-duplicate group: that with the smallest ``doc_id``, then the smallest hash of its text.
 
-    All columns are kept. Documents without a ``doc_id`` stay only where nothing in their group has one.
+    All columns are kept, and repeated rows stay once. A document without a ``doc_id``
+    stays only where nothing in its group has one.
     """
-    kept = simhash_groups(docs, shingle, distance).select(F.col("component_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id", "text"])
+    lead = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("lead")
+    kept = _grouped(docs, shingle, distance).groupBy("root").agg(lead).select(
+        F.col("lead.doc_id").alias("_kept_id"), F.col("lead.text_hash").alias("_kept_text"),
+    )
+    same = F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.xxhash64("text") == F.col("_kept_text"))
+    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])

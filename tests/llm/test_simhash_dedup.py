@@ -64,3 +64,11 @@ def test_odd_documents(docs, no_docs):
     assert simhash_groups(no_docs).count() == 0
     kept = one_of_each_group(docs)
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [1, 3, 4, 7, 8, 9, 10]
+
+
+def test_one_document_stays_of_each_group_whatever_the_ids(spark):
+    """Made-up texts: three groups of near copies, with missing ids and an id that two texts share."""
+    a, b, c = (" ".join(f"{k}{i}" for i in range(400)) for k in "abc")
+    rows = [(None, a), (None, a + " end"), (None, b), (3, b + " end"), (7, c), (7, c + " end"), (7, c)]
+    kept = [(r["doc_id"], r["text"][0]) for r in one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sorted(kept, key=str) == [(3, "b"), (7, "c"), (None, "a")]
