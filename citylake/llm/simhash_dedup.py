@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -59,15 +59,27 @@ def index_keys(distance: int) -> list[tuple[int, ...]]:
     They agree on at least ``8 - distance`` bytes. For a distance of 4 the sets are the
     twenty triples of Turan's construction, which meet every four positions: those inside
     one of three parts, and those with two positions in a part and one in the next.
-    Other distances take every set of ``8 - distance`` positions.
+    Other distances below 8 take every set of ``8 - distance`` positions.
     """
     if distance != 4:
-        return list(combinations(range(BYTES), max(1, BYTES - distance)))
+        return list(combinations(range(BYTES), BYTES - distance))
     part = [0, 0, 0, 1, 1, 1, 2, 2]
     inside = [{(k, k, k) for k in range(3)}, {tuple(sorted((k, k, (k + 1) % 3))) for k in range(3)}]
     return [t for t in combinations(range(BYTES), 3) if tuple(sorted(part[i] for i in t)) in inside[0] | inside[1]]
 
 
+def index_masks(distance: int) -> list[int]:
+    """Bit masks such that any two fingerprints within ``distance`` bits agree on all bits of one mask.
+
+    From a distance of 8 on no byte need be equal, so the masks are ``distance + 1`` runs
+    of bits, one of which holds no differing bit.
+    """
+    if distance < BYTES:
+        return [sum(0xFF << (8 * p) for p in positions) for positions in index_keys(distance)]
+    runs = min(distance, 8 * BYTES) + 1
+    return [(1 << end) - (1 << start) for start, end in pairwise(8 * BYTES * k // runs for k in range(runs + 1))]
+
+
 def near(a: np.ndarray, b: np.ndarray, distance: int) -> np.ndarray:
     """Count filter, then verification: enough equal bytes at equal positions, and few enough differing bits."""
     differ = a ^ b
@@ -102,17 +114,16 @@ def group_links(group: np.ndarray, value: np.ndarray, side: np.ndarray, distance
 def link_fingerprints(prints: DataFrame, distance: int = 4) -> DataFrame:
     """``a``, ``b``: links that connect all fingerprints within ``distance`` bits of each other, directly or in steps.
 
-    ``prints`` has distinct ``fingerprint`` values (long). Each is posted under its bytes at
-    every set of positions. Values that share a posting are compared in one task; a long
+    ``prints`` has distinct ``fingerprint`` values (long). Each is posted under its bits in
+    every mask. Values that share a posting are compared in one task; a long
     posting list is dealt into chunks, and every two chunks are compared by themselves.
     """
-    sets = index_keys(distance)
+    masks = index_masks(distance)
 
-    def key(positions: tuple[int, ...]) -> Column:
-        mask = sum(0xFF << (8 * p) for p in positions)
+    def key(mask: int) -> Column:
         return F.col("fingerprint").bitwiseAND(F.lit(mask - (1 << 64) if mask >= 1 << 63 else mask))
 
-    posted = prints.select("fingerprint", F.posexplode(F.array(*[key(s) for s in sets])).alias("_set", "_bytes"))
+    posted = prints.select("fingerprint", F.posexplode(F.array(*[key(m) for m in masks])).alias("_set", "_bytes"))
     long_lists = posted.groupBy("_set", "_bytes").count().where(F.col("count") > CHUNK)
     chunks = long_lists.select("_set", "_bytes", F.ceil(F.col("count") / CHUNK).cast("int").alias("_chunks"))
     dealt = posted.join(chunks, ["_set", "_bytes"], "left").withColumn("_chunks", F.coalesce("_chunks", F.lit(1)))

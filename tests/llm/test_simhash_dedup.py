@@ -72,3 +72,9 @@ def test_one_document_stays_of_each_group_whatever_the_ids(spark):
     rows = [(None, a), (None, a + " end"), (None, b), (3, b + " end"), (7, c), (7, c + " end"), (7, c)]
     kept = [(r["doc_id"], r["text"][0]) for r in one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
     assert sorted(kept, key=str) == [(3, "b"), (7, "c"), (None, "a")]
+
+
+def test_wide_distances_link_fingerprints_without_an_equal_byte(spark):
+    values = [0, 0x0101010101010101, 0x7F7F7F7F7F7F7F7F]
+    links = link_fingerprints(spark.createDataFrame([(v,) for v in values], "fingerprint long"), 8).collect()
+    assert {frozenset((r["a"], r["b"])) for r in links} == {frozenset(values[:2])}
