@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from citylake.llm.class_ngrams import score_documents
 from citylake.llm.fair_mix import mix_sources
 from citylake.llm.importance_quality import fit_quality, rate_documents
+from citylake.llm.line_runs import drop_repeated_lines
 from citylake.llm.packing import encode_pieces, pack
 from citylake.llm.phrase_fingerprints import fingerprint_with_edits
 from citylake.llm.secret_scan import scan_secrets
@@ -22,6 +23,7 @@ from citylake.llm.simhash_dedup import simhash_groups
 from citylake.llm.text import WORD
 from citylake.llm.token_files import read_documents, write_token_files
 from citylake.llm.toxic_severity import fit_severity, grade_toxicity
+from citylake.llm.word_runs import find_word_runs
 from citylake.session import ensure_checkpoint_dir, new_state_dir
 from citylake.sources.tables import read_table
 
@@ -113,3 +115,21 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
 def language_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of each text under a class bigram model and under single word counts."""
     return score_documents(read_table(spark, root, "documents"))
+
+
+def word_run_digests(docs: DataFrame) -> DataFrame:
+    """Repeated stretches of each text: how many, the one with most repeats, and digests of all and of the text without them."""
+    found = find_word_runs(docs.select("doc_id", "text"))
+    best = F.aggregate("runs", F.get("runs", F.lit(0)), lambda a, r: F.when(r["length"] * a["period"] > a["length"] * r["period"], r).otherwise(a))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.select("doc_id", "runs", best.alias("best"), F.sha2("collapsed", 256).alias("collapsed_sha256")).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), "collapsed_sha256",
+    )
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Drop each line that an earlier document holds, and tell how many lines went and what is left."""
+    rest = drop_repeated_lines(read_table(spark, root, "documents").select("doc_id", "text"), new_state_dir(spark, "line-runs"))
+    return rest.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
