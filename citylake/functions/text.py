@@ -41,6 +41,12 @@ def sanitize(col: Column) -> Column:
     return F.trim(s)
 
 
+def readable(col: Column) -> Column:
+    """``sanitize`` for people: line breaks and tabs become spaces, so words don't fuse, and addresses stay whole."""
+    s = F.regexp_replace(F.coalesce(col, F.lit("")), "[\\t\\n\\r]", " ")
+    return F.trim(F.regexp_replace(F.regexp_replace(s, _DROP_PATTERN, ""), " {2,}", " "))
+
+
 def strip_ws(col: Column) -> Column:
     """Remove surrounding white space of any kind (``trim`` removes only spaces)."""
     return F.regexp_replace(col, "^\\s+|\\s+$", "")

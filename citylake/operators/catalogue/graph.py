@@ -100,10 +100,18 @@ def validate_entities(sites: DataFrame, orgs: DataFrame, packages: DataFrame, li
 
 
 def label_closure(hierarchy: DataFrame, label: str) -> DataFrame:
-    """``label`` and every label below it in the tree (two levels: fixed parents and their children)."""
-    direct = hierarchy.where((F.col("label") == label) | (F.col("parent") == label)).select("label")
-    grand = hierarchy.alias("h").join(direct.alias("d"), F.col("h.parent") == F.col("d.label")).select(F.col("h.label"))
-    return direct.unionByName(grand).unionByName(hierarchy.sparkSession.createDataFrame([(label,)], "label string")).distinct()
+    """``label`` and every label below it in the tree, however deep."""
+    return hierarchy.sparkSession.sql(
+        """
+        WITH RECURSIVE below(label) AS (
+            SELECT :label
+            UNION ALL
+            SELECT h.label FROM {hierarchy} h JOIN below b ON h.parent = b.label
+        )
+        SELECT DISTINCT label FROM below
+        """,
+        args={"label": label}, hierarchy=hierarchy,
+    )
 
 
 def find_entities(entity_labels: DataFrame, hierarchy: DataFrame, type_name: str = "ckan_resource", label: str = "status") -> DataFrame:
@@ -117,11 +125,12 @@ def find_entities(entity_labels: DataFrame, hierarchy: DataFrame, type_name: str
     )
 
 
-def merge_entities(existing: DataFrame, incoming: DataFrame, keys: list[str], update_if_exists: bool = True) -> tuple[DataFrame, DataFrame]:
+def merge_entities(existing: DataFrame, incoming: DataFrame, keys: list[str], update_if_exists: bool = True,
+                   ignore: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Get-or-create by key: returns (outcomes, merged).
 
     outcomes: one row per incoming key with CREATED (no existing row), UPDATED
-    (update allowed and some attribute differs, NULL and "" equal) or RETRIEVED.
+    (update allowed and some attribute not in ``ignore`` differs, NULL and "" equal) or RETRIEVED.
     merged: the catalogue afterwards, existing rows kept. Incoming keys must be unique; a
     missing key value equals another missing one.
     """
@@ -141,7 +150,7 @@ def merge_entities(existing: DataFrame, incoming: DataFrame, keys: list[str], up
         return x.eqNullSafe(y)
 
     all_same = F.lit(True)
-    for a in attrs:
+    for a in set(attrs) - set(ignore):
         all_same = all_same & same(a)
     outcome = (
         F.when(F.col("_exists").isNull(), F.lit("CREATED"))
@@ -158,42 +167,30 @@ def merge_entities(existing: DataFrame, incoming: DataFrame, keys: list[str], up
     return outcomes, merged
 
 
-def export_documents(entities: DataFrame, type_name: Column, attributes: list[str], edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """One metadata-catalogue document per entity: typeName, attributes, relationship references, classifications.
+def entity_attributes(entities: DataFrame, type_name: Column, attributes: list[str]) -> DataFrame:
+    """(site_name, type_name, qualified_name, attributes), so that entities of all types fit one table."""
+    named = F.to_json(F.struct(*attributes, F.col("qualified_name").alias("qualifiedName")))
+    return entities.select("site_name", type_name.alias("type_name"), "qualified_name", F.parse_json(named).alias("attributes"))
+
 
-    Relationship references name related entities by (typeName, uniqueAttributes.qualifiedName)
-    and guid; children are grouped per relationship, bounded by one entity's children.
+def export_documents(entities: DataFrame, edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """One metadata-catalogue document per entity: typeName, guid, attributes, parents by relationship, classifications.
+
+    Relationships are told by the child, which names its parent by type, guid and qualified
+    name. So a document stays small however many children an entity has.
     """
-    base = entities.select(
-        "site_name", type_name.alias("type_name"), "qualified_name",
-        F.struct(*[F.col(a) for a in attributes], F.col("qualified_name").alias("qualifiedName")).alias("attributes"),
-    )
-    out_refs = edges.select(
-        "site_name", F.col("src_type").alias("type_name"), F.col("src_qualified_name").alias("qualified_name"),
-        F.col("relationship"),
-        F.struct(F.col("dst_type").alias("typeName"), guid(F.col("dst_type"), F.col("dst_qualified_name")).alias("guid"),
-                 F.struct(F.col("dst_qualified_name").alias("qualifiedName")).alias("uniqueAttributes")).alias("ref"),
-    )
-    in_refs = edges.select(
-        "site_name", F.col("dst_type").alias("type_name"), F.col("dst_qualified_name").alias("qualified_name"),
-        F.concat(F.col("relationship"), F.lit(".parent")).alias("relationship"),
-        F.struct(F.col("src_type").alias("typeName"), guid(F.col("src_type"), F.col("src_qualified_name")).alias("guid"),
-                 F.struct(F.col("src_qualified_name").alias("qualifiedName")).alias("uniqueAttributes")).alias("ref"),
-    )
-    refs = out_refs.unionByName(in_refs).groupBy("site_name", "type_name", "qualified_name", "relationship").agg(
-        F.array_sort(F.collect_list("ref")).alias("refs")
-    ).groupBy("site_name", "type_name", "qualified_name").agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("relationship", "refs")))).alias("relationshipAttributes")
-    )
-    cls = labels.groupBy("site_name", "type_name", "qualified_name").agg(
-        F.array_sort(F.collect_set("label")).alias("labels")
-    )
-    doc = base.join(refs, ["site_name", "type_name", "qualified_name"], "left").join(cls, ["site_name", "type_name", "qualified_name"], "left")
-    return doc.select(
-        "site_name", "type_name", "qualified_name", guid(F.col("type_name"), F.col("qualified_name")).alias("guid"),
-        F.to_json(F.struct(
-            F.col("type_name").alias("typeName"), guid(F.col("type_name"), F.col("qualified_name")).alias("guid"),
-            F.col("attributes"), F.col("relationshipAttributes"),
-            F.transform(F.coalesce(F.col("labels"), F.array().cast("array<string>")), lambda x: F.struct(x.alias("typeName"))).alias("classifications"),
-        )).alias("document"),
-    )
+    keys = ["site_name", "type_name", "qualified_name"]
+    parent = F.struct(
+        F.col("src_type").alias("typeName"), guid(F.col("src_type"), F.col("src_qualified_name")).alias("guid"),
+        F.struct(F.col("src_qualified_name").alias("qualifiedName")).alias("uniqueAttributes"),
+    )
+    parents = edges.groupBy("site_name", F.col("dst_type").alias("type_name"), F.col("dst_qualified_name").alias("qualified_name")).agg(
+        F.map_from_entries(F.array_sort(F.collect_set(F.struct("relationship", parent.alias("parent"))))).alias("relationshipAttributes")
+    )
+    classes = labels.groupBy(*keys).agg(F.array_sort(F.collect_set(F.struct(F.col("label").alias("typeName")))).alias("classifications"))
+    described = entities.join(parents, keys, "left").join(classes, keys, "left")
+    own = guid(F.col("type_name"), F.col("qualified_name"))
+    return described.select(*keys, own.alias("guid"), F.to_json(F.struct(
+        F.col("type_name").alias("typeName"), own.alias("guid"), "attributes", "relationshipAttributes",
+        F.coalesce("classifications", F.array().cast("array<struct<typeName:string>>")).alias("classifications"),
+    )).alias("document"))

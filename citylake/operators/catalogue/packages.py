@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citylake.functions.json import jstr, jtext
-from citylake.functions.text import blank_to, is_blank, nullif_empty, sanitize
-from citylake.functions.times import iso_text_epoch_millis
+from citylake.functions.text import blank_to, is_blank, nullif_empty, readable, sanitize, strip_ws
+from citylake.functions.times import iso_text_epoch_millis, ts_literal
 from citylake.operators.ranking import broadcast_if_small, first_per_group
 
 DEFAULT_OWNER = "catalogue-loader"
@@ -186,3 +186,48 @@ def license_entities(rows: DataFrame, sites: DataFrame) -> DataFrame:
         F.col("license_id").alias("ckan_id"), F.col("license_title").alias("name"), F.col("license_url").alias("url"),
         F.col("qualified_name").alias("package_qualified_name"),
     )
+
+
+def dataset_listing(std: DataFrame, sites: DataFrame, orgs: DataFrame, resources: DataFrame, topics: DataFrame) -> DataFrame:
+    """One row per dataset for readers of the catalogue; packages that share a title stay apart.
+
+    The address follows the portal that holds the dataset, whatever its organisation is called.
+    """
+    v = _v()
+    form = F.lower(strip_ws(F.col("format")))
+    formats = resources.where(form != "").groupBy("site_name", "position").agg(F.array_sort(F.collect_set(form)).alias("formats"))
+    named = orgs.select("site_name", F.col("name").alias("organization_name"), "display_name")
+    folder = F.when(F.lower("site_name").contains("canada"), F.lit("data/en/dataset/")).otherwise(F.lit("dataset/"))
+    return (
+        std.join(sites.select("site_name", "portal_url"), "site_name")
+        .join(named, ["site_name", "organization_name"], "left")
+        .join(formats, ["site_name", "position"], "left")
+        .join(topics, ["site_name", "position"], "left")
+        .select(
+            "site_name", "position", nullif_empty(jstr(v, "title")).alias("title"), nullif_empty(F.col("display_name")).alias("organization"),
+            F.concat("portal_url", folder, "package_name", F.lit("/")).alias("url"),
+            nullif_empty(blank_to(jstr(v, "maintainer"), jstr(v, "mantainer"))).alias("maintainer"),
+            nullif_empty(jstr(v, "license_title")).alias("license_title"), nullif_empty(readable(jstr(v, "notes"))).alias("notes"),
+            F.coalesce("formats", F.array().cast("array<string>")).alias("formats"), F.coalesce("topics", F.array().cast("array<string>")).alias("topics"),
+            F.coalesce(F.lower(jstr(v, "is_retired")) == "true", F.lit(False)).alias("is_retired"),
+        )
+    )
+
+
+# Days within which each refresh rate promises an update.
+PROMISED_DAYS = {"real-time": 1, "daily": 1, "weekly": 7, "monthly": 31, "yearly": 366}
+
+
+def overdue_datasets(packages: DataFrame, resources: DataFrame, as_of: str) -> DataFrame:
+    """Packages in use whose newest file is older than their refresh rate promises; undated ones show no age and are left out."""
+    rate = F.lower(strip_ws(F.col("refresh_rate")))
+    promised = F.lit(None).cast("int")
+    for name, days in PROMISED_DAYS.items():
+        promised = F.when(rate == name, days).otherwise(promised)
+    newest = resources.groupBy("site_name", F.col("package_qualified_name").alias("qualified_name")).agg(F.max("last_modified").alias("_newest"))
+    age = F.floor((F.unix_millis(ts_literal(as_of)) - F.col("_newest")) / F.lit(86_400_000))
+    return (
+        packages.where("not is_retired").join(newest, ["site_name", "qualified_name"])
+        .select("site_name", "qualified_name", "refresh_rate", F.timestamp_millis("_newest").alias("last_updated"), (age - promised).cast("bigint").alias("days_overdue"))
+        .where("days_overdue > 0")
+    )

@@ -43,54 +43,77 @@ def split_resources(std: DataFrame) -> DataFrame:
     )
 
 
+def _scan_targets(status: DataFrame) -> DataFrame:
+    """What each pointing row finds before it among the rows carrying the id it points at.
+
+    Per (site, resource id), possible targets and pointing rows are merged in seq order and
+    scanned in blocks, so a repeated id does not pile into one task and no pairs are formed.
+    """
+    targets = status.where(F.col("resource_id").isNotNull()).select(
+        "site_name", F.col("resource_id").alias("_key"), (F.col("seq") * 2 + 1).alias("_o"), F.lit(None).cast("long").alias("_ptr"),
+        F.col("unfolded").alias("_tu"), F.col("seq").alias("_tseq"),
+    )
+    pointers = status.where(F.col("ds").isNotNull()).select(
+        "site_name", F.col("ds").alias("_key"), (F.col("seq") * 2).alias("_o"), F.col("seq").alias("_ptr"),
+        F.lit(None).cast("boolean").alias("_tu"), F.lit(None).cast("long").alias("_tseq"),
+    )
+    unknown = F.col("_tseq").isNotNull() & F.col("_tu").isNull()
+    scanned = exclusive_prefix(targets.unionByName(pointers), ["site_name", "_key"], "_o", {
+        "unknown_before": ("sum", F.when(unknown, F.lit(1)).otherwise(F.lit(0))),
+        "last_unknown": ("max", F.when(unknown, F.col("_tseq"))),
+        "unfolded_before": ("max", F.when(F.col("_tu"), F.col("_tseq"))),
+    })
+    return scanned.where(F.col("_ptr").isNotNull()).select(
+        "site_name", F.col("_ptr").alias("seq"), "unknown_before", "last_unknown", "unfolded_before"
+    )
+
+
+def _follow(links: DataFrame) -> DataFrame:
+    """Links (site_name, seq, to, same) carried on to the ends of their chains; each round doubles how far a link reaches."""
+    links = links.checkpoint()
+    while True:
+        far = links.select("site_name", F.col("seq").alias("to"), F.col("to").alias("_to"), F.col("same").alias("_same"))
+        met = links.join(far, ["site_name", "to"], "left").select(
+            "site_name", "seq", F.coalesce("_to", "to").alias("to"),
+            (F.col("same") == F.coalesce("_same", F.lit(True))).alias("same"), F.col("_to").isNotNull().alias("_moved"),
+        ).checkpoint()
+        links = met.drop("_moved")
+        if met.where("_moved").isEmpty():
+            return links
+
+
 def _resolve_folds(split: DataFrame) -> DataFrame:
     """(site_name, seq, target_seq): target_seq is the row a folded row folds into, NULL when unfolded.
 
     A row folds when an earlier unfolded row has its datastore_resource_id as
-    resource_id, into the latest such row. Each round scans, per (site, resource id),
-    the rows carrying that id (possible targets) merged with the rows pointing at it,
-    in seq order: a pointer is folded once an earlier target is known unfolded, and
-    unfolded once every earlier target is known folded. Status depends only on
-    earlier rows, so each round settles the earliest open row at least, and all of them
-    take as many rounds as the longest pointer chain. The
-    scan is blocked (``exclusive_prefix``), so a repeated id does not pile into one
-    task and no pairs are formed.
+    resource_id, into the latest such row. A pointer is folded once an earlier target is
+    known unfolded, and unfolded once every earlier target is known folded. Where a single
+    target is open, the pointer is folded exactly when that one is not, so chains of such
+    pointers are followed to their ends by pointer doubling: a chain of n copies takes
+    about log2(n) rounds.
     """
     ensure_checkpoint_dir(split.sparkSession)
-    rows = split.select(
-        "site_name", "seq", "resource_id", F.nullif(F.col("datastore_resource_id"), F.lit("")).alias("ds")
+    ds = F.nullif(F.col("datastore_resource_id"), F.lit(""))
+    # True unfolded, False folded, NULL unknown; rows pointing nowhere are unfolded.
+    status = split.select(
+        "site_name", "seq", "resource_id", ds.alias("ds"), F.when(ds.isNull(), F.lit(True)).alias("unfolded")
     ).checkpoint()
-    # status: True unfolded, False folded, NULL unknown; rows pointing nowhere are unfolded.
-    status = rows.select("site_name", "seq", "resource_id", "ds", F.when(F.col("ds").isNull(), F.lit(True)).alias("unfolded")).checkpoint()
-
-    def scan(st: DataFrame) -> DataFrame:
-        targets = st.where(F.col("resource_id").isNotNull()).select(
-            "site_name", F.col("resource_id").alias("_key"), (F.col("seq") * 2 + 1).alias("_o"), F.lit(None).cast("long").alias("_ptr"),
-            F.col("unfolded").alias("_tu"), F.col("seq").alias("_tseq"),
-        )
-        pointers = st.where(F.col("ds").isNotNull()).select(
-            "site_name", F.col("ds").alias("_key"), (F.col("seq") * 2).alias("_o"), F.col("seq").alias("_ptr"),
-            F.lit(None).cast("boolean").alias("_tu"), F.lit(None).cast("long").alias("_tseq"),
-        )
-        events = targets.unionByName(pointers)
-        scanned = exclusive_prefix(events, ["site_name", "_key"], "_o", {
-            "unknown_before": ("sum", F.when(F.col("_tseq").isNotNull() & F.col("_tu").isNull(), F.lit(1)).otherwise(F.lit(0))),
-            "unfolded_before": ("max", F.when(F.col("_tu"), F.col("_tseq"))),
-        })
-        return scanned.where(F.col("_ptr").isNotNull()).select(
-            "site_name", F.col("_ptr").alias("seq"), "unknown_before", "unfolded_before"
-        )
-
     while not status.where(F.col("unfolded").isNull()).isEmpty():
-        decided = scan(status).select(
-            "site_name", "seq",
-            F.when(F.col("unfolded_before").isNotNull(), F.lit(False))
-            .when(F.col("unknown_before") == 0, F.lit(True)).alias("new_u"),
-        )
-        status = status.join(decided, ["site_name", "seq"], "left").select(
-            "site_name", "seq", "resource_id", "ds", F.coalesce(F.col("unfolded"), F.col("new_u")).alias("unfolded")
+        found = _scan_targets(status).withColumn(
+            "new", F.when(F.col("unfolded_before").isNotNull(), F.lit(False)).when(F.col("unknown_before") == 0, F.lit(True))
+        ).checkpoint()
+        status = status.join(found.select("site_name", "seq", "new"), ["site_name", "seq"], "left").select(
+            "site_name", "seq", "resource_id", "ds", F.coalesce("unfolded", "new").alias("unfolded")
+        ).checkpoint()
+        links = found.where("new is null and unknown_before = 1").select("site_name", "seq", F.col("last_unknown").alias("to"), F.lit(False).alias("same"))
+        if links.isEmpty():
+            continue
+        ends = status.select("site_name", F.col("seq").alias("to"), F.col("unfolded").alias("_end"))
+        known = _follow(links).join(ends, ["site_name", "to"]).select("site_name", "seq", (F.col("same") == F.col("_end")).alias("new"))
+        status = status.join(known, ["site_name", "seq"], "left").select(
+            "site_name", "seq", "resource_id", "ds", F.coalesce("unfolded", "new").alias("unfolded")
         ).checkpoint()
-    targets = scan(status).select("site_name", "seq", F.col("unfolded_before").alias("target_seq"))
+    targets = _scan_targets(status).select("site_name", "seq", F.col("unfolded_before").alias("target_seq"))
     return status.join(targets, ["site_name", "seq"], "left").select(
         "site_name", "seq", F.when(~F.col("unfolded"), F.col("target_seq")).alias("target_seq")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from citylake.operators.catalogue import resources as R
 from citylake.operators.catalogue import tags as TG
 from citylake.session import ensure_checkpoint_dir, new_state_dir
 from citylake.sources import harvest as H
+from citylake.sources import portals as PT
 from citylake.sources.tables import read_table
 
 DEFAULT_OWNER = P.DEFAULT_OWNER
@@ -90,8 +92,13 @@ class CatalogueLoad:
     def topics(self) -> DataFrame:
         return TG.package_topics(self.packages, self.vocabulary)
 
-    def package_labels(self, corrected: bool = False) -> DataFrame:
-        return TG.package_labels(self.package_entities, self.topics, corrected)
+    @cached_property
+    def labels(self) -> DataFrame:
+        return TG.package_labels(self.package_entities, self.topics)
+
+    @cached_property
+    def labels_corrected(self) -> DataFrame:
+        return TG.package_labels(self.package_entities, self.topics, corrected=True)
 
     @cached_property
     def hierarchy(self) -> DataFrame:
@@ -115,11 +122,11 @@ class CatalogueLoad:
 
     @cached_property
     def resource_labels(self) -> DataFrame:
-        return G.propagate_labels(self.resources, self.package_labels())
+        return G.propagate_labels(self.resources, self.labels)
 
     @cached_property
     def entity_labels(self) -> DataFrame:
-        pkg = self.package_labels().select("site_name", F.lit("ckan_package").alias("type_name"), "qualified_name", "label")
+        pkg = self.labels.select("site_name", F.lit("ckan_package").alias("type_name"), "qualified_name", "label")
         return pkg.unionByName(self.resource_labels)
 
     @cached_property
@@ -139,6 +146,21 @@ class CatalogueLoad:
             out = out.unionByName(p)
         return out.groupBy("site_name", "type_name").agg(F.count(F.lit(1)).alias("entities"))
 
+    def write(self, path: str) -> CatalogueLoad:
+        """Write every table under ``path``; each later one is built from those already written."""
+        for name, step in CATALOGUE_TABLES.items():
+            getattr(self, step).write.parquet(f"{path}/{name}")
+            setattr(self, step, self.harvest.sparkSession.read.parquet(f"{path}/{name}"))
+        return self
+
+
+# Table of a written catalogue, and the step of the load that it holds.
+CATALOGUE_TABLES = {
+    "ckan_site": "sites", "ckan_organization": "orgs", "ckan_package": "package_entities", "ckan_license": "licenses",
+    "ckan_resource": "resources", "edges": "edges", "package_labels": "labels", "resource_labels": "resource_labels",
+    "label_hierarchy": "hierarchy", "orphan_packages": "orphans", "invalid_entities": "invalid",
+}
+
 
 def _load(spark: SparkSession, root: str, owner: str = DEFAULT_OWNER, package_limit: int | None = None) -> CatalogueLoad:
     return CatalogueLoad(read_table(spark, root, "ckan_harvest"), owner, package_limit)
@@ -156,18 +178,6 @@ def datastore_fields(spark: SparkSession, root: str) -> DataFrame:
     return H.datastore_fields(read_table(spark, root, "ckan_harvest"))
 
 
-def harvest_portals(spark: SparkSession, root: str) -> DataFrame:
-    """Land every harvested reply once, repeated replies removed, as a Parquet table by portal and endpoint.
-
-    Later steps read the landed table, so no portal is fetched twice. Live
-    harvesting of the same replies runs through ``sources.harvest`` on executors.
-    """
-    landed = H.land_replies(read_table(spark, root, "ckan_harvest"))
-    path = new_state_dir(spark, "landed-replies")
-    landed.write.partitionBy("site_name", "endpoint").parquet(path)
-    return spark.read.parquet(path)
-
-
 def sanitize_package_text(spark: SparkSession, root: str) -> DataFrame:
     return P.sanitize_package_text(_load(spark, root).packages)
 
@@ -214,11 +224,11 @@ def package_entities(spark: SparkSession, root: str, owner: str = DEFAULT_OWNER)
 
 
 def package_labels(spark: SparkSession, root: str) -> DataFrame:
-    return _load(spark, root).package_labels()
+    return _load(spark, root).labels
 
 
 def package_labels_corrected(spark: SparkSession, root: str) -> DataFrame:
-    return _load(spark, root).package_labels(corrected=True)
+    return _load(spark, root).labels_corrected
 
 
 def license_entities(spark: SparkSession, root: str) -> DataFrame:
@@ -269,7 +279,7 @@ def orphan_packages(spark: SparkSession, root: str) -> DataFrame:
 
 def catalogue_topic_counts(spark: SparkSession, root: str) -> DataFrame:
     load = _load(spark, root)
-    return TG.catalogue_topic_counts(load.package_labels(), load.hierarchy)
+    return TG.catalogue_topic_counts(load.labels, load.hierarchy)
 
 
 def resource_format_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -279,54 +289,108 @@ def resource_format_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def write_catalogue(load: CatalogueLoad, path: str) -> None:
-    """Write every table of a load under ``path``: entities per type, edges, labels, tree and reports."""
-    tables = {
-        "ckan_site": load.sites, "ckan_organization": load.orgs, "ckan_package": load.package_entities,
-        "ckan_license": load.licenses, "ckan_resource": load.resources, "edges": load.edges,
-        "package_labels": load.package_labels(), "resource_labels": load.resource_labels,
-        "label_hierarchy": load.hierarchy, "orphan_packages": load.orphans, "invalid_entities": load.invalid,
-    }
-    for name, df in tables.items():
-        df.write.parquet(f"{path}/{name}")
-
-
 def load_catalogue(spark: SparkSession, root: str, owner: str = DEFAULT_OWNER, package_limit: int | None = None) -> DataFrame:
     """Run the whole load, write its tables to a fresh folder in the shared state root, and report totals."""
-    load = _load(spark, root, owner, package_limit)
-    path = new_state_dir(spark, "catalogue")
-    write_catalogue(load, path)
-    written = CatalogueLoad(load.harvest, owner, package_limit)
-    written.__dict__.update({
-        "sites": spark.read.parquet(f"{path}/ckan_site"), "orgs": spark.read.parquet(f"{path}/ckan_organization"),
-        "package_entities": spark.read.parquet(f"{path}/ckan_package"), "licenses": spark.read.parquet(f"{path}/ckan_license"),
-        "resources": spark.read.parquet(f"{path}/ckan_resource"),
-    })
-    return written.totals()
+    return _load(spark, root, owner, package_limit).write(new_state_dir(spark, "catalogue")).totals()
+
+
+def dataset_listing(spark: SparkSession, root: str) -> DataFrame:
+    """What the public sees of each dataset: address, maintainer, licence, readable notes, file formats and topics."""
+    load = _load(spark, root)
+    return P.dataset_listing(load.standardized, load.sites, load.organizations, load.split, load.topics)
+
+
+def overdue_datasets(spark: SparkSession, root: str, as_of: str = "2024-01-15 17:00:00") -> DataFrame:
+    """Datasets that their publisher promised to update more often than happened."""
+    load = _load(spark, root)
+    return P.overdue_datasets(load.package_entities, load.resources, as_of)
+
+
+class HarvestedCatalogue(NamedTuple):
+    """A harvest with the load of its successful replies, and the requests of each kind with whether they were answered."""
+
+    load: CatalogueLoad
+    replies: DataFrame
+    listing_pages: DataFrame
+    organizations: DataFrame
+    packages: DataFrame
+    schemas: DataFrame
+
+
+def harvest_catalogue(portal: PT.Portal, sites: DataFrame, path: str, attempts: int = PT.ATTEMPTS, owner: str = DEFAULT_OWNER) -> HarvestedCatalogue:
+    """Harvest all ``sites`` request by request and prepare the load of what they answered.
+
+    Organisations are asked for by the names on the listing pages, and schemas by the
+    datastore resources that remain after folding. All replies land under ``path`` first.
+    """
+    harvest = PT.Harvest(portal, path, attempts)
+    listings, pages = harvest.collect(portal.organization_pages(sites), "organization_list")
+    names = H.listed_organizations(PT.succeeded(listings)).join(sites, "site_name")
+    organizations, asked = harvest.collect(PT.request(names, "organization_show", key=F.col("name"), id=F.col("name")), "organization_show")
+    packages, package_pages = harvest.collect(portal.package_pages(sites), "package_search")
+
+    load = CatalogueLoad(PT.succeeded(organizations.unionByName(packages)), owner)
+    wanted = load.split.where("is_datastore and resource_id is not null").join(load.folded, ["site_name", "seq"], "left_semi")
+    resources = wanted.select("site_name", "resource_id").distinct().join(sites, "site_name")
+    key = F.col("resource_id")
+    schemas, schema_requests = harvest.collect(PT.request(resources, "datastore_search", key=key, resource_id=key, limit=F.lit(0)), "datastore_search")
+    load.fields = H.datastore_fields(PT.succeeded(schemas))
+    replies = listings.unionByName(organizations).unionByName(packages).unionByName(schemas)
+    return HarvestedCatalogue(load, replies, pages, asked, package_pages, schema_requests)
+
+
+def _recorded(spark: SparkSession, root: str) -> tuple[PT.RecordedPortal, DataFrame, int]:
+    """The portals as recorded under ``root``, their addresses, and how often a request was asked at most."""
+    replies = read_table(spark, root, "ckan_harvest")
+    portal = PT.RecordedPortal(replies, read_table(spark, root, "ckan_organization_lists"))
+    return portal, H.portals(replies), (portal.replies.agg(F.max("_attempt")).first()[0] or 0) + 1
+
+
+def harvest_portals(spark: SparkSession, root: str) -> DataFrame:
+    """Page through all portals, ask again where they failed, and return every reply as it landed."""
+    portal, sites, attempts = _recorded(spark, root)
+    return harvest_catalogue(portal, sites, new_state_dir(spark, "harvest"), attempts).replies
+
+
+def harvest_and_load_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    """Harvest all portals, load what they answered, and report per portal what was asked for, what failed and what was loaded."""
+    portal, sites, attempts = _recorded(spark, root)
+    path = new_state_dir(spark, "harvest")
+    harvested = harvest_catalogue(portal, sites, path, attempts)
+    load = harvested.load.write(f"{path}/catalogue")
+
+    def per_site(rows: DataFrame, name: str, only: str = "true") -> DataFrame:
+        return rows.groupBy("site_name").agg(F.count_if(F.expr(only)).alias(name))
+
+    report = sites.select("site_name")
+    for counted in (
+        per_site(harvested.listing_pages, "pages_failed", "not answered"),
+        per_site(harvested.organizations, "organizations_listed"), per_site(harvested.organizations, "organizations_failed", "not answered"),
+        per_site(load.packages, "packages"),
+        per_site(harvested.schemas, "schemas_requested"), per_site(harvested.schemas, "schemas_failed", "not answered"),
+        load.totals().groupBy("site_name").agg(F.sum("entities").alias("entities")),
+    ):
+        report = report.join(counted, "site_name", "left")
+    return report.na.fill(0)
 
 
 def export_catalogue(spark: SparkSession, root: str) -> DataFrame:
     """One metadata-catalogue document per entity, written as JSON lines and returned with its keys."""
     load = _load(spark, root)
-    labels = load.entity_labels
-    parts = [
-        G.export_documents(load.sites, F.lit("ckan_site"), ["name", "api_url", "site_url", "portal_url", "owner"], load.edges, labels),
-        G.export_documents(load.orgs, F.lit("ckan_organization"),
-                           ["entity_name", "title", "approval_status", "state", "description", "owner"], load.edges, labels),
-        G.export_documents(load.package_entities, F.lit("ckan_package"),
-                           [c for c in P.PACKAGE_ENTITY_COLUMNS if c not in ("site_name", "qualified_name", "position")],
-                           load.edges, labels),
-        G.export_documents(load.licenses, F.lit("ckan_license"), ["ckan_id", "name", "url"], load.edges, labels),
-        G.export_documents(load.resources, F.col("type_name"),
-                           ["ckan_id", "format", "url", "datastore_active", "last_modified", "description", "owner",
-                            "data_dictionary", "cached_resources"], load.edges, labels),
-    ]
-    docs = parts[0]
-    for p in parts[1:]:
-        docs = docs.unionByName(p)
+    package_attributes = [c for c in P.PACKAGE_ENTITY_COLUMNS if c not in ("site_name", "qualified_name", "position")]
+    resource_attributes = ["ckan_id", "format", "url", "datastore_active", "last_modified", "description", "owner", "data_dictionary", "cached_resources"]
+    entities = G.entity_attributes(load.sites, F.lit("ckan_site"), ["name", "api_url", "site_url", "portal_url", "owner"])
+    for rows, kind, attributes in (
+        (load.orgs, F.lit("ckan_organization"), ["entity_name", "title", "approval_status", "state", "description", "owner"]),
+        (load.package_entities, F.lit("ckan_package"), package_attributes),
+        (load.licenses, F.lit("ckan_license"), ["ckan_id", "name", "url"]),
+        (load.resources, F.col("type_name"), resource_attributes),
+    ):
+        entities = entities.union(G.entity_attributes(rows, kind, attributes))
+    documents = G.export_documents(entities, load.edges, load.entity_labels)
     path = new_state_dir(spark, "catalogue-export")
-    docs.write.partitionBy("site_name").json(path)
-    return spark.read.json(path).select("site_name", "type_name", "qualified_name", "guid", "document")
+    documents.write.partitionBy("site_name").json(path)
+    return spark.read.schema(documents.schema).json(path)
 
 
 def merge_catalogue(spark: SparkSession, existing: DataFrame, incoming: DataFrame, keys: list[str] | None = None,
@@ -343,3 +407,46 @@ def merge_catalogue(spark: SparkSession, existing: DataFrame, incoming: DataFram
     outcomes, merged = G.merge_entities(existing, incoming, keys, update_if_exists)
     publish_snapshot(spark, merged, "package-entities")
     return outcomes.select(*keys, "outcome", F.col("_after.title").alias("title"))
+
+
+class UnknownEntities(Exception):
+    """A load brings entities that the catalogue lacks, and may not create any."""
+
+
+ENTITY_KEYS = ["site_name", "type_name", "qualified_name"]
+FIXED_TYPES = ("ckan_site", "ckan_organization")
+
+
+def catalogue_entities(load: CatalogueLoad) -> dict[str, DataFrame]:
+    """The entity tables of a load by name, each with its ``type_name``."""
+    tables = {name: getattr(load, CATALOGUE_TABLES[name]) for name in CATALOGUE_TABLES if name.startswith("ckan_")}
+    return {name: df if "type_name" in df.columns else df.withColumn("type_name", F.lit(name)) for name, df in tables.items()}
+
+
+def reload_catalogue(existing: dict[str, DataFrame], incoming: dict[str, DataFrame], path: str, update_if_exists: bool = True,
+                     create_if_new: bool = True, skip_packages: bool = False) -> DataFrame:
+    """Merge a new load into a catalogue, all entity types or none, and count the outcomes per site and type.
+
+    Both are entity tables by name, as ``catalogue_entities`` gives them. The merged tables
+    form a new snapshot under ``path``; ``existing`` is never written to, and entities that
+    the load lacks are kept. With ``skip_packages`` only sites and organisations are loaded,
+    and those are created but never updated. Without ``create_if_new`` an entity that the
+    catalogue lacks fails the load before anything is written.
+    """
+    names = [n for n in incoming if n in FIXED_TYPES or not skip_packages]
+    merges = {
+        name: G.merge_entities(existing[name], incoming[name], ENTITY_KEYS, update_if_exists and name not in FIXED_TYPES, ignore=("position",))
+        for name in names
+    }
+    outcomes = [outcome.select("site_name", "type_name", "outcome") for outcome, _ in merges.values()]
+    all_outcomes = outcomes[0]
+    for outcome in outcomes[1:]:
+        all_outcomes = all_outcomes.unionByName(outcome)
+    counts = materialize(all_outcomes.groupBy("site_name", "type_name", "outcome").agg(F.count(F.lit(1)).alias("entities")))
+    if not create_if_new:
+        unknown = counts.where("outcome = 'CREATED'").agg(F.sum("entities")).first()[0]
+        if unknown:
+            raise UnknownEntities(f"{unknown} entities are not in the catalogue")
+    for name in existing:
+        (merges[name][1] if name in merges else existing[name]).write.parquet(f"{path}/{name}")
+    return counts

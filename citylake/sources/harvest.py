@@ -1,4 +1,4 @@
-"""Open-data catalogue (CKAN) harvest: live paging on executors, and typed views of landed replies.
+"""Typed views of landed open-data catalogue (CKAN) replies.
 
 Landed replies have one row per reply: (reply_id, site_name, api_url, site_url,
 portal_url, endpoint, request_key, position, status, fetched_at, body). A
@@ -9,146 +9,12 @@ request_key (organisation name, resource id).
 
 from __future__ import annotations
 
-import json
-import time
-import urllib.error
-import urllib.parse
-import urllib.request
-from collections.abc import Callable, Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from citylake.functions.json import is_array, is_object, jarray, jstr, jtext
 from citylake.operators.ranking import first_per_group
 
-PAGE_SIZE = 1000
-
-REPLY_SCHEMA = T.StructType([
-    T.StructField("site_name", T.StringType()), T.StructField("api_url", T.StringType()),
-    T.StructField("site_url", T.StringType()), T.StructField("portal_url", T.StringType()),
-    T.StructField("endpoint", T.StringType()), T.StructField("request_key", T.StringType()),
-    T.StructField("position", T.LongType()), T.StructField("status", T.IntegerType()),
-    T.StructField("fetched_at", T.TimestampType()), T.StructField("body", T.StringType()),
-])
-
-Fetcher = Callable[[str, str, dict], tuple[int, str]]
-
-
-def http_fetch(api_url: str, action: str, params: dict, timeout: float = 30.0, retries: int = 3) -> tuple[int, str]:
-    """GET ``<api_url><action>?params``; returns (status, body). Retries transient failures with backoff."""
-    url = api_url + action + ("?" + urllib.parse.urlencode(params) if params else "")
-    for attempt in range(retries):
-        try:
-            with urllib.request.urlopen(url, timeout=timeout) as resp:
-                return resp.status, resp.read().decode("utf-8")
-        except urllib.error.HTTPError as err:
-            if err.code < 500 or attempt == retries - 1:
-                return err.code, err.read().decode("utf-8", "replace")
-        except (urllib.error.URLError, TimeoutError):
-            if attempt == retries - 1:
-                raise
-        time.sleep(2 ** attempt)
-    raise RuntimeError("unreachable")
-
-
-def _fetch_partition(fetcher: Fetcher) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """mapInPandas body: one HTTP call per request row, replies emitted as landed rows."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for r in batch.itertuples(index=False):
-                params = json.loads(r.params) if r.params else {}
-                status, body = fetcher(r.api_url, r.endpoint, params)
-                out.append({
-                    "site_name": r.site_name, "api_url": r.api_url, "site_url": r.site_url, "portal_url": r.portal_url,
-                    "endpoint": r.endpoint, "request_key": r.request_key, "position": r.position,
-                    "status": int(status), "fetched_at": pd.Timestamp.now(tz="UTC"), "body": body,
-                })
-            yield pd.DataFrame(out, columns=[f.name for f in REPLY_SCHEMA.fields])
-
-    return run
-
-
-def fetch(requests: DataFrame, fetcher: Fetcher = http_fetch, parallelism: int | None = None) -> DataFrame:
-    """Run request rows (site columns, endpoint, request_key, position, params JSON) on executors.
-
-    ``parallelism`` caps concurrent calls per portal fleet; rows are spread
-    round-robin so no task holds a whole portal.
-    """
-    if parallelism:
-        requests = requests.repartition(parallelism)
-    return requests.mapInPandas(_fetch_partition(fetcher), REPLY_SCHEMA)
-
-
-def _request(portals: DataFrame, endpoint: Column, key: Column, position: Column, params: Column) -> DataFrame:
-    return portals.select(
-        "site_name", "api_url", "site_url", "portal_url", endpoint.alias("endpoint"), key.cast("string").alias("request_key"),
-        position.cast("bigint").alias("position"), params.alias("params"),
-    )
-
-
-def harvest_packages_live(portals: DataFrame, fetcher: Fetcher = http_fetch, page_size: int = PAGE_SIZE,
-                          limit: int | None = None, parallelism: int | None = None) -> DataFrame:
-    """Page through ``package_search`` by offset and land one row per package with its listing position.
-
-    A first call per portal reads ``count``; the pages then run in parallel. Paging
-    is bounded by that count (an empty catalogue needs no page), and ``limit``
-    plans only the pages it needs. A portal that does not tell its count fails the harvest.
-    """
-    probe = fetch(_request(portals, F.lit("package_search"), F.lit(None), F.lit(None), F.lit(json.dumps({"rows": 0}))), fetcher)
-    counted = probe.select(
-        "site_name", "api_url", "site_url", "portal_url",
-        F.coalesce(
-            F.when(F.col("status") == 200, F.get_json_object("body", "$.result.count").cast("bigint")),
-            F.raise_error(F.concat(F.lit("no package count from "), "site_name")).cast("bigint"),
-        ).alias("n"),
-    )
-    if limit is not None:
-        counted = counted.withColumn("n", F.least("n", F.lit(limit)))
-    pages = counted.select(
-        "site_name", "api_url", "site_url", "portal_url",
-        F.explode(F.sequence(F.lit(0), F.greatest(F.ceil(F.col("n") / page_size).cast("int") - 1, F.lit(-1)))).alias("page"),
-    ).where(F.col("page") >= 0)
-    params = F.to_json(F.struct((F.col("page") * page_size).alias("start"), F.lit(page_size).alias("rows")))
-    replies = fetch(_request(pages, F.lit("package_search"), F.lit(None), F.col("page") * page_size, params), fetcher, parallelism)
-    items = replies.select(
-        "site_name", "api_url", "site_url", "portal_url", "endpoint", "request_key", "status", "fetched_at",
-        F.col("position").alias("offset"),
-        F.posexplode_outer(F.from_json(F.get_json_object("body", "$.result.results"), "array<string>")).alias("i", "body"),
-    ).where(F.col("body").isNotNull() | (F.col("status") != 200))
-    out = items.select(
-        "site_name", "api_url", "site_url", "portal_url", "endpoint", "request_key",
-        (F.col("offset") + F.coalesce(F.col("i"), F.lit(0))).alias("position"), "status", "fetched_at", "body",
-    )
-    return out.where(F.col("position") < limit) if limit is not None else out
-
-
-def harvest_organizations_live(portals: DataFrame, fetcher: Fetcher = http_fetch, parallelism: int | None = None) -> DataFrame:
-    """``organization_list``, then one ``organization_show`` per name, all on executors."""
-    listing = fetch(_request(portals, F.lit("organization_list"), F.lit(None), F.lit(None), F.lit("{}")), fetcher)
-    names = listing.select(
-        "site_name", "api_url", "site_url", "portal_url",
-        F.explode(F.from_json(F.get_json_object("body", "$.result"), "array<string>")).alias("name"),
-    )
-    params = F.to_json(F.struct(F.col("name").alias("id")))
-    return fetch(_request(names, F.lit("organization_show"), F.col("name"), F.lit(None), params), fetcher, parallelism)
-
-
-def harvest_datastore_fields_live(resources: DataFrame, fetcher: Fetcher = http_fetch, parallelism: int | None = None) -> DataFrame:
-    """One schema-only ``datastore_search`` (limit 0) per datastore resource (site columns, resource_id)."""
-    params = F.to_json(F.struct(F.col("resource_id").alias("resource_id"), F.lit(0).alias("limit")))
-    return fetch(_request(resources, F.lit("datastore_search"), F.col("resource_id"), F.lit(None), params), fetcher, parallelism)
-
-
-def land_replies(replies: DataFrame) -> DataFrame:
-    """Landed replies with repeated replies removed: per (site, endpoint, key or position) the smallest reply_id, successful replies first."""
-    slot = F.coalesce(F.col("request_key"), F.col("position").cast("string"))
-    return first_per_group(replies.withColumn("_slot", slot), ["site_name", "endpoint", "_slot"], [(F.col("status") == 200).desc(), F.col("reply_id").asc()]).drop("_slot")
-
 
 def package_rows(harvest: DataFrame, limit: int | None = None) -> DataFrame:
     """(site_name, position, reply_id, _v) per harvested package: successful replies whose body is a JSON object.
@@ -185,6 +51,12 @@ def harvest_packages(harvest: DataFrame, limit: int | None = None) -> DataFrame:
     )
 
 
+def listed_organizations(pages: DataFrame) -> DataFrame:
+    """Distinct (site_name, name) on pages of the organisation listings."""
+    names = F.from_json(F.get_json_object("body", "$.result"), "array<string>")
+    return pages.select("site_name", F.explode(names).alias("name")).where("name is not null").distinct()
+
+
 def harvest_organizations(harvest: DataFrame) -> DataFrame:
     """One typed row per (site_name, name) of the organisation replies."""
     v = F.try_parse_json("body")
@@ -223,6 +95,6 @@ def datastore_fields(harvest: DataFrame) -> DataFrame:
     )
 
 
-def portals(harvest: DataFrame) -> DataFrame:
+def portals(replies: DataFrame) -> DataFrame:
     """One row per portal: (site_name, api_url, site_url, portal_url)."""
-    return harvest.select("site_name", "api_url", "site_url", "portal_url").distinct()
+    return replies.groupBy("site_name").agg(F.min(F.struct("api_url", "site_url", "portal_url")).alias("p")).select("site_name", "p.*")

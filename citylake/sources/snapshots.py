@@ -2,8 +2,7 @@
 
 A merged table is written complete into a fresh folder and only then read back,
 so a half-written snapshot is never seen and the snapshot being read is never
-overwritten. Keyed tables kept current by a stream use ``streaming.keyed``,
-which adds per-batch commits and key-hash buckets.
+overwritten. Tables that a stream fills are in ``streaming.tables``.
 """
 
 from __future__ import annotations

@@ -15,12 +15,14 @@ from citylake.operators import feeds as FD
 from citylake.operators import predictions as PR
 from citylake.operators import social as SO
 from citylake.sources import messages as M
-from citylake.streaming.keyed import BoardTable, KeyedTable
+from citylake.sources import contracts as C
+from citylake.streaming.tables import BatchTable, Board, KeyedTable
 
-TWEET_MESSAGE_SCHEMA = T.StructType([
-    T.StructField("msg_seq", T.LongType()), T.StructField("received_at", T.TimestampType()),
-    T.StructField("payload", T.StringType()),
-])
+TWEET_MESSAGE_SCHEMA = "msg_seq bigint, received_at timestamp, payload string"
+FEED_MESSAGE_SCHEMA = "msg_seq bigint, received_at timestamp, feed string, payload string"
+PREDICTION_SCHEMA = f"{C.ARRIVAL}, received_at timestamp"
+WEATHER_SCHEMA = C.WEATHER
+HEART_RATE_SCHEMA = C.HEART_RATE
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -30,7 +32,7 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
-def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema: str | T.StructType, files_per_trigger: int = 1) -> DataFrame:
     """A file stream of Parquet message files with a declared schema; each trigger takes a few new files.
 
     ``path`` is a folder of files, or one file (watched through its folder with a name filter).
@@ -43,7 +45,10 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_
 
 
 def run_to_end(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None]) -> None:
-    """Process everything available now, batch by batch, with a checkpoint for resumption."""
+    """Process everything available now, batch by batch, with a checkpoint for resumption.
+
+    A batch that was interrupted comes again with the same number and the same rows.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
@@ -64,38 +69,33 @@ def append_stream(stream: DataFrame, out: str, checkpoint: str) -> None:
 # Posts ---------------------------------------------------------------------------------------
 
 
-def _post_order() -> list:
-    return [F.col("msg_seq").desc()]
-
-
 class PostTables(NamedTuple):
     """What the post stream keeps: current posts, messages set aside with their problem, and the latest post of each user."""
 
     posts: KeyedTable
-    quarantine: KeyedTable
-    handles: BoardTable
+    quarantine: BatchTable
+    handles: Board
 
 
-def ingest_tweets(spark: SparkSession, source: str, state: str, schema: T.StructType = TWEET_MESSAGE_SCHEMA,
+def ingest_tweets(spark: SparkSession, source: str, state: str, schema: str | T.StructType = TWEET_MESSAGE_SCHEMA,
                   files_per_trigger: int = 1, board: bool = False, zone: str = SO.DEFAULT_ZONE) -> PostTables:
-    """Validate post messages, set bad ones aside, and upsert the keyed posts table by id.
+    """Validate post messages, set bad ones aside, and keep the newest message of each post.
 
-    With ``board`` the per-user latest-post board is rewritten after each batch.
+    With ``board`` the per-user latest-post board is computed after each batch.
     ``state`` holds the checkpoint and all tables; running again with the same ``state``
-    resumes where the last run stopped. Each table knows which batches it has taken, so
-    a batch repeated after a stop completes the tables that missed it and leaves the others.
+    resumes where the last run stopped.
     """
     nothing = M.decode_tweets(spark.createDataFrame([], schema))
-    posts = KeyedTable(spark, f"{state}/posts", ["id"], _post_order, M.conform_tweets(nothing))
-    quarantine = KeyedTable(spark, f"{state}/quarantine", ["msg_seq"], lambda: [F.col("payload")], nothing.drop("_v"))
-    handles = BoardTable(spark, f"{state}/handles", posts, lambda rows: SO.twitter_handles(rows.select(*M.TWEET_COLUMNS), zone))
+    posts = KeyedTable(f"{state}/posts", ["id"], lambda: [F.col("msg_seq").desc()], M.conform_tweets(nothing))
+    quarantine = BatchTable(f"{state}/quarantine", nothing.drop("_v"))
+    handles = Board(f"{state}/handles", lambda: SO.twitter_handles(posts.read().select(*M.TWEET_COLUMNS), zone))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = M.decode_tweets(batch)
-        quarantine.merge(decoded.where(~F.col("valid")).drop("_v"), batch_id)
-        posts.merge(M.conform_tweets(decoded), batch_id)
+        quarantine.put(decoded.where(~F.col("valid")), batch_id)
+        posts.put(M.conform_tweets(decoded), batch_id)
         if board:
-            handles.refresh()
+            handles.refresh(batch_id)
 
     run_to_end(read_stream(spark, source, schema, files_per_trigger), f"{state}/checkpoint", on_batch)
     return PostTables(posts, quarantine, handles)
@@ -104,70 +104,70 @@ def ingest_tweets(spark: SparkSession, source: str, state: str, schema: T.Struct
 # Predictions ---------------------------------------------------------------------------------
 
 
-def _prediction_order() -> list:
-    return PR.newest_message() + [F.col(c).asc_nulls_last() for c in PR.PREDICTION_COLUMNS]
-
+def predictions_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Keyed predictions: the newest publication wins per message_id."""
+    def order() -> list:
+        return PR.newest_message() + [F.col(c).asc_nulls_last() for c in PR.PREDICTION_COLUMNS]
 
-def predictions_table(spark: SparkSession, state: str, schema: T.StructType) -> KeyedTable:
-    """The keyed predictions under ``state``: newest publication wins per message_id."""
-    nothing = PR.conform_predictions(spark.createDataFrame([], schema))
-    return KeyedTable(spark, f"{state}/predictions", ["message_id"], _prediction_order, nothing)
+    return KeyedTable(path, ["message_id"], order, PR.conform_predictions(spark.createDataFrame([], PREDICTION_SCHEMA)))
 
 
-def ingest_predictions(spark: SparkSession, source: str, state: str, schema: T.StructType,
-                       files_per_trigger: int = 1, board: Callable[[KeyedTable], BoardTable] | None = None) -> KeyedTable:
-    """Upsert prediction messages into the keyed table; a ``board`` over it is rewritten after each batch."""
-    table = predictions_table(spark, state, schema)
-    derived = board(table) if board else None
+def ingest_predictions(spark: SparkSession, source: str, state: str, files_per_trigger: int = 1,
+                       after_batch: Callable[[int], None] = lambda batch_id: None) -> KeyedTable:
+    """Keep the newest message of each prediction; ``after_batch`` runs once a batch is stored."""
+    table = predictions_table(spark, f"{state}/predictions")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(PR.conform_predictions(batch), batch_id)
-        if derived:
-            derived.refresh()
+        table.put(PR.conform_predictions(batch), batch_id)
+        after_batch(batch_id)
 
-    run_to_end(read_stream(spark, source, schema, files_per_trigger), f"{state}/checkpoint", on_batch)
+    run_to_end(read_stream(spark, source, PREDICTION_SCHEMA, files_per_trigger), f"{state}/checkpoint", on_batch)
     return table
 
 
-def refresh_delay_board(spark: SparkSession, source: str, state: str, schema: T.StructType, scheduled: DataFrame,
-                        stop_map: DataFrame, as_of=PR.DEFAULT_AS_OF, zone: str = SO.DEFAULT_ZONE,
-                        files_per_trigger: int = 1) -> BoardTable:
-    """Keep the delay board current: after each batch, upsert predictions and recompute the board.
+def refresh_delay_board(spark: SparkSession, source: str, state: str, scheduled: DataFrame, stop_map: DataFrame,
+                        as_of=PR.DEFAULT_AS_OF, zone: str = SO.DEFAULT_ZONE, files_per_trigger: int = 1) -> Board:
+    """Keep the delay board current: after each batch, store its predictions and compute the board anew.
 
-    Each ``as_of`` has a board of its own, also when no new predictions have come since
-    another one. The schedule side stays the same during a run, so it is written once
-    and read back by every batch.
+    Each ``as_of`` has a board of its own. A run without new predictions computes it too, since
+    the schedule may have changed. The schedule side stays the same during a run, so it is
+    written once and read back by every batch.
     """
     schedule = f"{state}/scheduled-{uuid.uuid4().hex}"
     scheduled.write.parquet(schedule)
+    table = predictions_table(spark, f"{state}/predictions")
 
-    def derive(predictions: DataFrame) -> DataFrame:
-        predicted = PR.next_predicted_arrivals(predictions, stop_map, as_of)
+    def derive() -> DataFrame:
+        predicted = PR.next_predicted_arrivals(table.read(), stop_map, as_of)
         return PR.delay_rows(predicted, spark.read.parquet(schedule), as_of, zone)
 
-    def board(table: KeyedTable) -> BoardTable:
-        return BoardTable(spark, f"{state}/board-{re.sub('[^0-9A-Za-z]+', '-', str(as_of))}", table, derive)
+    board = Board(f"{state}/board-{re.sub('[^0-9A-Za-z]+', '-', str(as_of))}", derive)
+    seen: list[int] = []
 
-    current = board(ingest_predictions(spark, source, state, schema, files_per_trigger, board))
-    current.refresh()
-    return current
+    def after_batch(batch_id: int) -> None:
+        board.refresh(batch_id)
+        seen.append(batch_id)
+
+    ingest_predictions(spark, source, state, files_per_trigger, after_batch)
+    if not seen:
+        board.refresh()
+    return board
 
 
 # Sensor feeds --------------------------------------------------------------------------------
 
 
-def ingest_weather(spark: SparkSession, source: str, state: str, schema: T.StructType, files_per_trigger: int = 1) -> str:
+def ingest_weather(spark: SparkSession, source: str, state: str, files_per_trigger: int = 1) -> str:
     """Append flattened weather observations; returns the table path."""
     out = f"{state}/observations"
-    append_stream(FD.flatten_weather(read_stream(spark, source, schema, files_per_trigger)), out, f"{state}/checkpoint")
+    append_stream(FD.flatten_weather(read_stream(spark, source, WEATHER_SCHEMA, files_per_trigger)), out, f"{state}/checkpoint")
     return out
 
 
-def ingest_heart_rate(spark: SparkSession, source: str, state: str, schema: T.StructType, zone: str = "UTC",
-                      files_per_trigger: int = 1) -> str:
+def ingest_heart_rate(spark: SparkSession, source: str, state: str, zone: str = "UTC", files_per_trigger: int = 1) -> str:
     """Append one heartbeat row per intraday sample; returns the table path."""
     out = f"{state}/heartbeats"
-    append_stream(FD.explode_heartbeats(read_stream(spark, source, schema, files_per_trigger), zone), out, f"{state}/checkpoint")
+    append_stream(FD.explode_heartbeats(read_stream(spark, source, HEART_RATE_SCHEMA, files_per_trigger), zone), out, f"{state}/checkpoint")
     return out
 
 
@@ -176,16 +176,72 @@ def _station_order() -> list:
             *[F.col(c).asc_nulls_last() for c in FD.FLAT_WEATHER_COLUMNS if c not in ("dateTime", "temperature", "windSpeed")]]
 
 
-def latest_weather_by_station(spark: SparkSession, source: str, state: str, schema: T.StructType, files_per_trigger: int = 1) -> KeyedTable:
+def latest_weather_by_station(spark: SparkSession, source: str, state: str, files_per_trigger: int = 1) -> KeyedTable:
     """Keep one current observation per station; a late reply with an older dt never replaces it."""
 
     def observations(replies: DataFrame) -> DataFrame:
         return replies.select(F.col("id").alias("station_id"), *FD._flat_weather_exprs())
 
-    table = KeyedTable(spark, f"{state}/stations", ["station_id"], _station_order, observations(spark.createDataFrame([], schema)))
+    table = KeyedTable(f"{state}/stations", ["station_id"], _station_order, observations(spark.createDataFrame([], WEATHER_SCHEMA)))
+    run_to_end(read_stream(spark, source, WEATHER_SCHEMA, files_per_trigger), f"{state}/checkpoint",
+               lambda batch, batch_id: table.put(observations(batch), batch_id))
+    return table
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(observations(batch), batch_id)
 
-    run_to_end(read_stream(spark, source, schema, files_per_trigger), f"{state}/checkpoint", on_batch)
-    return table
+# All feeds from one stream -------------------------------------------------------------------
+
+
+class FeedTables(NamedTuple):
+    """Typed tables of the mixed feed, the messages set aside, and how many messages each batch held by feed and problem."""
+
+    predictions: KeyedTable
+    observations: BatchTable
+    heartbeats: BatchTable
+    quarantine: BatchTable
+    verdicts: BatchTable
+
+    def report(self) -> DataFrame:
+        """Per feed: messages, malformed and incomplete ones, and the rows that its table holds."""
+        held = None
+        for feed, table in (("arrival", self.predictions), ("weather", self.observations), ("heart_rate", self.heartbeats)):
+            rows = table.read().agg(F.count(F.lit(1)).alias("table_rows")).withColumn("feed", F.lit(feed))
+            held = rows if held is None else held.unionByName(rows)
+        counted = self.verdicts.read().groupBy("feed").agg(
+            F.sum("messages").alias("messages"),
+            *[F.coalesce(F.sum(F.when(F.col("problem") == p, F.col("messages"))), F.lit(0)).alias(p) for p in ("malformed", "incomplete")],
+        )
+        return counted.join(held, "feed", "left").select("feed", "messages", "malformed", "incomplete", F.coalesce("table_rows", F.lit(0)).alias("table_rows"))
+
+
+def ingest_feed_messages(spark: SparkSession, source: str, state: str, zone: str = "UTC", files_per_trigger: int = 1) -> FeedTables:
+    """Decode the mixed raw feed and fill a typed table per feed, all from one stream.
+
+    Every table stores a batch under its number, so after a stop in the middle of a batch
+    the next run with the same ``state`` completes all of them and counts nothing twice.
+    """
+    nothing = C.check_feed_messages(spark.createDataFrame([], FEED_MESSAGE_SCHEMA))
+    verdict = ["feed", "problem"]
+
+    def observed(checked: DataFrame) -> DataFrame:
+        return FD.flatten_weather(C.typed_messages(checked, "weather"))
+
+    def beats(checked: DataFrame) -> DataFrame:
+        return FD.explode_heartbeats(C.typed_messages(checked, "heart_rate"), zone)
+
+    tables = FeedTables(
+        predictions_table(spark, f"{state}/predictions"), BatchTable(f"{state}/observations", observed(nothing)),
+        BatchTable(f"{state}/heartbeats", beats(nothing)), BatchTable(f"{state}/quarantine", nothing.drop("valid", "source_id", "event_at")),
+        BatchTable(f"{state}/verdicts", nothing.groupBy(*verdict).agg(F.count(F.lit(1)).alias("messages"))),
+    )
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        checked = C.check_feed_messages(batch).persist()
+        tables.predictions.put(PR.conform_predictions(C.typed_messages(checked, "arrival")), batch_id)
+        tables.observations.put(observed(checked), batch_id)
+        tables.heartbeats.put(beats(checked), batch_id)
+        tables.quarantine.put(checked.where("not valid"), batch_id)
+        tables.verdicts.put(checked.groupBy(*verdict).agg(F.count(F.lit(1)).alias("messages")), batch_id)
+        checked.unpersist()
+
+    run_to_end(read_stream(spark, source, FEED_MESSAGE_SCHEMA, files_per_trigger), f"{state}/checkpoint", on_batch)
+    return tables

@@ -2,12 +2,15 @@
 
 import json
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from citylake.operators.catalogue import resources as R
 from citylake.operators.catalogue import tags as TG
-from citylake.operators.catalogue.graph import merge_entities
-from citylake.sources.harvest import land_replies
+from citylake.operators.catalogue.graph import label_closure, merge_entities
+from citylake.plans import catalogue
+from citylake.session import new_state_dir
 
 
 def _split(spark, rows):
@@ -63,7 +66,47 @@ def test_missing_keys_match_when_merging(spark):
     assert {r["outcome"] for r in outcomes.collect()} == {"RETRIEVED"} and merged.count() == 2
 
 
-def test_a_successful_retry_replaces_the_failed_reply(spark):
-    rows = [(1, "s", "package_search", "k", 0, 500, "error"), (2, "s", "package_search", "k", 0, 200, "{}")]
-    replies = spark.createDataFrame(rows, "reply_id long, site_name string, endpoint string, request_key string, position long, status int, body string")
-    assert [r["status"] for r in land_replies(replies).collect()] == [200]
+def test_a_long_chain_of_copies_folds_in_few_rounds(spark, monkeypatch):
+    """Each copy points at the one before: every second one folds, whatever the length of the chain."""
+    rounds = []
+    follow = R._follow
+    monkeypatch.setattr(R, "_follow", lambda links: rounds.append(1) or follow(links))
+    rows = [(i, f"r{i}", f"r{i - 1}" if i else None, "CSV", "u") for i in range(1000)]
+    got = {r["seq"]: len(r["cached_resources"]) for r in R.fold_cached_resources(_split(spark, rows)).collect()}
+    assert got == {i: 1 for i in range(0, 1000, 2)}
+    assert len(rounds) == 1
+
+
+def test_labels_are_found_at_any_depth(spark):
+    tree = [("status", None), ("ACTIVE", "status"), ("new", "ACTIVE"), ("this week", "new"), ("today", "this week"), ("topic", None)]
+    hierarchy = spark.createDataFrame(tree, "label string, parent string")
+    assert {r["label"] for r in label_closure(hierarchy, "status").collect()} == {"status", "ACTIVE", "new", "this week", "today"}
+    assert [r["label"] for r in label_closure(hierarchy, "unknown").collect()] == ["unknown"]
+
+
+def _catalogue(spark, titles):
+    schema = "site_name string, type_name string, qualified_name string, position long, title string"
+    rows = {t: [("s", t, name, i, title) for i, (name, title) in enumerate(titles.items())] for t in ("ckan_organization", "ckan_package")}
+    return {t: spark.createDataFrame(r, schema) for t, r in rows.items()}
+
+
+def test_reload_merges_all_types_or_none(spark):
+    old, new = _catalogue(spark, {"a": "A", "b": None, "kept": "K"}), _catalogue(spark, {"b": "", "a": "changed", "c": "C"})
+
+    def reload(**options):
+        path = new_state_dir(spark, "catalogue")
+        counts = catalogue.reload_catalogue(old, new, path, **options)
+        return {(r["type_name"], r["outcome"]): r["entities"] for r in counts.collect()}, path
+
+    counts, path = reload()
+    assert counts == {("ckan_organization", "CREATED"): 1, ("ckan_organization", "RETRIEVED"): 2,
+                      ("ckan_package", "CREATED"): 1, ("ckan_package", "RETRIEVED"): 1, ("ckan_package", "UPDATED"): 1}
+    titles = {r["qualified_name"]: r["title"] for r in spark.read.parquet(f"{path}/ckan_package").collect()}
+    assert titles == {"a": "changed", "b": None, "c": "C", "kept": "K"}
+    assert set(reload(skip_packages=True)[0]) == {("ckan_organization", "CREATED"), ("ckan_organization", "RETRIEVED")}
+    assert ("ckan_package", "UPDATED") not in reload(update_if_exists=False)[0]
+    path = new_state_dir(spark, "catalogue")
+    with pytest.raises(catalogue.UnknownEntities):
+        catalogue.reload_catalogue(old, new, path, create_if_new=False)
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(path)

@@ -1,6 +1,6 @@
 """Streams end equal to their batch results, whatever the batch boundaries, and resume after a stop."""
 
-import tempfile
+import json
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,13 +9,20 @@ from pyspark.sql import functions as F
 
 from citylake.operators import predictions as PR
 from citylake.plans import transit
+from citylake.session import new_state_dir
+from citylake.sources import contracts as C
 from citylake.sources import messages as M
 from citylake.streaming import ingest as IN
-from citylake.streaming.keyed import FAN, BoardTable, KeyedTable
+from citylake.streaming.tables import BatchTable, Board, KeyedTable
+
+
+@pytest.fixture
+def state(spark):
+    return new_state_dir(spark, "stream-test")
 
 
 def _split_files(spark, df, parts, order_col):
-    folder = tempfile.mkdtemp(prefix="citylake-stream-src-")
+    folder = new_state_dir(spark, "stream-source")
     n = df.count()
     ordered = df.withColumn("_r", F.row_number().over(Window.orderBy(order_col)))
     step = max(1, n // parts + 1)
@@ -24,49 +31,44 @@ def _split_files(spark, df, parts, order_col):
     return folder
 
 
-def test_predictions_stream_equals_batch_and_resumes(spark, data_dir):
-    root = f"{data_dir}/odd"
-    src = spark.read.parquet(f"{root}/arrival_predictions.parquet")
+def _same(got, want):
+    return got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_predictions_stream_equals_batch_and_resumes(spark, data_dir, state):
+    src = spark.read.parquet(f"{data_dir}/odd/arrival_predictions.parquet")
     folder = _split_files(spark, src, 3, "received_at")
-    state = tempfile.mkdtemp(prefix="citylake-stream-state-")
-    table = IN.ingest_predictions(spark, f"{folder}/*", state, src.schema, files_per_trigger=1)
-    first = table.log.last()
+    table = IN.ingest_predictions(spark, f"{folder}/*", state, files_per_trigger=1)
+    taken = table.batches()
+    assert len(taken) >= 3
     # Running again with the same state resumes: nothing new, nothing changes.
-    table = IN.ingest_predictions(spark, f"{folder}/*", state, src.schema, files_per_trigger=1)
-    assert table.log.last() == first
-    got = table.read().select(*PR.PREDICTION_COLUMNS)
-    want = PR.keyed_predictions(PR.conform_predictions(src))
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    table = IN.ingest_predictions(spark, f"{folder}/*", state, files_per_trigger=1)
+    assert table.batches() == taken
+    assert _same(table.read().select(*PR.PREDICTION_COLUMNS), PR.keyed_predictions(PR.conform_predictions(src)))
 
 
-def test_replayed_batch_changes_nothing(spark, data_dir):
-    root = f"{data_dir}/sf0.001"
-    src = PR.conform_predictions(spark.read.parquet(f"{root}/arrival_predictions.parquet"))
-    t = KeyedTable(spark, tempfile.mkdtemp(prefix="citylake-keyed-"), ["message_id"],
-                   lambda: PR.newest_message() + [F.col("vehicle").asc()], src)
-    assert t.merge(src, 0)
-    before = t.read()
-    assert not t.merge(src.limit(5), 0)
-    assert t.read().exceptAll(before).count() == 0
-
-
-def test_tweet_stream_equals_batch(spark, data_dir):
-    root = f"{data_dir}/odd"
-    src = spark.read.parquet(f"{root}/tweet_messages.parquet")
+def test_a_replayed_batch_changes_nothing_and_late_rows_lose(spark, state):
+    rows = spark.createDataFrame([(0, 0, "first")], "key int, version int, name string")
+    table = KeyedTable(state, ["key"], lambda: [F.desc("version")], rows)
+    assert table.read().count() == 0
+    for batch in [0, 1, 2, 1, 2]:
+        table.put(spark.createDataFrame([(0, 50 - batch, f"v{50 - batch}"), (batch, 99 if batch else 50, "own")], rows.schema), batch)
+    assert {r["key"]: r["version"] for r in table.read().collect()} == {0: 50, 1: 99, 2: 99}
+    assert table.batches() == {0, 1, 2}
+
+
+def test_tweet_stream_equals_batch(spark, data_dir, state):
+    src = spark.read.parquet(f"{data_dir}/odd/tweet_messages.parquet")
     folder = _split_files(spark, src, 2, "msg_seq")
-    state = tempfile.mkdtemp(prefix="citylake-stream-state-")
     tables = IN.ingest_tweets(spark, f"{folder}/*", state, src.schema, board=True)
-    want = M.latest_posts(M.conform_tweets(M.decode_tweets(src)))
-    got = tables.posts.read().select(*M.TWEET_COLUMNS)
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert _same(tables.posts.read().select(*M.TWEET_COLUMNS), M.latest_posts(M.conform_tweets(M.decode_tweets(src))))
     assert tables.quarantine.read().count() == M.decode_tweets(src).where(~F.col("valid")).count()
 
 
-@pytest.mark.parametrize("table, method, calls", [(KeyedTable, "merge", 1), (KeyedTable, "merge", 2), (BoardTable, "refresh", 1)])
-def test_posts_resume_after_a_stop_between_tables(spark, data_dir, monkeypatch, table, method, calls):
+@pytest.mark.parametrize("table, method, calls", [(BatchTable, "put", 1), (BatchTable, "put", 2), (Board, "refresh", 1)])
+def test_posts_resume_after_a_stop_between_tables(spark, data_dir, state, monkeypatch, table, method, calls):
     """The job dies after some tables took a batch and before the others did; the next run completes it."""
     source = f"{data_dir}/sf0.001/tweet_messages.parquet"
-    state = tempfile.mkdtemp(prefix="citylake-stream-state-")
     done, original = [], getattr(table, method)
 
     def stop_after(self, *args):
@@ -82,31 +84,65 @@ def test_posts_resume_after_a_stop_between_tables(spark, data_dir, monkeypatch,
     decoded = M.decode_tweets(spark.read.parquet(source))
     assert tables.posts.read().count() == decoded.where("valid").select("tweet_id").distinct().count()
     assert tables.quarantine.read().count() == decoded.where("not valid").count()
-    assert tables.handles.read().count() == tables.handles.derive(tables.posts.read()).count() > 0
+    assert tables.handles.read().count() == tables.handles.derive().count() > 0
 
 
-def test_empty_stream_gives_empty_tables(spark):
-    source, state = (tempfile.mkdtemp(prefix="citylake-stream-") for _ in range(2))
+def test_empty_stream_gives_empty_tables(spark, state):
+    source = new_state_dir(spark, "stream-source")
+    spark.createDataFrame([], IN.TWEET_MESSAGE_SCHEMA).limit(0).write.parquet(source)
     tables = IN.ingest_tweets(spark, source, state, board=True)
     assert tables.posts.read().columns[2:] == M.TWEET_COLUMNS
     assert [t.read().count() for t in tables] == [0, 0, 0]
 
 
-def test_file_sets_are_merged_and_late_rows_lose(spark):
-    rows = spark.createDataFrame([(0, 0, "first")], "key int, version int, name string")
-    table = KeyedTable(spark, tempfile.mkdtemp(prefix="citylake-keyed-"), ["key"], lambda: [F.desc("version")], rows)
-    for batch in range(FAN + 1):
-        table.merge(spark.createDataFrame([(0, 50 - batch, f"v{50 - batch}"), (batch, 99 if batch else 50, "own")], rows.schema), batch)
-    assert [batches for _, batches in table.log.last()[1]] == [FAN, 1]
-    got = {r["key"]: r["version"] for r in table.read().collect()}
-    assert got == {0: 50} | {k: 99 for k in range(1, FAN + 1)}
+def test_each_instant_has_its_own_delay_board(spark, data_dir, state):
+    root = f"{data_dir}/sf0.001"
+    source = f"{root}/arrival_predictions.parquet"
+    for as_of in ("2024-01-15 17:00:00", "2024-01-16 17:00:00"):
+        board = IN.refresh_delay_board(spark, source, state, transit.next_scheduled_arrivals(spark, root, as_of), transit.stop_map(spark, root), as_of)
+        assert _same(board.read(), transit.current_arrival_delay(spark, root, as_of))
 
 
-def test_each_instant_has_its_own_delay_board(spark, data_dir):
+def test_board_follows_a_new_schedule_without_new_predictions(spark, data_dir, state):
     root = f"{data_dir}/sf0.001"
-    source, state = f"{root}/arrival_predictions.parquet", tempfile.mkdtemp(prefix="citylake-stream-state-")
-    schema = spark.read.parquet(source).schema
-    for as_of in ("2024-01-15 17:00:00", "2024-01-16 17:00:00"):
-        board = IN.refresh_delay_board(spark, source, state, schema, transit.next_scheduled_arrivals(spark, root, as_of), transit.stop_map(spark, root), as_of)
-        want = transit.current_arrival_delay(spark, root, as_of)
-        assert board.read().exceptAll(want).count() == 0 and want.exceptAll(board.read()).count() == 0
+    source, stops = f"{root}/arrival_predictions.parquet", transit.stop_map(spark, root)
+    scheduled = transit.next_scheduled_arrivals(spark, root)
+    assert IN.refresh_delay_board(spark, source, state, scheduled, stops).read().count() > 0
+    assert IN.refresh_delay_board(spark, source, state, scheduled.limit(0), stops).read().count() == 0
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_mixed_feed_fills_a_table_per_feed(spark, data_dir, state, parts):
+    src = spark.read.parquet(f"{data_dir}/odd/feed_messages.parquet")
+    tables = IN.ingest_feed_messages(spark, f"{_split_files(spark, src, parts, 'msg_seq')}/*", state)
+    checked = C.check_feed_messages(src).cache()
+    got = {r["feed"]: r.asDict() for r in tables.report().collect()}
+    for feed, messages in {r["feed"]: r["count"] for r in src.groupBy("feed").count().collect()}.items():
+        own = checked.where(F.col("feed") == feed)
+        assert got[feed]["messages"] == messages
+        for problem in ("malformed", "incomplete"):
+            assert got[feed][problem] == own.where(F.col("problem") == problem).count()
+    arrivals = PR.keyed_predictions(PR.conform_predictions(C.typed_messages(checked, "arrival")))
+    assert _same(tables.predictions.read().select(*PR.PREDICTION_COLUMNS), arrivals)
+    assert got["weather"]["table_rows"] == checked.where("valid and feed = 'weather'").count()
+    assert tables.quarantine.read().count() == checked.where("not valid").count()
+
+
+def test_mixed_feed_resumes_between_tables(spark, state, monkeypatch):
+    """The job dies after two tables took the batch; the next run completes the others and counts nothing twice."""
+    source = new_state_dir(spark, "feed-source")
+    # A made-up message, cut off.
+    spark.createDataFrame([(1, None, "arrival", '{"message_id"'), (2, None, "other", json.dumps({}))], IN.FEED_MESSAGE_SCHEMA).write.parquet(source)
+    done, original = [], BatchTable.put
+
+    def stop_after(self, *args):
+        if len(done) == 2:
+            raise RuntimeError("stopped")
+        done.append(original(self, *args))
+
+    with monkeypatch.context() as patched:
+        patched.setattr(BatchTable, "put", stop_after)
+        with pytest.raises(StreamingQueryException):
+            IN.ingest_feed_messages(spark, source, state)
+    report = {tuple(r) for r in IN.ingest_feed_messages(spark, source, state).report().collect()}
+    assert report == {("arrival", 1, 1, 0, 0), ("other", 1, 0, 1, 0)}
