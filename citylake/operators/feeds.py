@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from citylake.operators.nearby import latest_before, nearest_station
 from citylake.operators.ranking import first_per_group
 
 FLAT_WEATHER_COLUMNS = [
@@ -159,3 +160,32 @@ def heart_rate_zone_minutes(replies: DataFrame) -> DataFrame:
                        F.col("z.max").alias("max_bpm"), F.col("z.min").alias("min_bpm"))).alias("b")
     )
     return best.select("userID", "date", "zone", "b.min_bpm", "b.max_bpm", "b.minutes", "b.calories_out")
+
+
+CONDITIONS = ["dry", "rain", "snow"]
+WEATHER_AGE_SECONDS = 3 * 3600
+
+
+def punctuality_by_weather(history: DataFrame, stop_map: DataFrame, replies: DataFrame) -> DataFrame:
+    """Per route, how punctual it is in snow, in rain and in dry weather at the station nearest to each stop.
+
+    ``history`` has predictions with their delay. The weather is the station's latest
+    observation up to three hours before the predicted arrival; without one, or for stops
+    without usable coordinates, it is unknown.
+    """
+    number = "^\\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\\s*$"
+    lon, lat = (F.when(F.col(c).rlike(number), F.col(c).try_cast("double")) for c in ("longitude", "latitude"))
+    places = stop_map.select(F.col("tag").alias("stop_tag"), lon.alias("lon"), lat.alias("lat"))
+    places = places.where("lon between -180 and 180 and lat between -90 and 90")
+    seen = replies.select(F.col("id").alias("station_id"), "dt", F.col("coord.lon").alias("lon"), F.col("coord.lat").alias("lat"),
+                          F.when(F.col("snow").isNotNull(), 2).when(F.col("rain").isNotNull(), 1).otherwise(0).alias("conditions"))
+    stations = first_per_group(seen, ["station_id"], [F.col("dt").desc(), F.col("lon"), F.col("lat")])
+    by_stop = places.join(nearest_station(places, stations), ["lon", "lat"]).select("stop_tag", "station_id")
+    delays = history.where("delay_minutes is not null").select(
+        "route_id", "stop_tag", "delay_minutes", "delay_category", F.unix_seconds("predicted_at").alias("_at"))
+    known = latest_before(delays.join(by_stop, "stop_tag", "left"), seen, "station_id", "_at", "conditions", WEATHER_AGE_SECONDS)
+    name = F.coalesce(F.get(F.array(*map(F.lit, CONDITIONS)), F.col("conditions")), F.lit("unknown"))
+    return known.groupBy("route_id", name.alias("conditions")).agg(
+        F.count(F.lit(1)).alias("predictions"), F.avg("delay_minutes").alias("avg_delay_minutes"),
+        F.avg((F.col("delay_category") == "delayed").cast("double")).alias("delayed_share"),
+    )

@@ -9,8 +9,6 @@ from citylake.functions.times import DEFAULT_ZONE, clock_seconds, service_day_in
 from citylake.operators.ranking import first_per_group
 from citylake.operators.schedule import active_services
 
-BUCKET_SECONDS = 3600
-
 
 def _services_around(predictions: DataFrame, calendar: DataFrame, calendar_dates: DataFrame, zone: str) -> DataFrame:
     """Services running on the days of the predictions; a service day's last departures fall on later calendar days."""
@@ -23,74 +21,13 @@ def _delay_category(minutes: Column) -> Column:
     return F.when(minutes < -5, "early").when(minutes >= 5, "delayed").when(minutes.isNotNull(), "on-time")
 
 
-def scheduled_instants(trips: DataFrame, stop_times: DataFrame, stops: DataFrame, routes: DataFrame, services: DataFrame,
-                       zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Every scheduled departure instant of the period keyed by (route short name, stop code)."""
-    running = trips.select("trip_id", "route_id", "direction_id", "service_id").join(services, "service_id")
-    return (
-        stop_times.select("trip_id", "stop_id", clock_seconds(F.col("departure_time")).alias("secs"))
-        .where(F.col("secs").isNotNull())
-        .join(running, "trip_id")
-        .join(stops.select("stop_id", "stop_code").where(F.col("stop_code").isNotNull()), "stop_id")
-        .join(routes.select("route_id", "route_short_name"), "route_id")
-        .select("route_short_name", "stop_code", "direction_id", "trip_id", "service_date",
-                service_day_instant(F.col("service_date"), F.col("secs"), zone).alias("scheduled_at"))
-    )
-
-
 def prediction_delay_history(
-    predictions: DataFrame, stop_map: DataFrame, trips: DataFrame, stop_times: DataFrame, stops: DataFrame,
-    routes: DataFrame, calendar: DataFrame, calendar_dates: DataFrame, window_minutes: int = 60,
-    zone: str = DEFAULT_ZONE,
-) -> DataFrame:
-    """Each keyed prediction with the nearest scheduled departure of its route at its stop.
-
-    Nearest means the smallest |predicted - scheduled| within ``window_minutes``
-    (ties to the earlier departure, then the smaller trip_id); predictions with no
-    departure in that window keep NULL schedule columns. delay = predicted - scheduled,
-    so late is positive. The service dates follow from the predictions. This is a range join
-    done as an equi-join on buckets at least as wide as the window:
-    each departure is copied into its own and both neighbouring buckets, so every
-    prediction meets all departures within the window without any cross product.
-    """
-    width = max(60 * window_minutes, BUCKET_SECONDS)
-    services = _services_around(predictions, calendar, calendar_dates, zone)
-    sched = scheduled_instants(trips, stop_times, stops, routes, services, zone)
-    bucket = F.floor(F.unix_seconds("scheduled_at") / width)
-    sched_b = sched.withColumn("_b", F.explode(F.array(bucket - 1, bucket, bucket + 1)))
-    preds = predictions.join(stop_map.select(F.col("tag").alias("stop_tag"), F.col("id").alias("stop_code")), "stop_tag", "left").select(
-        "message_id", F.col("route_id").alias("route_short_name"), "stop_tag", "stop_code", "trip_tag", "vehicle",
-        F.col("published_epoch_time").alias("published_at"), F.col("arriving_on_epoch_time").alias("predicted_at"),
-        F.floor(F.unix_seconds("arriving_on_epoch_time") / width).alias("_b"),
-    )
-    cand = preds.alias("p").join(
-        sched_b.alias("s"),
-        (F.col("p.route_short_name") == F.col("s.route_short_name")) & (F.col("p.stop_code") == F.col("s.stop_code"))
-        & (F.col("p._b") == F.col("s._b"))
-        & (F.abs(F.unix_seconds("p.predicted_at") - F.unix_seconds("s.scheduled_at")) <= window_minutes * 60),
-        "left",
-    ).select(
-        "p.message_id", F.col("p.route_short_name").alias("route_short_name"),
-        "p.stop_tag", "p.stop_code", "p.trip_tag", "p.vehicle", "p.published_at", "p.predicted_at",
-        "s.scheduled_at", "s.service_date", "s.direction_id", F.col("s.trip_id").alias("trip_id"),
-    )
-    diff = F.unix_seconds("predicted_at") - F.unix_seconds("scheduled_at")
-    nearest = first_per_group(
-        cand.withColumn("delay_seconds", diff), ["message_id"],
-        [F.abs(F.col("delay_seconds")).asc_nulls_last(), F.col("scheduled_at").asc_nulls_last(), F.col("trip_id").asc_nulls_last(),
-         F.col("direction_id").asc_nulls_last()],
-    )
-    delay_min = F.round(F.col("delay_seconds") / F.lit(60.0)).cast("bigint")
-    return nearest.withColumn("delay_minutes", delay_min).withColumn("delay_category", _delay_category(F.col("delay_minutes")))
-
-
-def own_trip_history(
     predictions: DataFrame, stop_map: DataFrame, trip_map: DataFrame, trips: DataFrame, stop_times: DataFrame,
     stops: DataFrame, calendar: DataFrame, calendar_dates: DataFrame, zone: str = DEFAULT_ZONE,
 ) -> DataFrame:
     """Each keyed prediction with the scheduled call of its own trip at its stop, late positive.
 
-    The trip map tells the schedule's trip. Of the service dates on which that trip runs,
+    The trip map tells the schedule's trip. Of the service dates around the prediction on which that trip runs,
     and its calls at the stop, the one nearest to the predicted instant counts (ties to
     the earlier). Without a mapped trip, stop or call the schedule columns are NULL.
     """
@@ -154,3 +91,23 @@ def prediction_accuracy(history: DataFrame) -> DataFrame:
     return judged.groupBy("route_id", lead.alias("lead_minutes")).agg(
         F.count(F.lit(1)).alias("predictions"), F.avg(error).alias("mean_error_seconds"), F.avg(F.abs(error)).alias("mean_abs_error_seconds"),
     )
+
+
+def service_delivered(history: DataFrame, trips: DataFrame, routes: DataFrame, services: DataFrame, trip_map: DataFrame) -> DataFrame:
+    """Per service date and route, how many of the scheduled trips the live feed showed running.
+
+    Only trips that the trip map names can show; one prediction at any stop is enough.
+    """
+    running = (
+        trips.select("trip_id", "route_id", "service_id").join(services, "service_id")
+        .join(routes.select("route_id", "route_short_name"), "route_id")
+        .select("service_date", "route_short_name", "trip_id").distinct()
+    )
+    tracked = trip_map.select("trip_id").where("trip_id is not null").distinct().withColumn("_tracked", F.lit(True))
+    seen = history.where("service_date is not null").select("trip_id", "service_date").distinct().withColumn("_seen", F.lit(True))
+    found = running.join(tracked, "trip_id", "left").join(seen, ["trip_id", "service_date"], "left")
+    counted = found.groupBy("service_date", "route_short_name").agg(
+        F.count_distinct("trip_id").alias("scheduled_trips"), F.count("_tracked").alias("tracked_trips"),
+        F.count_if(F.col("_tracked") & F.col("_seen")).alias("seen_trips"),
+    )
+    return counted.withColumn("delivered_share", F.try_divide("seen_trips", "tracked_trips"))

@@ -1,5 +1,5 @@
--- Every keyed prediction against the nearest scheduled departure of its route at its stop within 60 minutes
--- (ties to the earlier departure, then the smaller trip), by brute force over all departures of that stop.
+-- Every keyed prediction against its own trip's call at its stop on the nearest date on which that trip runs,
+-- from two days before the prediction's to one after (ties to the earlier departure), by brute force over all dates.
 WITH keyed AS (
   SELECT * FROM (
     SELECT message_id, route_id, route_title, stop_tag, stop_title, trip_tag, is_departure, is_affected_by_layover, vehicle, block, dir_tag, branch, arriving_in_minutes, arriving_in_seconds, make_timestamp(arriving_on_epoch_time * 1000) AS arriving_on_epoch_time, make_timestamp(published_epoch_time * 1000) AS published_epoch_time, received_at, row_number() OVER (
@@ -36,35 +36,32 @@ WHERE service_id IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM removed r WHERE r.service_date = u.service_date AND r.service_id = u.service_id)
 
 ),
-trips AS (SELECT NULLIF(route_id, '') AS route_id, NULLIF(service_id, '') AS service_id, NULLIF(trip_id, '') AS trip_id,
-                 NULLIF(direction_id, '') AS direction_id FROM gtfs_trips WHERE extract_time = (SELECT max(extract_time) FROM gtfs_trips)),
+trips AS (SELECT NULLIF(service_id, '') AS service_id, NULLIF(trip_id, '') AS trip_id
+          FROM gtfs_trips WHERE extract_time = (SELECT max(extract_time) FROM gtfs_trips)),
 st AS (SELECT NULLIF(trip_id, '') AS trip_id, NULLIF(stop_id, '') AS stop_id, departure_time
        FROM gtfs_stop_times WHERE extract_time = (SELECT max(extract_time) FROM gtfs_stop_times)
          AND regexp_full_match(departure_time, '([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])')),
 stops AS (SELECT NULLIF(stop_id, '') AS stop_id, NULLIF(stop_code, '') AS stop_code FROM gtfs_stops
           WHERE extract_time = (SELECT max(extract_time) FROM gtfs_stops) AND NULLIF(stop_code, '') IS NOT NULL),
-routes AS (SELECT NULLIF(route_id, '') AS route_id, NULLIF(route_short_name, '') AS route_short_name FROM gtfs_routes
-           WHERE extract_time = (SELECT max(extract_time) FROM gtfs_routes)),
 sched AS (
-  SELECT r.route_short_name, s.stop_code, t.direction_id, t.trip_id, sv.service_date,
+  SELECT DISTINCT s.stop_code, t.trip_id, sv.service_date,
          (timezone('US/Eastern', sv.service_date + INTERVAL 12 HOUR) - INTERVAL 12 HOUR + to_seconds(
             CAST(split_part(st.departure_time, ':', 1) AS INTEGER) * 3600 + CAST(split_part(st.departure_time, ':', 2) AS INTEGER) * 60
           + CAST(split_part(st.departure_time, ':', 3) AS INTEGER))) AT TIME ZONE 'UTC' AS scheduled_at
   FROM st JOIN trips t ON t.trip_id = st.trip_id JOIN services sv ON sv.service_id = t.service_id
-  JOIN stops s ON s.stop_id = st.stop_id JOIN routes r ON r.route_id = t.route_id),
+  JOIN stops s ON s.stop_id = st.stop_id),
 p AS (
-  SELECT k.message_id, k.route_id AS route_short_name, k.stop_tag, m.id AS stop_code, k.trip_tag, k.vehicle,
+  SELECT k.message_id, k.route_id, k.stop_tag, k.trip_tag, o.trip_id, m.id AS stop_code,
          k.published_epoch_time AS published_at, k.arriving_on_epoch_time AS predicted_at
-  FROM keyed k LEFT JOIN prediction_stops m ON m.tag = k.stop_tag),
-c AS (
-  SELECT p.*, s.scheduled_at, s.service_date, s.direction_id, s.trip_id,
-         CAST(floor(epoch(p.predicted_at)) AS BIGINT) - CAST(floor(epoch(s.scheduled_at)) AS BIGINT) AS delay_seconds
-  FROM p LEFT JOIN sched s ON s.route_short_name = p.route_short_name AND s.stop_code = p.stop_code
-   AND abs(CAST(floor(epoch(p.predicted_at)) AS BIGINT) - CAST(floor(epoch(s.scheduled_at)) AS BIGINT)) <= 3600),
-n AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY abs(delay_seconds) NULLS LAST, scheduled_at NULLS LAST,
-                     trip_id NULLS LAST, direction_id NULLS LAST) AS rn FROM c) WHERE rn = 1)
-SELECT message_id, route_short_name, stop_tag, stop_code, trip_tag, vehicle, published_at, predicted_at, scheduled_at, service_date,
-       direction_id, trip_id, delay_seconds, CAST(round(delay_seconds / 60.0) AS BIGINT) AS delay_minutes,
-       CASE WHEN delay_seconds IS NULL THEN NULL WHEN round(delay_seconds / 60.0) < -5 THEN 'early'
-            WHEN round(delay_seconds / 60.0) >= 5 THEN 'delayed' ELSE 'on-time' END AS delay_category
-FROM n
+  FROM keyed k LEFT JOIN prediction_stops m ON m.tag = k.stop_tag LEFT JOIN prediction_trips o ON o.trip_tag = k.trip_tag),
+n AS (
+  SELECT * FROM (
+    SELECT p.*, s.service_date, s.scheduled_at, row_number() OVER (
+             PARTITION BY message_id ORDER BY abs(epoch_us(p.predicted_at) - epoch_us(s.scheduled_at)) NULLS LAST, s.scheduled_at, s.service_date) AS rn
+    FROM p LEFT JOIN sched s ON s.trip_id = p.trip_id AND s.stop_code = p.stop_code
+     AND s.service_date BETWEEN CAST(timezone('US/Eastern', p.predicted_at AT TIME ZONE 'UTC') AS DATE) - 2
+                            AND CAST(timezone('US/Eastern', p.predicted_at AT TIME ZONE 'UTC') AS DATE) + 1) WHERE rn = 1),
+d AS (SELECT *, CAST(round((floor(epoch(predicted_at)) - floor(epoch(scheduled_at))) / 60.0) AS BIGINT) AS delay_minutes FROM n)
+SELECT message_id, route_id, stop_tag, trip_tag, trip_id, stop_code, published_at, predicted_at, service_date, scheduled_at, delay_minutes,
+       CASE WHEN delay_minutes < -5 THEN 'early' WHEN delay_minutes >= 5 THEN 'delayed' WHEN delay_minutes IS NOT NULL THEN 'on-time' END AS delay_category
+FROM d

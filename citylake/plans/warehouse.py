@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citylake.operators import feeds as FD
 from citylake.operators import gtfs_quality as Q
 from citylake.operators import history as H
 from citylake.plans import social as SP
@@ -115,29 +116,27 @@ def register_warehouse(spark: SparkSession, root: str, location: str | None = No
     return out
 
 
-def prediction_delay_history(spark: SparkSession, root: str, window_minutes: int = 60) -> DataFrame:
-    trips, stop_times, stops, routes, cal, cal_dates = (
-        latest_gtfs(spark, root, t) for t in ("trips", "stop_times", "stops", "routes", "calendar", "calendar_dates")
-    )
-    return H.prediction_delay_history(
-        TR.keyed_predictions(spark, root), TR.stop_map(spark, root), trips, stop_times, stops, routes, cal, cal_dates,
-        window_minutes=window_minutes,
-    )
-
-
-def _own_trip_history(spark: SparkSession, root: str) -> DataFrame:
+def prediction_delay_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every prediction against the scheduled call of its own trip."""
     tables = (latest_gtfs(spark, root, t) for t in ("trips", "stop_times", "stops", "calendar", "calendar_dates"))
-    return H.own_trip_history(
+    return H.prediction_delay_history(
         TR.keyed_predictions(spark, root), TR.stop_map(spark, root), read_table(spark, root, "prediction_trips"), *tables,
     )
 
 
 def route_punctuality_daily(spark: SparkSession, root: str) -> DataFrame:
-    return H.route_punctuality_daily(_own_trip_history(spark, root))
+    return H.route_punctuality_daily(prediction_delay_history(spark, root))
 
 
 def prediction_accuracy(spark: SparkSession, root: str) -> DataFrame:
-    return H.prediction_accuracy(_own_trip_history(spark, root))
+    return H.prediction_accuracy(prediction_delay_history(spark, root))
+
+
+def punctuality_by_weather(spark: SparkSession, root: str) -> DataFrame:
+    return FD.punctuality_by_weather(prediction_delay_history(spark, root), TR.stop_map(spark, root), read_table(spark, root, "weather_observations"))
 
 
-__all__ = ["GTFS_TABLES"]
+def service_delivered(spark: SparkSession, root: str, first: str = "2024-01-08", last: str = "2024-01-21") -> DataFrame:
+    trips, routes = (latest_gtfs(spark, root, t) for t in ("trips", "routes"))
+    return H.service_delivered(prediction_delay_history(spark, root), trips, routes, TR.active_services(spark, root, first, last),
+                               read_table(spark, root, "prediction_trips"))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from citylake.operators.history import own_trip_history, prediction_accuracy, route_punctuality_daily
+from citylake.operators.history import prediction_accuracy, prediction_delay_history, route_punctuality_daily, service_delivered
 
 
 @pytest.fixture(scope="module")
@@ -14,7 +14,7 @@ def history(spark):
         "timestamp('2024-01-16 ' || due) as arriving_on_epoch_time",
     )
     days = ", ".join(f"'{int(d == 'monday')}' as {d}" for d in ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday"))
-    return own_trip_history(
+    return prediction_delay_history(
         predictions, spark.sql("select 's' as tag, '17' as id"), spark.sql("select 'x' as trip_tag, 't' as trip_id"),
         spark.sql("select 't' as trip_id, 'wk' as service_id"),
         spark.sql("select 't' as trip_id, 'a' as stop_id, '24:10:00' as departure_time"), spark.sql("select 'a' as stop_id, '17' as stop_code"),
@@ -38,3 +38,15 @@ def test_errors_by_lead_time(history):
     # The last prediction says 05:16, which stands for the arrival.
     found = {r["lead_minutes"]: tuple(r)[2:] for r in prediction_accuracy(history).collect()}
     assert found == {25: (1, -240.0, 240.0), 15: (1, -60.0, 60.0)}
+
+
+def test_delivered_trips(spark, history):
+    # Trip t was seen on its Monday; u is tracked but was never seen, v is not tracked.
+    trips = spark.sql("select explode(array('t', 'u', 'v')) as trip_id, 'r' as route_id, 'wk' as service_id")
+    services = spark.sql("select explode(array(date'2024-01-15', date'2024-01-22')) as service_date, 'wk' as service_id")
+    routes = spark.sql("select 'r' as route_id, '5' as route_short_name")
+    trip_map = spark.sql("select explode(array('t', 'u', null)) as trip_id")
+    got = {str(r["service_date"]): tuple(r)[2:] for r in service_delivered(history, trips, routes, services, trip_map).collect()}
+    assert got == {"2024-01-15": (3, 2, 1, 0.5), "2024-01-22": (3, 2, 0, 0.0)}
+    none = service_delivered(history, trips, routes, services, trip_map.limit(0)).collect()
+    assert {tuple(r)[2:] for r in none} == {(3, 0, 0, None)}
