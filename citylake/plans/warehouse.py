@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +14,8 @@ from citylake.operators import history as H
 from citylake.plans import social as SP
 from citylake.plans import transit as TR
 from citylake.session import new_state_dir
-from citylake.sources.gtfs import GTFS_TABLES, latest_gtfs, load_gtfs
-from citylake.sources.tables import read_table
+from citylake.sources.gtfs import latest_gtfs, load_gtfs, read_schedule_text, type_gtfs
+from citylake.sources.tables import path_exists, read_table
 
 NAMESPACES = ["transportation", "operations", "exploration"]
 LANDED_SCHEDULE = ["stop_times", "trips", "stops", "routes", "calendar", "calendar_dates"]
@@ -56,6 +59,37 @@ def load_gtfs_calendar_dates(spark: SparkSession, root: str) -> DataFrame:
     return curate(spark, root, "calendar_dates")
 
 
+def load_schedule_files(spark: SparkSession, deliveries: dict[dt.datetime, str], path: str) -> DataFrame:
+    """Load schedule deliveries from their text files into the curated tables under ``path``, and report on them.
+
+    ``deliveries`` names the folder of each extract time, with a file ``<table>.txt`` for each table
+    that it brings. A delivery is a partition of the curated tables, so loading it again replaces
+    just that. Rows with fields that do not parse are also set aside in ``<table>_rejects``.
+    """
+    reports = []
+    for table in LANDED_SCHEDULE:
+        files = {time: f"{folder}/{table}.txt" for time, folder in deliveries.items()}
+        landed = [read_schedule_text(spark, file, table, time) for time, file in files.items() if path_exists(spark, file)]
+        if not landed:
+            continue
+        typed = type_gtfs(reduce(DataFrame.union, landed), table)
+        _replace_partitions(typed, f"{path}/{table}")
+        curated = spark.read.schema(typed.schema).parquet(f"{path}/{table}").where(F.col("extract_time").isin(list(deliveries)))
+        bad = F.lit(False)
+        if "bad_fields" in typed.columns:
+            bad = F.size("bad_fields") > 0
+            _replace_partitions(curated.where(bad), f"{path}/{table}_rejects")
+        nulls = sum((F.col(c).isNull().cast("bigint") for c in typed.columns), F.lit(0))
+        reports.append(curated.groupBy(F.lit(f"gtfs_{table}").alias("table_name"), "extract_time").agg(
+            F.count(F.lit(1)).alias("loaded_rows"), F.count_if(bad).alias("bad_rows"), F.sum(nulls).alias("null_fields")))
+    return reduce(DataFrame.union, reports)
+
+
+def _replace_partitions(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` by extract time; only the partitions that they belong to are replaced."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("extract_time").parquet(path)
+
+
 def _latest_distinct(spark: SparkSession, root: str, table: str) -> DataFrame:
     return latest_gtfs(spark, root, table).distinct()
 

@@ -8,11 +8,13 @@ non-empty text gave NULL. Service times stay text: they may pass 24:00:00.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from citylake.sources.tables import latest_extract, read_table
+from citylake.sources.tables import latest_extract, table_path
 
 TEXT, INT, FLOAT, LAT, LON, DATE = "text", "int", "float", "decimal(8,6)", "decimal(9,6)", "date"
 
@@ -64,8 +66,8 @@ _DECIMAL_TEXT = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def landed_schema(table: str) -> T.StructType:
-    """Declared schema of a landed text file: every column a string."""
-    return T.StructType([T.StructField(c, T.StringType()) for c, _ in GTFS_TABLES[table]])
+    """Declared schema of a landed schedule table: every column a string, and when the extract was taken."""
+    return T.StructType([T.StructField(c, T.StringType()) for c, _ in GTFS_TABLES[table]] + [T.StructField("extract_time", T.TimestampType())])
 
 
 def parse_sql(col: str, kind: str) -> str:
@@ -104,48 +106,30 @@ def type_gtfs(landed: DataFrame, table: str) -> DataFrame:
     return landed.selectExpr(*exprs)
 
 
-def read_gtfs_csv(spark: SparkSession, path: str, table: str, extract_time: Column | None = None) -> DataFrame:
-    """Read landed schedule text files (comma-separated, one header line, RFC 4180 quoting).
+def read_schedule_text(spark: SparkSession, path: str, table: str, extract_time: dt.datetime) -> DataFrame:
+    """One schedule table of a delivery from its comma-delimited text with one header line, as a landed table.
 
-    Columns are matched by header name, so files may order them freely; absent
-    optional columns become NULL and a missing ``extract_time`` is stamped with
-    ``extract_time`` (default: the read time).
+    Columns go by header name, so files may order them freely; unknown ones are ignored and
+    absent ones are NULL. Quoted text stays whole and padding is kept. Fields hold no line
+    breaks, as the schedule format demands, so large files are read in parts.
     """
-    raw = (
-        spark.read.option("header", "true")
-        .option("inferSchema", "false")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    present = set(raw.columns)
-    for alias, name in COLUMN_ALIASES.items():
-        if alias in present and name not in present:
-            raw = raw.withColumnRenamed(alias, name)
-            present.add(name)
-    cols = [
-        (F.col(c) if c in present else F.lit(None)).cast("string").alias(c)
-        for c, _ in GTFS_TABLES[table]
-    ]
-    stamp = extract_time if extract_time is not None else F.current_timestamp()
-    et = F.coalesce(F.try_to_timestamp(F.col("extract_time")), stamp) if "extract_time" in present else stamp
-    return raw.select(*cols, et.cast("timestamp").alias("extract_time"))
-
-
-def store_gtfs(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a curated table as Parquet. The default refuses to replace an existing table."""
-    df.write.mode(mode).parquet(path)
+    raw = spark.read.csv(path, header=True, inferSchema=False, quote='"', escape='"', encoding="UTF-8",
+                         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    names = {COLUMN_ALIASES.get(c.strip(), c.strip()): c for c in raw.columns}
+    columns = [(F.col(f"`{names[c]}`") if c in names else F.lit(None).cast("string")).alias(c) for c, _ in GTFS_TABLES[table]]
+    return raw.select(*columns, F.lit(extract_time).cast("timestamp").alias("extract_time"))
 
 
 def load_gtfs(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Typed rows of a landed schedule table under ``root`` (table name ``gtfs_<table>``)."""
-    return type_gtfs(read_table(spark, root, f"gtfs_{table}"), table)
+    """Typed rows of a landed schedule table under ``root`` (table name ``gtfs_<table>``); rows without an extract time get the present."""
+    landed = spark.read.schema(landed_schema(table)).parquet(table_path(root, f"gtfs_{table}"))
+    return type_gtfs(landed.withColumn("extract_time", F.coalesce("extract_time", F.current_timestamp())), table)
 
 
 def latest_gtfs(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Typed rows of the newest extract of a landed schedule table, without bad_fields."""
-    typed = load_gtfs(spark, root, table)
+    landed = spark.read.schema(landed_schema(table)).parquet(table_path(root, f"gtfs_{table}"))
+    typed = type_gtfs(landed, table)
     if "bad_fields" in typed.columns:
         typed = typed.drop("bad_fields")
     return latest_extract(typed)

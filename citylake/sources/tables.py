@@ -10,6 +10,12 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in whatever store it lies."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one landed table; Catalyst prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(root, name))
