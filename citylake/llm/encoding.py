@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 
 from citylake.llm.text import gather_runs
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 ENCODED_BYTES = 2_500_000
 TWO_SPACES = r"[\x09-\x0D\x{85}\p{Z}]{2}"
 TRAILING = ".,;:!?"
@@ -25,7 +25,12 @@ class TextEncoder:
     character and the space or line break after it, and between a letter or digit
     and following punctuation. Pieces cut there are therefore encoded once and
     looked up afterwards. A tokenizer that keeps white space may join runs of it,
-    so its texts with two white-space characters in a row are encoded whole.
+    so its texts with two white-space characters in a row are encoded whole. Some
+    letters become a letter and a mark when a tokenizer normalises them, and a mark
+    joins the punctuation behind it; such words keep their punctuation.
+
+    The cache holds ``CACHED_WORDS`` words. When it is full, the half that fewer
+    slices of text used makes room.
     """
 
     def __init__(self, path: str):
@@ -35,60 +40,96 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.small = self.tokenizer.get_vocab_size() <= 1 << 16
         self.keeps_space = self._ids([" a"]) != self._ids(["a"])
-        self._reset()
-
-    def _reset(self) -> None:
-        """Start an empty cache; entry 0 is the empty run."""
-        self.index: dict[str, int] = {"": 0}
+        self.separable: dict[str, bool] = {}
+        # Entry 0 is the empty run.
+        self.words = pa.array([""])
         self.flat, self.used = np.empty(1 << 20, np.uint16 if self.small else np.uint32), 0
-        self.starts, self.lengths = np.zeros(1 << 18, np.int64), np.zeros(1 << 18, np.int32)
+        self.starts, self.lengths, self.uses = np.zeros(1 << 18, np.int64), np.zeros(1 << 18, np.int32), np.zeros(1 << 18, np.int32)
+
+    def _make_room(self) -> None:
+        """Forget the less used half of the cache, and let later uses count more than earlier ones."""
+        count = len(self.words)
+        kept = np.zeros(count, bool)
+        kept[np.argsort(-self.uses[:count], kind="stable")[: count // 2]] = True
+        kept[0] = True
+        self.words = self.words.filter(pa.array(kept))
+        lengths = self.lengths[:count][kept]
+        ids = self.flat[gather_runs(self.starts[:count][kept], lengths)]
+        self.flat[: len(ids)], self.used = ids, len(ids)
+        self.uses[: len(lengths)] = self.uses[:count][kept] // 2
+        self.starts[: len(lengths)], self.lengths[: len(lengths)] = np.cumsum(lengths) - lengths, lengths
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _entries(self, words: list[str]) -> np.ndarray:
-        """The cache entry of each word; missing words are encoded first."""
-        found = list(map(self.index.get, words))
-        missing = list({w for w, i in zip(words, found) if i is None})
-        if missing:
-            for k in range(0, len(missing), 20_000):
-                self._store(missing[k : k + 20_000])
-            found = list(map(self.index.__getitem__, words))
-        return np.array(found, np.int64)
-
-    def _store(self, words: list[str]) -> None:
-        runs = self._ids(words)
+    def _entries(self, words: pa.Array) -> np.ndarray:
+        """The cache entry of each word; missing words are encoded and added."""
+        found = pc.index_in(words, value_set=self.words)
+        entries = found.fill_null(0).to_numpy().copy()
+        missing = np.flatnonzero(found.is_null().to_numpy(zero_copy_only=False))
+        entries[missing] = len(self.words) + np.arange(len(missing))
+        new = words.take(pa.array(missing))
+        for k in range(0, len(new), 20_000):
+            self._store(new.slice(k, 20_000))
+        self.uses[entries] += 1
+        return entries
+
+    def _store(self, words: pa.Array) -> None:
+        runs = self._ids(words.to_pylist())
         lengths = np.fromiter(map(len, runs), np.int32, len(runs))
         ids = np.fromiter(chain.from_iterable(runs), self.flat.dtype, int(lengths.sum()))
-        first = len(self.index)
+        first = len(self.words)
         while self.used + len(ids) > len(self.flat):
             self.flat = np.concatenate([self.flat, np.empty_like(self.flat)])
         while first + len(words) > len(self.starts):
-            self.starts, self.lengths = (np.concatenate([a, np.zeros_like(a)]) for a in (self.starts, self.lengths))
+            self.starts, self.lengths, self.uses = (np.concatenate([a, np.zeros_like(a)]) for a in (self.starts, self.lengths, self.uses))
         self.flat[self.used : self.used + len(ids)] = ids
         self.starts[first : first + len(words)] = self.used + np.cumsum(lengths) - lengths
         self.lengths[first : first + len(words)] = lengths
-        self.index.update(zip(words, range(first, first + len(words))))
+        self.uses[first : first + len(words)] = 0
+        self.words = pa.concat_arrays([self.words, words])
         self.used += len(ids)
 
-    def _pairs(self, pieces: pa.Array, space: str = "") -> np.ndarray:
-        """Two cache entries for each piece: the word with the space before it, and its closing punctuation."""
-        words = pc.utf8_rtrim(pieces, characters=TRAILING)
-        cut = pc.and_(pc.less(pc.binary_length(words), pc.binary_length(pieces)), pc.match_substring_regex(words, r"[\p{L}\p{N}]$"))
-        heads = pc.if_else(cut, words, pieces).dictionary_encode()
-        pairs = np.zeros((len(pieces), 2), np.int64)
-        pairs[:, 0] = self._entries([space + w for w in heads.dictionary.to_pylist()])[heads.indices.to_numpy()]
-        ended = np.flatnonzero(cut.to_numpy(zero_copy_only=False))
-        closing = pieces.take(pa.array(ended))
-        tails = pc.replace_substring_regex(closing, r"^.*[\p{L}\p{N}]([.,;:!?]+)$", r"\1") if len(ended) else closing
-        tails = tails.dictionary_encode()
-        pairs[ended, 1] = self._entries(tails.dictionary.to_pylist())[tails.indices.to_numpy()]
-        return pairs
+    def _ends_apart(self, words: pa.Array) -> pa.Array:
+        """Whether each word ends in a letter or digit that no tokenization joins with punctuation behind it."""
+        last = pc.utf8_slice_codeunits(words, -1, None).dictionary_encode()
+        letter = pc.match_substring_regex(last.dictionary, r"[\p{L}\p{N}]").to_pylist()
+        apart = []
+        for c, is_letter in zip(last.dictionary.to_pylist(), letter):
+            if is_letter and c not in self.separable:
+                whole, own, mark = self._ids([c + ".", c, "."])
+                self.separable[c] = whole == own + mark
+            apart.append(is_letter and self.separable[c])
+        return pa.array(apart, pa.bool_()).take(last.indices)
+
+    def _pairs(self, *parts: tuple[pa.Array, str]) -> list[np.ndarray]:
+        """Two cache entries for each piece of each part: the word with what the part puts before it, and its closing punctuation.
+
+        The words of all parts are looked up at once, since a lookup costs as much as the cache is large.
+        """
+        wanted, cuts = [], []
+        for pieces, before in parts:
+            words = pc.utf8_rtrim(pieces, characters=TRAILING)
+            cut = pc.and_(pc.less(pc.binary_length(words), pc.binary_length(pieces)), self._ends_apart(words))
+            heads = pc.if_else(cut, words, pieces).dictionary_encode()
+            ended = np.flatnonzero(cut.to_numpy(zero_copy_only=False))
+            tails = pc.replace_substring_regex(pieces.take(pa.array(ended)), r"(?s)^.*[^.,;:!?]", "").dictionary_encode()
+            wanted += [pc.binary_join_element_wise(before, heads.dictionary, "") if before else heads.dictionary, tails.dictionary]
+            cuts.append((heads.indices.to_numpy(), ended, tails.indices.to_numpy()))
+        entries = self._entries(pa.concat_arrays(wanted))
+        own = np.split(entries, np.cumsum([len(w) for w in wanted])[:-1])
+        out = []
+        for (heads, ended, tails), of_heads, of_tails in zip(cuts, own[::2], own[1::2]):
+            pairs = np.zeros((len(heads), 2), np.int64)
+            pairs[:, 0] = of_heads[heads]
+            pairs[ended, 1] = of_tails[tails]
+            out.append(pairs)
+        return out
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in one array, and the number of ids of each text; null counts as empty."""
-        if len(self.index) > CACHED_WORDS:
-            self._reset()
+        if len(self.words) > CACHED_WORDS:
+            self._make_room()
         texts = pc.fill_null(texts, "")
         whole = np.zeros(len(texts), bool)
         if self.keeps_space:
@@ -103,7 +144,7 @@ class TextEncoder:
         if self.keeps_space:
             pairs = self._spaced_pairs(encoded.dictionary, codes, np.cumsum(counts) - counts)
         else:
-            pairs = self._pairs(encoded.dictionary)[codes]
+            pairs = self._pairs((encoded.dictionary, ""))[0][codes]
         lengths = self.lengths[pairs]
         ids = self.flat[gather_runs(self.starts[pairs].ravel(), lengths.ravel())]
         ends = np.concatenate([[0], np.cumsum(lengths.sum(axis=1))])[np.cumsum(counts)]
@@ -123,9 +164,10 @@ class TextEncoder:
         bare = breaks.copy()
         bare[1:] |= breaks[:-1]
         bare[firsts] = True
-        pairs = self._pairs(distinct, " ")[codes]
         own, back = np.unique(codes[bare], return_inverse=True)
-        pairs[bare] = self._pairs(distinct.take(pa.array(own)))[back]
+        spaced, plain = self._pairs((distinct, " "), (distinct.take(pa.array(own)), ""))
+        pairs = spaced[codes]
+        pairs[bare] = plain[back]
         return pairs
 
     def _with_whole(self, texts: pa.Array, whole: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

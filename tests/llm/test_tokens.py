@@ -1,3 +1,4 @@
+import unicodedata
 import zlib
 
 import numpy as np
@@ -5,6 +6,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from citylake.llm import encoding
 from citylake.llm.encoding import TextEncoder
 from citylake.llm.packing import encode_pieces, pack, plan_bins
 from citylake.llm.token_files import SequenceFile, read_documents, write_token_files
@@ -25,6 +27,28 @@ def test_cached_encoding_equals_whole_texts(tokenizers, name):
         assert [o.tolist() for o in own] == [plain.encode(t or "", add_special_tokens=False).ids for t in ODD]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_every_letter_before_punctuation(tokenizers, name):
+    """Some letters turn into a letter and a mark, which joins the punctuation behind it."""
+    letters = [chr(c) for c in range(0x110000) if unicodedata.category(chr(c))[0] in "LN"]
+    texts = [" ".join(f"a{c}, {c}." for c in letters[k : k + 20]) for k in range(0, len(letters), 20)]
+    ids, sizes = TextEncoder(f"{tokenizers}/{name}").encode(pa.array(texts))
+    whole = [e.ids for e in Tokenizer.from_file(f"{tokenizers}/{name}").encode_batch(texts, add_special_tokens=False)]
+    assert sizes.tolist() == list(map(len, whole))
+    assert ids.tolist() == [i for own in whole for i in own]
+
+
+def test_often_used_words_survive_a_full_cache(tokenizers, monkeypatch):
+    monkeypatch.setattr(encoding, "CACHED_WORDS", 200)
+    path = f"{tokenizers}/byte_bpe_50k.json"
+    encoder, plain = TextEncoder(path), Tokenizer.from_file(path)
+    for k in range(30):
+        texts = [f"the river and the mill {k * 50 + i}x" for i in range(50)]
+        ids, _ = encoder.encode(pa.array(texts))
+        assert ids.tolist() == [i for t in texts for i in plain.encode(t, add_special_tokens=False).ids]
+    assert len(encoder.words) < 300 and {" the", " river", " and", " mill"} <= set(encoder.words.to_pylist())
+
+
 def expected(docs, path, end_id):
     plain = Tokenizer.from_file(path)
     rows = sorted(docs.select("doc_id", "text").collect(), key=lambda r: r["doc_id"])
