@@ -110,13 +110,13 @@ class Pattern:
 
 
 class Automaton(NamedTuple):
-    """``table[state + column[byte]]`` is the next state; states are stored as row offsets. ``hit`` keeps itself."""
+    """``table[state + column[byte]]`` is the next state; states are stored as row offsets."""
 
     table: np.ndarray
     column: np.ndarray
     start: int
-    hit: int
-    resets: np.ndarray  # by byte: it leads back to the start from every state but ``hit``
+    found: np.ndarray  # by state: a bit for each pattern of which a match ends there
+    resets: np.ndarray  # by byte: it leads back to the start from every state
 
 
 def compile_patterns(sources: list[str]) -> Automaton:
@@ -139,43 +139,51 @@ def compile_patterns(sources: list[str]) -> Automaton:
     sample = [int(np.flatnonzero(column == k)[0]) for k in range(len(kinds))]
 
     begin = closure({(p, q.start) for p, q in enumerate(patterns)})
-    number, order, moves = {begin: 1}, [begin], []  # state 0 is the hit
+    number, order, moves = {begin: 0}, [begin], []
     for subset in order:
         row = []
         for byte in sample:
             after = closure({(p, patterns[p].edges[s][1]) for p, s in subset if byte in patterns[p].edges[s][0]}) | begin
-            if any(s == patterns[p].end for p, s in after):
-                row.append(0)
-                continue
             if after not in number:
-                number[after] = len(number) + 1
+                number[after] = len(number)
                 order.append(after)
             row.append(number[after])
         moves.append(row)
-    table = np.array([[0] * len(kinds), *moves])
+    table = np.array(moves)
+    ends = np.array([sum({1 << p for p, s in subset if s == patterns[p].end}) for subset in order])
 
-    block = (np.arange(len(table)) > 0).astype(np.int64)
+    block = np.unique(ends, return_inverse=True)[1]
     while True:
-        _, firsts, finer = np.unique(np.column_stack([block, block[table]]), axis=0, return_index=True, return_inverse=True)
+        _, finer = np.unique(np.column_stack([block, block[table]]), axis=0, return_inverse=True)
         if finer.max() == block.max():
             break
         block = finer.ravel()
-    small = block[table[np.unique(block, return_index=True)[1]]]
-    start, hit, width = int(block[1]), int(block[0]), len(kinds)
-    others = np.arange(len(small)) != hit
-    resets = (small[others] == start).all(axis=0)[column]
-    return Automaton((small * width).astype(np.int32).ravel(), column.astype(np.int32), start * width, hit * width, resets)
+    firsts = np.unique(block, return_index=True)[1]
+    small, start, width = block[table[firsts]], int(block[0]), len(kinds)
+    found = np.zeros(len(small) * width, np.uint32)
+    found[np.arange(len(small)) * width] = ends[firsts]
+    return Automaton((small * width).astype(np.int32).ravel(), column.astype(np.int32), start * width, found, (small == start).all(axis=0)[column])
 
 
-def search_segments(automaton: Automaton, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Which of the segments hold a match; one pass over their bytes, all segments side by side."""
+def search_segments(automaton: Automaton, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every place where matches end: (segment, offset of the byte behind it, a bit for each pattern), by segment and offset.
+
+    One pass over the bytes reads all segments side by side.
+    """
     order = np.argsort(-lengths, kind="stable")
     starts, sizes = starts[order], lengths[order]
     state = np.full(len(starts), automaton.start, np.int32)
     columns = automaton.column[data]
     alive = len(sizes) - np.searchsorted(sizes[::-1], np.arange(int(sizes[0]) if len(sizes) else 0), side="right")
+    which, places, patterns = [order[:0]], [order[:0]], [automaton.found[:0]]
     for step, n in enumerate(alive.tolist()):
         state[:n] = automaton.table[state[:n] + columns[starts[:n] + step]]
-    found = np.zeros(len(starts), bool)
-    found[order] = state == automaton.hit
-    return found
+        ended = automaton.found[state[:n]]
+        here = np.flatnonzero(ended)
+        if len(here):
+            which.append(order[here])
+            places.append(np.full(len(here), step + 1))
+            patterns.append(ended[here])
+    segment, place = np.concatenate(which), np.concatenate(places)
+    by_place = np.lexsort((place, segment))
+    return segment[by_place], place[by_place], np.concatenate(patterns)[by_place]

@@ -11,7 +11,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from citylake.llm.automaton import Automaton, compile_patterns, search_segments
 from citylake.llm.text import text_slices
@@ -62,11 +61,11 @@ def find_spans(texts: pa.Array, rules: tuple[Rule, ...] = RULES) -> list[list[tu
 
     The bytes that lead the automaton back to its start from anywhere cannot be
     part of a secret. They cut the texts into segments that are scanned side by
-    side; in a segment with a match, each rule is matched from left to right, and
-    runs that are too short are dropped.
+    side. The automaton tells the rule and the place of each find; the rule's
+    expression then measures the secret there, and runs that are too short are dropped.
     """
     automaton = compiled(rules)
-    found: list[list[tuple[int, str, int]]] = [[] for _ in range(len(texts))]
+    found: list[list[tuple[int, int, int]]] = [[] for _ in range(len(texts))]
     stop = int(np.flatnonzero(automaton.resets)[0])
     raw = pc.fill_null(texts, "").cast(pa.binary())
     data = np.frombuffer(bytes([stop]).join(raw.to_pylist()), np.uint8)
@@ -77,18 +76,31 @@ def find_spans(texts: pa.Array, rules: tuple[Rule, ...] = RULES) -> list[list[tu
     lengths = np.concatenate([cuts, [len(data)]]) - starts
     long = lengths >= min(r.least for r in rules)
     starts, lengths = starts[long], lengths[long]
-    hits = np.flatnonzero(search_segments(automaton, data, starts, lengths))
-    if not len(hits):
+    segments, places, named = search_segments(automaton, data, starts, lengths)
+    if not len(segments):
         return found
     characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-    owners = np.searchsorted(doc_starts, starts[hits], side="right") - 1
-    for owner, start, length in zip(owners.tolist(), starts[hits].tolist(), lengths[hits].tolist()):
-        segment, base = data[start : start + length].tobytes(), characters[doc_starts[owner]]
-        for place, rule in enumerate(rules):
-            for m in rule.exact.finditer(segment):
-                if len(m[1]) >= rule.least:
-                    a, b = (int(characters[start + x] - base) for x in m.span())
-                    found[owner].append((a, place, b))
+    owners = np.searchsorted(doc_starts, starts, side="right") - 1
+    for number, rule in enumerate(rules):
+        own = np.flatnonzero(named >> number & 1)
+        current, upto = -1, 0
+        for segment, place in zip(segments[own].tolist(), places[own].tolist()):
+            start = int(starts[segment])
+            if segment != current:
+                current, upto, text = segment, 0, data[start : start + int(lengths[segment])].tobytes()
+            if place <= upto:
+                continue  # inside the last secret
+            match = rule.exact.search(text, upto)
+            while match and match.end() < place:  # too short for the rule
+                match = rule.exact.search(text, match.end())
+            if match is None:
+                continue
+            upto = match.end()
+            if len(match[1]) >= rule.least:
+                owner = int(owners[segment])
+                base = characters[doc_starts[owner]]
+                a, b = (int(characters[start + x] - base) for x in match.span())
+                found[owner].append((a, number, b))
     return [[(a, rules[k].kind, b) for a, k, b in sorted(spans)] for spans in found]
 
 
@@ -109,16 +121,26 @@ def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     return docs.mapInArrow(scan, ", ".join([*[f"`{c}` {t}" for c, t in docs.dtypes], f"secrets {SPANS}"]))
 
 
+def masked(text: str, spans: list[tuple[int, str, int]]) -> str:
+    """``text`` with a mark for each secret; overlapping ones share it."""
+    parts, upto = [], 0
+    for start, _, end in spans:
+        if start >= upto:
+            parts += [text[upto:start], MASK]
+        upto = max(upto, end)
+    return "".join([*parts, text[upto:]])
+
+
 def mask_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The same documents with every secret in ``text`` replaced by a mark; overlapping secrets share one."""
-    scanned = scan_secrets(docs, rules)
-    start = F.aggregate(
-        "secrets",
-        F.struct(F.lit("").alias("done"), F.lit(0).alias("upto")),
-        lambda a, s: F.when(s["end"] <= a["upto"], a).otherwise(F.struct(
-            F.when(s["start"] < a["upto"], a["done"]).otherwise(F.concat(
-                a["done"], F.substring("text", a["upto"] + 1, s["start"] - a["upto"]), F.lit(MASK))).alias("done"),
-            s["end"].alias("upto"))),
-        lambda a: F.concat(a["done"], F.substring("text", a["upto"] + 1, F.length("text"))),
-    )
-    return scanned.withColumn("text", F.when(F.size("secrets") > 0, start).otherwise(F.col("text"))).select(docs.columns)
+    """The same documents with every secret in ``text`` replaced by a mark. All columns are kept, and null texts stay null."""
+
+    def hide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            texts, found = batch["text"], find_spans(batch["text"], rules)
+            held = [i for i, spans in enumerate(found) if spans]
+            new = [masked(text, found[i]) for i, text in zip(held, texts.take(pa.array(held, pa.int64())).to_pylist())]
+            here = np.zeros(len(found), bool)
+            here[held] = True
+            yield batch.set_column(batch.schema.get_field_index("text"), "text", pc.replace_with_mask(texts, pa.array(here), pa.array(new, texts.type)))
+
+    return docs.mapInArrow(hide, docs.schema)
