@@ -16,8 +16,8 @@ from citylake.plans import transit as TR
 from citylake.session import new_state_dir
 from citylake.sources.gtfs import latest_gtfs, load_gtfs, read_schedule_text, type_gtfs
 from citylake.sources.tables import path_exists, read_table
+from citylake.warehouse import REPORTS, Warehouse, warehouse_name
 
-NAMESPACES = ["transportation", "operations", "exploration"]
 LANDED_SCHEDULE = ["stop_times", "trips", "stops", "routes", "calendar", "calendar_dates"]
 
 
@@ -107,47 +107,35 @@ def resolve_route_defaults(spark: SparkSession, root: str) -> DataFrame:
     return Q.resolve_route_defaults(_latest_distinct(spark, root, "routes"))
 
 
-REPORTING_VIEWS = {
-    "reporting_tweet_report": SP.tweet_report,
-    "reporting_twitter_handles": SP.twitter_handles,
-    "reporting_next_scheduled_arrivals": TR.next_scheduled_arrivals,
-    "reporting_next_predicted_arrivals": TR.next_predicted_arrivals,
-    "reporting_current_arrival_delay": TR.current_arrival_delay,
-    "reporting_route_stop_profile": TR.route_stop_profile,
-    "reporting_route_trip_profile": TR.route_trip_profile,
-}
-
-
-def register_warehouse(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
-    """Create the warehouse databases and curated tables if absent and expose the reporting views to SQL.
-
-    Databases and tables live under ``location`` (default: a fresh folder in the
-    shared state root). The seven reporting views are session views over the
-    curated tables. Returns one row per registered table or view with its row count.
-    """
-    location = (location or new_state_dir(spark, "warehouse")).rstrip("/")
-    for ns in NAMESPACES:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns} LOCATION '{location}/{ns}.db'")
-    registered = []
+def build_warehouse(spark: SparkSession, root: str, as_of: str = TR.DEFAULT_AS_OF) -> Warehouse:
+    """Load schedules, predictions, stop map and posts into the warehouse of ``root`` and create its reports."""
+    store = Warehouse(spark, warehouse_name(root), new_state_dir(spark, "warehouse"))
     for table in LANDED_SCHEDULE:
-        path = f"{location}/operations.db/{table}"
-        if not spark.catalog.tableExists(f"operations.{table}"):
-            load_gtfs(spark, root, table).write.parquet(path)
-            spark.sql(f"CREATE TABLE IF NOT EXISTS operations.{table} USING parquet LOCATION '{path}'")
-        registered.append(("operations", table, "table"))
-    for name, job in REPORTING_VIEWS.items():
-        job(spark, root).createOrReplaceTempView(name)
-        registered.append(("session", name, "view"))
-    parts = [
-        spark.table(f"{db}.{n}" if db != "session" else n).select(
-            F.lit(db).alias("database"), F.lit(n).alias("name"), F.lit(kind).alias("kind")
-        ).groupBy("database", "name", "kind").agg(F.count(F.lit(1)).alias("rows"))
-        for db, n, kind in registered
+        store.put(f"raw_{table}", load_gtfs(spark, root, table))
+    store.put("raw_next_vehicle_arrival", TR.keyed_predictions(spark, root, keep_received_at=False))
+    store.put("raw_next_vehicle_arrival_stops", TR.stop_map(spark, root))
+    store.put("raw_tweets", SP.posts(spark, root))
+    store.create_reports(as_of)
+    return store
+
+
+def load_warehouse(spark: SparkSession, root: str, as_of: str = TR.DEFAULT_AS_OF) -> DataFrame:
+    """Load the warehouse of ``root`` and count the rows of its tables and reports."""
+    store = build_warehouse(spark, root, as_of)
+    counts = [
+        store.report(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("object_name"), F.lit(kind).alias("kind"), "rows")
+        for names, kind in ((store.tables(), "table"), (REPORTS, "view")) for name in names
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.union, counts)
+
+
+def register_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Make the warehouse of ``root`` available to SQL users, loading it if this has not been done yet, and name what it has."""
+    database = f"operations_{warehouse_name(root)}"
+    if not spark.catalog.databaseExists(database) or not spark.catalog.tableExists(f"{database}.{REPORTS[-1]}"):
+        build_warehouse(spark, root)
+    objects = [(database, t.name, "view" if t.tableType == "VIEW" else "table") for t in spark.catalog.listTables(database) if not t.isTemporary]
+    return spark.createDataFrame(objects, "database string, name string, kind string")
 
 
 def prediction_delay_history(spark: SparkSession, root: str) -> DataFrame:

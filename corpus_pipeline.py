@@ -24,7 +24,7 @@ from citylake.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents whose expected severity reaches the level learned from the labelled ones."""
     model = fit_severity(docs, read_table(spark, sf_dir, "labels"))
-    return grade_toxicity(docs, model).where("not toxic").select(docs.columns)
+    return grade_toxicity(docs, model, "_severity", "_toxic").where("not _toxic").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
