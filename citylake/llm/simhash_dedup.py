@@ -198,8 +198,9 @@ def one_of_each_group(docs: DataFrame, shingle: int = 4, distance: int = 4) -> D
     stays only where nothing in its group has one.
     """
     lead = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("lead")
-    kept = _grouped(docs, shingle, distance).groupBy("root").agg(lead).select(
-        F.col("lead.doc_id").alias("_kept_id"), F.col("lead.text_hash").alias("_kept_text"),
-    )
-    same = F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.xxhash64("text") == F.col("_kept_text"))
-    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    kept = _grouped(docs, shingle, distance).groupBy("root").agg(lead)
+    # The same three keys find the leading rows and drop their repeats, so whole texts are shuffled once.
+    keys = ["_unnamed", "_id", "_text"]
+    wanted = kept.select(F.col("lead.unnamed").alias("_unnamed"), F.coalesce("lead.doc_id", F.lit(0)).alias("_id"), F.col("lead.text_hash").alias("_text"))
+    own = [F.col("doc_id").isNull().alias("_unnamed"), F.coalesce("doc_id", F.lit(0)).cast("long").alias("_id"), F.xxhash64("text").alias("_text")]
+    return docs.select("*", *own).join(wanted, keys, "left_semi").dropDuplicates(keys).select(docs.columns)

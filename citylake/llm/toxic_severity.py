@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -13,13 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citylake.llm.cutoff import rejection_level
-from citylake.llm.text import split_words, text_slices
+from citylake.llm.text import WORD, split_words, text_slices
 from citylake.session import ensure_checkpoint_dir
 
 SAMPLE = 4_000
-FEATURES = 256
+FEATURES = 4_000
 GRADES = 4
 PREFIXES = (4, 5, 6)
+OFTEN = 3
+TIMES_AS_LIKELY = 20
+FOLDS = 3
 EDGES = ".,;:!?\"'()[]{}<>*#&%$|-_"
 
 
@@ -29,6 +33,21 @@ def word_features(word: str) -> list[str]:
     return [word, *[f"{word[:n]}~" for n in PREFIXES if len(word) >= n]] if word else []
 
 
+def text_features(text: str | None) -> tuple[int, Counter[str]]:
+    """The number of words of a text, and how often each feature occurs.
+
+    A beginning that is harmless once may tell a lot when it keeps coming, so one found
+    ``OFTEN`` times or more is a feature of its own.
+    """
+    words = re.findall(WORD, text or "")
+    found = Counter(f for w in words for f in word_features(w))
+    return len(words), found + Counter(often(f) for f, n in found.items() if n >= OFTEN and f[-1] == "~")
+
+
+def often(feature: str) -> str:
+    return f"{feature}{OFTEN}"
+
+
 class SeverityModel(NamedTuple):
     """Cumulative link model: P(grade <= k) = logistic(threshold k - weights * features); a feature found n times counts log2(1 + n)."""
 
@@ -39,14 +58,14 @@ class SeverityModel(NamedTuple):
     def severity(self, texts: pa.Array) -> np.ndarray:
         """Expected grade of each text; null and empty texts have no features."""
         words = split_words(texts)
-        known = [[f for f in word_features(w) if f in self.weights] for w in words.distinct.to_pylist()]
+        known = [[f for f in word_features(w) if f in self.weights or often(f) in self.weights] for w in words.distinct.to_pylist()]
         telling = np.fromiter(map(bool, known), bool, len(known))[words.codes] if known else np.empty(0, bool)
         counts: Counter[tuple[int, str]] = Counter()
         for owner, code in zip(words.owners[telling].tolist(), words.codes[telling].tolist()):
             counts.update((owner, f) for f in known[code])
         total = np.zeros(len(texts))
         for (owner, feature), n in counts.items():
-            total[owner] += self.weights[feature] * np.log2(1 + n)
+            total[owner] += self.weights.get(feature, 0) * np.log2(1 + n) + (self.weights.get(often(feature), 0) if n >= OFTEN else 0)
         return expected_grade(total, self.thresholds)
 
 
@@ -95,16 +114,18 @@ def grade_documents(toxic: np.ndarray, share: np.ndarray) -> np.ndarray:
 def fit_severity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, features: int = FEATURES) -> SeverityModel:
     """Learn from at most ``sample`` toxic and ``sample`` clean labelled documents, those with the smallest hashes.
 
-    Labels tell toxic from clean only. The ``features`` that most significantly mark toxic
-    documents are counted first; their share of a toxic document's words gives its grade;
-    then weights and thresholds are fitted to the grades. Without labelled documents
-    of both kinds the model has no weights and grades everything 0.
+    Labels tell toxic from clean only. Features that are ``TIMES_AS_LIKELY`` in a toxic
+    document as in a clean one are counted first (the ``features`` most significant, if there
+    are more); their share of a toxic document's words gives its grade; then weights and
+    thresholds are fitted to the grades. The rejection level comes from documents graded by
+    models of the others. Without labelled documents of both kinds the model has no weights
+    and grades everything 0. A labelled ``doc_id`` that repeats counts once for each text.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     order = [F.xxhash64("doc_id"), "doc_id"]
     known = labels.select("doc_id", F.col("toxic").cast("boolean").alias("toxic")).dropna().dropDuplicates(["doc_id"])
     chosen = known.where("toxic").orderBy(*order).limit(sample).unionByName(known.where("not toxic").orderBy(*order).limit(sample))
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").checkpoint()
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates().select("text", "toxic").checkpoint()
     totals = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     if len(totals) < 2:
         return SeverityModel({}, np.full(GRADES - 1, np.inf))
@@ -112,8 +133,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, featu
     def features_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[bool, int, Counter[str]]]:
         for batch in text_slices(batches):
             for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-                words = (text or "").split()
-                yield toxic, len(words), Counter(f for w in words for f in word_features(w))
+                yield toxic, *text_features(text)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: tuple[Counter[str], Counter[str]] = (Counter(), Counter())
@@ -129,7 +149,8 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, featu
 
     sums = texts.mapInArrow(count, "feature string, toxic long, clean long").groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     spread = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
-    marks = sums.where("toxic >= 5 and toxic > 20 * clean").withColumn("z", (odds("toxic", totals[True]) - odds("clean", totals[False])) / spread)
+    shares = [(F.col(name) + 0.5) / (totals[kind] + 1) for name, kind in (("toxic", True), ("clean", False))]
+    marks = sums.where((F.col("toxic") >= 5) & (shares[0] > TIMES_AS_LIKELY * shares[1])).withColumn("z", (odds("toxic", totals[True]) - odds("clean", totals[False])) / spread)
     names = [r["feature"] for r in marks.where("z > 3").orderBy(F.desc("z"), "feature").limit(features).collect()]
     place = {f: k for k, f in enumerate(names)}
 
@@ -146,23 +167,32 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, featu
     at = np.repeat(np.arange(len(rows)), rows["columns"].map(len))
     columns, counts = (np.concatenate([*rows[c], []]).astype(np.int64) for c in ("columns", "counts"))
     values = np.log2(1 + counts)
-    weights, thresholds = fit_ordinal(at, columns, values, grades, len(names))
-    severity = expected_grade(np.bincount(at, weights[columns] * values, len(grades)), thresholds)
-    return SeverityModel(dict(zip(names, weights.tolist())), thresholds, rejection_level(severity, grades > 0))
+
+    def fit(train: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Weights, thresholds and the severity of all documents, learned from some."""
+        own = train[at]
+        weights, thresholds = fit_ordinal((np.cumsum(train) - 1)[at[own]], columns[own], values[own], grades[train], len(names))
+        return weights, thresholds, expected_grade(np.bincount(at, weights[columns] * values, len(grades)), thresholds)
+
+    fold, held_out = np.arange(len(grades)) % FOLDS, np.zeros(len(grades))
+    for k in range(FOLDS):
+        held_out[fold == k] = fit(fold != k)[2][fold == k]
+    weights, thresholds, _ = fit(fold >= 0)
+    return SeverityModel(dict(zip(names, weights.tolist())), thresholds, rejection_level(held_out, grades > 0))
 
 
-def grade_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
+def grade_toxicity(docs: DataFrame, model: SeverityModel, severity: str = "severity", toxic: str = "toxic") -> DataFrame:
     """Add ``severity``, the expected grade (0 clean to 3), and ``toxic``, whether it reaches the model's rejection level.
 
     Every whole text is graded; null and empty texts have no features and count as clean.
-    Columns of those names are replaced, all others kept.
+    The last two arguments name the new columns; columns of those names are replaced, all others kept.
     """
-    docs = docs.drop("severity", "toxic")
-    names = [*docs.columns, "severity", "toxic"]
+    docs = docs.drop(severity, toxic)
+    names = [*docs.columns, severity, toxic]
 
     def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            severity = model.severity(pc.fill_null(batch["text"], ""))
-            yield pa.record_batch([*batch.columns, pa.array(severity), pa.array(severity >= model.reject_at)], names=names)
+            grades = model.severity(pc.fill_null(batch["text"], ""))
+            yield pa.record_batch([*batch.columns, pa.array(grades), pa.array(grades >= model.reject_at)], names=names)
 
-    return docs.mapInArrow(grade, ", ".join([*[f"`{c}` {t}" for c, t in docs.dtypes], "severity double, toxic boolean"]))
+    return docs.mapInArrow(grade, ", ".join([*[f"`{c}` {t}" for c, t in docs.dtypes], f"`{severity}` double, `{toxic}` boolean"]))
