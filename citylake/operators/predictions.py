@@ -140,18 +140,23 @@ def upsert_by_key(current: DataFrame, updates: DataFrame, keys: list[str], order
     return first_per_group(current.unionByName(updates), keys, order)
 
 
-def delay_rows(predicted: DataFrame, scheduled: DataFrame, as_of=DEFAULT_AS_OF, zone: str = DEFAULT_ZONE, corrected: bool = False) -> DataFrame:
+def delay_rows(predicted: DataFrame, scheduled: DataFrame, as_of=DEFAULT_AS_OF, zone: str = DEFAULT_ZONE, corrected: bool = False,
+               shared: tuple[str, ...] = ()) -> DataFrame:
     """The delay board: each prediction joined to the next scheduled departure at its stop.
 
     Joined on route short name and stop code; a prediction can meet both
     directions. Whole epoch seconds, minutes rounded half away from zero. The
     reporting view's sign (scheduled - predicted) is the default; ``corrected`` flips it
-    so a late vehicle has a positive delay.
+    so a late vehicle has a positive delay. Both sides must agree on the ``shared`` columns,
+    which are returned too.
     """
     now = _as_instant(as_of)
     s = scheduled.alias("s")
     p = predicted.alias("p")
-    j = p.join(s, (F.col("p.route_short_name") == F.col("s.route_short_name")) & (F.col("p.stop_id") == F.col("s.stop_code")))
+    met = (F.col("p.route_short_name") == F.col("s.route_short_name")) & (F.col("p.stop_id") == F.col("s.stop_code"))
+    for c in shared:
+        met = met & (F.col(f"p.{c}") == F.col(f"s.{c}"))
+    j = p.join(s, met)
     ss = epoch_seconds(F.col("s.scheduled_at_utc_time"))
     ps = epoch_seconds(F.col("p.arriving_on_epoch_time"))
     a = epoch_seconds(now)
@@ -159,6 +164,7 @@ def delay_rows(predicted: DataFrame, scheduled: DataFrame, as_of=DEFAULT_AS_OF,
     delay = F.round(diff / F.lit(60.0)).cast("bigint")
     arriving = F.round((ps - a) / F.lit(60.0)).cast("bigint")
     return j.select(
+        *[F.col(f"p.{c}").alias(c) for c in shared],
         F.col("p.route_short_name").alias("route_short_name"), F.col("p.stop_tag").alias("stop_tag"),
         F.col("s.stop_code").alias("stop_code"), F.col("s.direction_id").alias("direction_id"),
         F.col("p.stop_name").alias("stop_name"), F.col("s.trip_headsign").alias("trip_headsign"),

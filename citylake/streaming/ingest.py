@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from citylake.operators import boards as BO
 from citylake.operators import feeds as FD
 from citylake.operators import predictions as PR
 from citylake.operators import social as SO
@@ -154,6 +155,49 @@ def refresh_delay_board(spark: SparkSession, source: str, state: str, scheduled:
     return board
 
 
+class BoardHistory(NamedTuple):
+    """All messages received, and the boards that each batch computed; for each hour those of the latest batch count."""
+
+    messages: BatchTable
+    boards: BatchTable
+
+    def read(self) -> DataFrame:
+        boards = self.boards.read()
+        newest = boards.groupBy("board_at").agg(F.max("_batch").alias("_batch"))
+        return boards.join(newest, ["board_at", "_batch"], "left_semi").where("stop_tag is not null").drop("_batch")
+
+
+def delay_board_history(spark: SparkSession, source: str, state: str, stop_map: DataFrame, schedule: dict[str, DataFrame],
+                        zone: str = SO.DEFAULT_ZONE, files_per_trigger: int = 1) -> BoardHistory:
+    """Keep the delay board of every full hour between the first and the last message, by the clock of their receipt.
+
+    A batch can only change boards from its earliest message on, and adds those up to its
+    latest; these hours are computed anew. So the result is the same however the stream is
+    cut, also when messages come out of order.
+    """
+    columns = [*PR.PREDICTION_COLUMNS, "received_at"]
+    messages = BatchTable(f"{state}/messages", PR.conform_predictions(spark.createDataFrame([], PREDICTION_SCHEMA)).select(columns))
+    no_hours = spark.createDataFrame([], "board_at timestamp")
+
+    def boards_of(hours: DataFrame, batch_id: int) -> DataFrame:
+        """The boards of ``hours``; an hour with an empty board has one row without a stop."""
+        return hours.join(BO.delay_boards(messages.read(), hours, stop_map, schedule, zone), "board_at", "left").withColumn("_batch", F.lit(batch_id))
+
+    history = BoardHistory(messages, BatchTable(f"{state}/boards", boards_of(no_hours, 0)))
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        messages.put(PR.conform_predictions(batch), batch_id)
+        since = batch.agg(F.min("received_at")).first()[0]
+        span = messages.read().agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+        hours = span.select(F.explode(BO.hours_between(F.col("first"), F.col("last"))).alias("board_at")).where(F.col("board_at") >= F.lit(since))
+        stored = f"{state}/hours-{uuid.uuid4().hex}"
+        hours.write.parquet(stored)
+        history.boards.put(boards_of(spark.read.parquet(stored), batch_id), batch_id)
+
+    run_to_end(read_stream(spark, source, PREDICTION_SCHEMA, files_per_trigger), f"{state}/checkpoint", on_batch)
+    return history
+
+
 # Sensor feeds --------------------------------------------------------------------------------
 
 
