@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from citylake.functions.times import DEFAULT_ZONE
 from citylake.operators import predictions as pr
 from citylake.operators import schedule as sc
+from citylake.operators.journeys import earliest_arrivals as earliest
+from citylake.operators.journeys import running_calls
 from citylake.sources.gtfs import latest_gtfs
 from citylake.sources.tables import latest_extract, read_table
 
@@ -108,6 +110,20 @@ def stop_timetable(spark: SparkSession, root: str, service_date: str = "2024-01-
     return sc.stop_timetable(trips, stop_times, stops, routes, services, service_date, zone)
 
 
+def earliest_arrivals(spark: SparkSession, root: str, service_date: str = "2024-01-15", start_at: str = "08:00:00",
+                      origin: str | None = None, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """How early a rider can be at every stop, leaving ``origin`` (by default the busiest stop) at ``start_at`` local time."""
+    trips, stop_times, stops = _feed(spark, root, "trips", "stop_times", "stops")
+    services = active_services(spark, root, service_date, service_date)
+    if origin is None:
+        served = stop_times.distinct().join(trips.join(services, "service_id", "left_semi").select("trip_id"), "trip_id", "left_semi")
+        known = served.join(stops.select("stop_id"), "stop_id", "left_semi").groupBy("stop_id").count()
+        busiest = known.orderBy(F.desc("count"), "stop_id").first()
+        origin = busiest["stop_id"] if busiest else ""
+    leave = F.to_utc_timestamp(F.lit(f"{service_date} {start_at}").cast("timestamp_ntz"), zone)
+    return earliest(running_calls(trips, stop_times, stops, services, service_date, zone), stops, origin, leave)
+
+
 def conform_predictions(spark: SparkSession, root: str) -> DataFrame:
     return pr.conform_predictions(read_table(spark, root, "arrival_predictions"))
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from citylake.operators import feeds as FD
 from citylake.operators import gtfs_quality as Q
 from citylake.operators import history as H
+from citylake.operators.schedule_changes import ENTITY_IDS
+from citylake.operators.schedule_changes import schedule_changes as schedule_changes_of
 from citylake.plans import social as SP
 from citylake.plans import transit as TR
 from citylake.session import new_state_dir
@@ -94,6 +96,15 @@ def _latest_distinct(spark: SparkSession, root: str, table: str) -> DataFrame:
     return latest_gtfs(spark, root, table).distinct()
 
 
+def schedule_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What each schedule delivery added, removed or changed, for every table."""
+    parts = [
+        schedule_changes_of(load_gtfs(spark, root, table).drop("bad_fields"), entity).select(F.lit(f"gtfs_{table}").alias("table_name"), "*")
+        for table, entity in ENTITY_IDS.items()
+    ]
+    return reduce(DataFrame.union, parts)
+
+
 def validate_gtfs(spark: SparkSession, root: str) -> DataFrame:
     st, stops, trips, routes = (_latest_distinct(spark, root, t) for t in ("stop_times", "stops", "trips", "routes"))
     return Q.validate_gtfs(st, stops, trips, routes)
