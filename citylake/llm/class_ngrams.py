@@ -25,6 +25,7 @@ PRIOR = 10.0
 NO_ID = -(2**63)
 END, UNSEEN = CLASSES, CLASSES + 1
 STATES = CLASSES + 2
+DIGITS = 256 // (2 * CLASSES)
 BLOCK = "block long, doc_ids binary, sizes binary, held_out binary, codes binary, words binary, counts binary"
 
 
@@ -154,11 +155,30 @@ def _seed_classes(blocks: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray
     return vocabulary, own, np.log(joint / joint.sum(axis=1, keepdims=True))
 
 
+def pack_counts(cells: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Counts of cells (word times ``2 * CLASSES`` plus neighbour) as bytes: how many bytes each word has, and all bytes.
+
+    A byte is the neighbour plus ``2 * CLASSES`` times k and stands for 8 to the power k, so
+    a single neighbour takes one byte and a thousand take a few.
+    """
+    digits = (counts[:, None] >> 3 * np.arange(DIGITS)) & np.array([7] * (DIGITS - 1) + [-1])
+    codes = (cells % (2 * CLASSES))[:, None] + 2 * CLASSES * np.arange(DIGITS)
+    sizes = np.bincount(cells // (2 * CLASSES), digits.sum(axis=1), width).astype(np.int64)
+    return sizes, np.repeat(codes.ravel(), digits.ravel()).astype(np.uint8)
+
+
+def unpack_counts(owners: np.ndarray, packed: np.ndarray, width: int) -> np.ndarray:
+    """The sums of packed counts per owner (rows) and neighbour (columns)."""
+    worth = 8.0 ** (packed // (2 * CLASSES))
+    return np.bincount(owners * 2 * CLASSES + packed % (2 * CLASSES), worth, width * 2 * CLASSES).reshape(-1, 2 * CLASSES)
+
+
 def _tell_neighbours(blocks: DataFrame, vocabulary: np.ndarray, own: np.ndarray) -> DataFrame:
     """One row per block and distinct word: its training count, and what its neighbours there tell of its class.
 
-    ``told`` has a byte for every neighbour from the seed vocabulary: the neighbour's class,
-    plus ``CLASSES`` if it follows the word. Seed words have their class and are told nothing.
+    ``told`` counts the neighbours from the seed vocabulary by their class, plus ``CLASSES`` if
+    they follow the word (see :func:`pack_counts`), so a common word sends little more than a
+    rare one. Seed words have their class and are told nothing.
     """
 
     def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,9 +191,8 @@ def _tell_neighbours(blocks: DataFrame, vocabulary: np.ndarray, own: np.ndarray)
                 for side, word, mate in ((0, here + 1, here), (CLASSES, here, here + 1)):
                     told = (classes[mate] >= 0) & (classes[word] < 0)
                     cells.append(block.codes[word[told]].astype(np.int64) * 2 * CLASSES + side + classes[mate[told]])
-                cells = np.sort(np.concatenate(cells))
-                cuts = np.searchsorted(cells, np.arange(width + 1) * 2 * CLASSES).astype(np.int32)
-                told = [None, pa.py_buffer(cuts), pa.py_buffer((cells % (2 * CLASSES)).astype(np.uint8))]
+                sizes, packed = pack_counts(*np.unique(np.concatenate(cells), return_counts=True), width)
+                told = [None, pa.py_buffer(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.py_buffer(packed)]
                 yield pa.record_batch({
                     "word": block.words.view(np.int64), "block": np.full(width, block.id), "place": np.arange(width, dtype=np.int32),
                     "n": block.counts.astype(np.int64), "told": pa.Array.from_buffers(pa.binary(), width, told),
@@ -209,9 +228,9 @@ def _choose_classes(told: DataFrame, vocabulary: np.ndarray, own: np.ndarray, fo
         first = np.diff(words, prepend=words[:1] - 1) != 0
         word = np.cumsum(first) - 1
         totals = np.bincount(word, rows["n"].to_numpy()).astype(np.int64)
-        cells = np.frombuffer(b"".join(rows["told"].to_pylist()), np.uint8)
+        packed = np.frombuffer(b"".join(rows["told"].to_pylist()), np.uint8)
         owners = np.repeat(word, pc.binary_length(rows["told"]).to_numpy())
-        counts = np.bincount(owners * 2 * CLASSES + cells, minlength=len(totals) * 2 * CLASSES).reshape(-1, 2 * CLASSES)
+        counts = unpack_counts(owners, packed, len(totals))
         # Rounded, so that a tie is a tie whatever words are summed beside it.
         best = np.round(counts @ suits, 6).argmax(axis=1)
         at = places_in(vocabulary, words[first].view(np.uint64))

@@ -91,9 +91,9 @@ def packed_pieces(spark: SparkSession, root: str, tokenizer: str | None = None)
 def shuffled_shards(spark: SparkSession, root: str, shards: int = 16) -> DataFrame:
     """Shuffle all documents into shards of equal row counts and tell each one's shard and slot."""
     text = F.coalesce("text", F.lit(""))
-    return shard_rows(read_table(spark, root, "documents").select("doc_id", "text"), shards).select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    told = read_table(spark, root, "documents").select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return shard_rows(told, shards).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
     )
 
 

@@ -122,7 +122,8 @@ class SequenceFile:
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, length: int = 2048) -> DataFrame:
     """Encode every document, add ``end_id``, and write all ids under ``path`` in the order of ``doc_id`` (null first).
 
-    Each task sorts one range of ids and writes one file of ``length``-token
+    Rows that share a ``doc_id`` follow each other by a hash of their text, so reruns agree
+    and a frequent id is split among tasks. Each task sorts one range of ids and writes one file of ``length``-token
     sequences, its last one padded. Ids take 16 bits where the vocabulary allows.
     Null texts count as empty. A file is named by its writer's attempt, and only the
     files of the attempts that Spark kept are in the returned table, which is stored
@@ -148,8 +149,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, l
             sink.close()
             yield pa.record_batch({"part": pa.array([part], pa.int32()), "file": [name], "tokens": [writer.tokens]})
 
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(F.col("doc_id").asc_nulls_first())
-    files = ordered.sortWithinPartitions(F.col("doc_id").asc_nulls_first()).mapInArrow(write, "part int, file string, tokens long")
+    order = [F.col("doc_id").asc_nulls_first(), F.col("_tie")]
+    told = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("_tie"))
+    files = told.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write, "part int, file string, tokens long")
     files.write.parquet(f"{path}/files")
     return docs.sparkSession.read.parquet(f"{path}/files")
 

@@ -66,6 +66,16 @@ def test_token_files_round_trip(docs, tokenizers, tmp_path):
     assert found == wanted
 
 
+def test_rows_of_one_id_keep_their_order(spark, tokenizers, tmp_path):
+    rows = [(7, f"text number {i}") for i in range(40)] + [(None, f"nameless {i}") for i in range(40)]
+    runs = []
+    for parts in (1, 5):
+        table = spark.createDataFrame(rows, "doc_id long, text string").repartition(parts, "text")
+        files = write_token_files(table, f"file://{tmp_path}/ties{parts}", f"{tokenizers}/word_bpe_49k.json", end_id=1, length=16)
+        runs.append(sorted(map(str, read_documents(files).collect())))
+    assert runs[0] == runs[1] and len(runs[0]) == 80
+
+
 def test_any_sequence_can_be_read(docs, tokenizers, tmp_path):
     path = f"{tokenizers}/word_bpe_49k.json"
     one = docs.where("doc_id = 7").coalesce(1)
