@@ -33,7 +33,8 @@ def earliest_arrivals(calls: DataFrame, stops: DataFrame, origin: str, start_at:
     """
     ensure_checkpoint_dir(calls.sparkSession)
     calls = calls.checkpoint()
-    stations = stops.select("stop_id", F.coalesce(F.concat(F.lit("station "), "parent_station"), F.concat(F.lit("stop "), "stop_id")).alias("place")).distinct().checkpoint()
+    place = F.coalesce(F.concat(F.lit("station "), "parent_station"), F.concat(F.lit("stop "), "stop_id"))
+    stations = stops.select("stop_id", place.alias("place")).distinct().checkpoint()
 
     def spread(reached: DataFrame) -> DataFrame:
         """Earliest arrival at each stop, shared within its station."""
