@@ -42,12 +42,12 @@ class SeenLines:
         self.levels: list[list[DataFrame]] = [[]]
 
     def _store(self, hashes: DataFrame) -> DataFrame:
-        """Write a run under ``folder``. The table name is needed only to write buckets, so it goes at once; the files stay."""
+        """Write a run under ``folder``. Only a table can have buckets; once it is resolved its name goes, and the files stay."""
         name = f"line_run_{uuid.uuid4().hex}"
         buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         hashes.write.bucketBy(buckets, *HASH).sortBy(*HASH).option("path", f"{self.folder}/{name}").saveAsTable(name)
-        run = self.spark.table(name).select("*")
-        run.schema
+        run = self.spark.table(name)
+        self.spark.sql(f"DROP TABLE {name}")
         return run
 
     def _compact(self) -> None:
