@@ -45,6 +45,17 @@ def test_batches_in_any_order_give_the_same_boards(spark, data_dir, boards):
     assert got.exceptAll(boards).count() == 0 and boards.exceptAll(got).count() == 0
 
 
+def test_old_messages_are_left_out(spark):
+    """From noon on, only what was published since the first message about an arrival after noon can matter."""
+    from citylake.operators.boards import messages_that_count
+
+    rows = [("gone", "08:00", "11:00"), ("first", "10:00", "12:30"), ("replaced", "10:30", "11:30"), ("last", "11:00", "13:00")]
+    messages = spark.createDataFrame(rows, "id string, pub string, due string").selectExpr(
+        "id", "timestamp('2024-01-15 ' || pub) published_epoch_time", "timestamp('2024-01-15 ' || due) arriving_on_epoch_time")
+    kept = messages_that_count(messages, F.lit("2024-01-15 12:00:00").cast("timestamp"))
+    assert {r["id"] for r in kept.collect()} == {"first", "replaced", "last"}
+
+
 def test_an_id_that_moves_to_another_trip(spark):
     """Message m first speaks of trip a, then of trip b; from then on trip a is known by its older message alone."""
     from citylake.operators.boards import predictions_at
