@@ -47,6 +47,14 @@ def test_predictions_stream_equals_batch_and_resumes(spark, data_dir, state):
     assert _same(table.read().select(*PR.PREDICTION_COLUMNS), PR.keyed_predictions(PR.conform_predictions(src)))
 
 
+def test_many_files_take_few_batches(spark, state):
+    source = new_state_dir(spark, "stream-source")
+    spark.range(0, 30, numPartitions=15).selectExpr("id as msg_seq").write.parquet(source)
+    table = BatchTable(state, spark.range(0).selectExpr("id as msg_seq"))
+    IN.run_to_end(IN.read_stream(spark, source, "msg_seq long"), f"{state}-checkpoint", table.put)
+    assert len(table.batches()) == IN.BATCHES_PER_RUN and sorted(r[0] for r in table.read().collect()) == list(range(30))
+
+
 def test_a_replayed_batch_changes_nothing_and_late_rows_lose(spark, state):
     rows = spark.createDataFrame([(0, 0, "first")], "key int, version int, name string")
     table = KeyedTable(state, ["key"], lambda: [F.desc("version")], rows)
