@@ -55,6 +55,14 @@ def test_many_files_take_few_batches(spark, state):
     assert len(table.batches()) == IN.BATCHES_PER_RUN and sorted(r[0] for r in table.read().collect()) == list(range(30))
 
 
+def test_the_post_board_is_computed_a_few_times_only(spark, state):
+    source = new_state_dir(spark, "stream-source")
+    # Made-up messages, none of them a post.
+    spark.range(0, 12, numPartitions=6).selectExpr("id as msg_seq", "current_timestamp() as received_at", "'{}' as payload").write.parquet(source)
+    tables = IN.ingest_tweets(spark, source, state, board=True)
+    assert len(tables.handles.batches()) <= IN.BATCHES_PER_RUN and tables.quarantine.read().count() == 12
+
+
 def test_a_replayed_batch_changes_nothing_and_late_rows_lose(spark, state):
     rows = spark.createDataFrame([(0, 0, "first")], "key int, version int, name string")
     table = KeyedTable(state, ["key"], lambda: [F.desc("version")], rows)
