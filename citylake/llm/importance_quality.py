@@ -16,9 +16,8 @@ from citylake.llm.cutoff import rejection_level
 from citylake.llm.text import Words, split_words, text_slices
 
 BUCKETS = 1 << 16
-TRUSTED_DOCUMENTS = 20_000
 PRIOR = 4 * BUCKETS
-CALIBRATED_DOCUMENTS = 5_000
+LEVEL_DECIMALS = 4
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -43,16 +42,15 @@ class Weights(NamedTuple):
         return np.bincount(owners, self.ratio[buckets], n) / np.maximum(np.bincount(owners, minlength=n), 1)
 
 
-def fit_weights(docs: DataFrame, trusted: DataFrame, most: int = TRUSTED_DOCUMENTS) -> Weights:
-    """Count the n-grams of the whole corpus, and of at most ``most`` trusted documents.
+def fit_weights(docs: DataFrame, trusted: DataFrame) -> Weights:
+    """Count the n-grams of the whole corpus, and of all trusted documents in it.
 
-    ``trusted`` names documents by ``doc_id``; of more than ``most``, those with the smallest
-    hash are taken, so the choice is the same in each run. Every task sends one count
-    per bucket and side. The trusted multinomial is drawn towards the corpus by the weight of
+    ``trusted`` names documents by ``doc_id``. Every task sends one count per bucket and
+    side. The trusted multinomial is drawn towards the corpus by the weight of
     ``PRIOR`` n-grams, so that few trusted documents say little about rare n-grams.
     """
-    chosen = trusted.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    marked = docs.select("doc_id", "text").join(F.broadcast(chosen.withColumn("trusted", F.lit(True))), "doc_id", "left")
+    chosen = trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("trusted", F.lit(True))
+    marked = docs.select("doc_id", "text").join(chosen.hint("shuffle_hash"), "doc_id", "left")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, BUCKETS), np.int64)
@@ -97,19 +95,19 @@ def duplicate_lines(text: str | None) -> int:
 def fit_quality(docs: DataFrame, labels: DataFrame) -> tuple[Weights, float]:
     """Weights and threshold from ``labels`` (``doc_id``, ``quality`` 1 for trusted documents, 0 for poor ones).
 
-    One labelled document in five is kept out of the trusted ones. At most
-    ``CALIBRATED_DOCUMENTS`` of these, with the smallest hashes, tell where trusted and
-    poor documents part; without any, nothing is rejected by its score.
+    One labelled document in five is kept out of the trusted ones. All of these tell where
+    trusted and poor documents part, counted by their score to ``LEVEL_DECIMALS`` places;
+    without any, nothing is rejected by its score.
     """
     apart = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
     weights = fit_weights(docs, labels.where("quality = 1").where(~apart))
-    known = labels.where(apart & F.col("quality").isNotNull()).select("doc_id", "quality").dropDuplicates(["doc_id"])
-    chosen = known.orderBy(F.xxhash64(F.lit(1), "doc_id"), "doc_id").limit(CALIBRATED_DOCUMENTS)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    rated = rate_documents(texts, weights, -np.inf, keep=["quality"]).where("not base_failed").select("score", "quality").toPandas()
-    if rated.empty:
+    known = labels.where(apart & F.col("quality").isNotNull()).groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    rated = rate_documents(docs.where(apart), weights, -np.inf).where("not base_failed").select("doc_id", "score").join(known, "doc_id")
+    level = F.round("score", LEVEL_DECIMALS).alias("level")
+    counted = rated.groupBy(level, (F.col("quality") == 0).alias("poor")).agg(F.count(F.lit(1)).alias("n")).toPandas()
+    if counted.empty:
         return weights, -np.inf
-    return weights, -rejection_level(-rated["score"].to_numpy(), rated["quality"].to_numpy() == 0)
+    return weights, -rejection_level(-counted["level"].to_numpy(), counted["poor"].to_numpy(bool), counted["n"].to_numpy())
 
 
 def rate_documents(docs: DataFrame, weights: Weights, threshold: float, keep: Sequence[str] = ()) -> DataFrame:

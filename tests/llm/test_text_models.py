@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from citylake.llm.class_ngrams import BLOCK, _encode_blocks, _seed_classes, exchange_classes, is_held_out, pack_counts, score_documents, transition_logs, unpack_counts
@@ -66,6 +67,18 @@ def test_quality_separates_labelled_documents(spark, data_dir, docs, no_docs):
     assert rate_documents(no_docs, *fit_quality(no_docs, labels)).count() == 0
 
 
+def test_every_labelled_document_counts(spark, monkeypatch):
+    n = 40_000
+    rows = spark.range(2 * n).selectExpr("id as doc_id", f"if(id < {n}, 'a', 'b') as text", "1 as quality").cache()
+    share = (n + 1) / (2 * n + BUCKETS)
+    ratio = fit_weights(rows, rows.where(f"doc_id < {n}")).ratio[ngrams("a")[0]]
+    assert ratio == pytest.approx(np.log((n + PRIOR * share) / (n + PRIOR) / share), abs=1e-9)
+    taken = []
+    monkeypatch.setattr("citylake.llm.importance_quality.rejection_level", lambda badness, bad, documents: taken.append(documents.sum()) or 0.0)
+    fit_quality(rows.withColumn("text", F.lit(" ".join(f"w{i}" for i in range(60)))), rows)
+    assert taken == [rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).count()]
+
+
 def ngrams(text):
     """Buckets of all words and neighbouring pairs, with plain integers."""
     values = [xxh64_intdigest(re.sub("[A-Z]", lambda m: m[0].lower(), w)) for w in words(text)]
