@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from citylake.operators.ranking import first_per_group
 from citylake.session import ensure_checkpoint_dir
 
-CELL_SIZES = (0.005, 0.04, 0.3, 2.5)
-"""Cell widths to search in turn, in earth radii; the last one covers the globe."""
+CELL_SIZES = tuple(2.5 / 4**k for k in range(11, -1, -1))
+"""Cell widths to search in turn, in earth radii, from a few metres up; the last one covers the globe."""
+CROWDED = 32
+"""The search begins with the widest cells of which none holds more stations than this."""
 
 
 def _on_sphere(lon: Column, lat: Column) -> list[Column]:
@@ -20,22 +22,35 @@ def _on_sphere(lon: Column, lat: Column) -> list[Column]:
     return [F.cos(up) * F.cos(around), F.cos(up) * F.sin(around), F.sin(up)]
 
 
+def _cells(axes: list[str], width: float) -> Column:
+    return F.array(*[F.floor(F.col(a) / width) for a in axes])
+
+
+def _search_widths(placed: DataFrame, axes: list[str]) -> tuple[float, ...]:
+    """The widths to search for these stations, from the first uncrowded one up."""
+    cells = F.array(*[F.struct(F.lit(k).alias("level"), _cells(axes, width).alias("cell")) for k, width in enumerate(CELL_SIZES)])
+    filled = placed.select(F.explode(cells).alias("_at")).groupBy("_at").agg(F.count(F.lit(1)).alias("_n"))
+    crowded = filled.where(F.col("_n") > CROWDED).agg(F.min("_at.level")).first()[0]
+    return CELL_SIZES[-1:] if crowded is None else CELL_SIZES[max(crowded - 1, 0):]
+
+
 def nearest_station(points: DataFrame, stations: DataFrame) -> DataFrame:
     """(lon, lat, station_id) of each distinct point: the station at the smallest great-circle distance, ties to the smallest id.
 
     Both sides have numbers ``lon`` and ``lat``. The sphere is cut into cells; a point meets
     the stations of its own and the adjoining cells, and is settled when one of them is no
-    farther than a cell is wide. The others go on to wider cells, so neither side is
-    joined with the whole of the other, except for points far from everything.
+    farther than a cell is wide. The others go on to wider cells. The first cells are so small that
+    none is crowded, so the stations that a point meets don't grow with their number.
     """
     ensure_checkpoint_dir(points.sparkSession)
     axes = ["_x", "_y", "_z"]
-    placed = stations.select("station_id", *[c.alias(f"_s{a}") for a, c in zip(axes, _on_sphere(F.col("lon"), F.col("lat")))])
+    single = stations.groupBy("lon", "lat").agg(F.min("station_id").alias("station_id"))
+    placed = single.select("station_id", *[c.alias(f"_s{a}") for a, c in zip(axes, _on_sphere(F.col("lon"), F.col("lat")))]).checkpoint()
     open_points = points.select("lon", "lat").where("lon is not null and lat is not null").distinct()
     open_points = open_points.select("lon", "lat", *[c.alias(a) for a, c in zip(axes, _on_sphere(F.col("lon"), F.col("lat")))]).checkpoint()
     settled = []
-    for width in CELL_SIZES:
-        own = placed.withColumn("_cell", F.array(*[F.floor(F.col(f"_s{a}") / width) for a in axes]))
+    for width in _search_widths(placed, [f"_s{a}" for a in axes]):
+        own = placed.withColumn("_cell", _cells([f"_s{a}" for a in axes], width))
         around = [F.array(*[F.floor(F.col(a) / width) + step for a, step in zip(axes, steps)]) for steps in product((-1, 0, 1), repeat=3)]
         met = open_points.withColumn("_cell", F.explode(F.array(*around))).join(own, "_cell")
         distance = sum(((F.col(a) - F.col(f"_s{a}")) ** 2 for a in axes), F.lit(0.0))

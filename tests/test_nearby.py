@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from citylake.operators import nearby
 from citylake.operators.feeds import punctuality_by_weather
 from citylake.operators.nearby import latest_before, nearest_station
 
@@ -32,6 +33,15 @@ def test_nearest_station_equals_a_search_of_all(spark, spread):
     assert {(r["lon"], r["lat"]): r["station_id"] for r in got.collect()} == want
 
 
+def test_a_point_meets_few_of_many_stations(spark, monkeypatch):
+    """2,500 stations in one town: only those around a point are compared with it."""
+    met, original = [], nearby.first_per_group
+    monkeypatch.setattr(nearby, "first_per_group", lambda df, *args: met.append(df.count()) or original(df, *args))
+    grid = spark.range(2500).selectExpr("id as station_id", "-79.5 + (id % 50) / 100D as lon", "43.5 + floor(id / 50) / 100D as lat")
+    got = nearest_station(grid.selectExpr("lon + 0.001 as lon", "lat + 0.001 as lat"), grid)
+    assert got.count() == got.select("station_id").distinct().count() == 2500 and sum(met) < 2500 * 200
+
+
 def test_stations_at_one_place_go_by_id(spark):
     stations = spark.createDataFrame([(7, 1.0, 1.0), (3, 1.0, 1.0)], "station_id long, lon double, lat double")
     points = spark.createDataFrame([(1.0, 1.2), (1.0, 1.2), (None, 1.0)], "lon double, lat double")
