@@ -57,8 +57,8 @@ def tweet_report(posts: DataFrame, corrected: bool = False, official: Sequence[s
     return posts.select(*head, *tail, *extra)
 
 
-def twitter_handles(posts: DataFrame, zone: str = DEFAULT_ZONE, corrected: bool = False, official: Sequence[str] = OFFICIAL_ACCOUNTS) -> DataFrame:
-    """Latest qualifying post and profile per user.
+def latest_by_user(posts: DataFrame, corrected: bool = False, official: Sequence[str] = OFFICIAL_ACCOUNTS) -> DataFrame:
+    """The latest qualifying post of each user.
 
     The reporting view's filter lets official accounts through when the sensitivity flag
     is NULL; ``corrected`` excludes them whatever the flag.
@@ -70,7 +70,13 @@ def twitter_handles(posts: DataFrame, zone: str = DEFAULT_ZONE, corrected: bool
     else:
         keep = sens.isNull() | ((sens == F.lit(False)) & ~name.isin(*official))
     kept = posts.where(F.coalesce(keep, F.lit(False)))
-    latest = first_per_group(kept, ["user_id"], [F.col("timestamp_ms").desc_nulls_last(), F.col("id").desc_nulls_last()])
+    return first_per_group(kept, ["user_id"], [F.col("timestamp_ms").desc_nulls_last(), F.col("id").desc_nulls_last()])
+
+
+def twitter_handles(posts: DataFrame, zone: str = DEFAULT_ZONE, corrected: bool = False, official: Sequence[str] = OFFICIAL_ACCOUNTS) -> DataFrame:
+    """Latest qualifying post and profile per user; ``latest_by_user`` tells which posts qualify."""
+    name = F.col("user_screen_name")
+    latest = latest_by_user(posts, corrected, official)
     return latest.select(
         name,
         F.concat(F.lit("@"), name).alias("user_twitter_handle"),

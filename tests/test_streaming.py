@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from citylake.operators import predictions as PR
+from citylake.operators import social as SO
 from citylake.plans import transit
 from citylake.session import new_state_dir
 from citylake.sources import contracts as C
@@ -63,6 +64,33 @@ def test_the_post_board_is_computed_a_few_times_only(spark, state):
     assert len(tables.handles.batches()) <= IN.BATCHES_PER_RUN and tables.quarantine.read().count() == 12
 
 
+def _post(number, post, user, at, **more):
+    """A made-up post message that keeps to the contract."""
+    payload = {**dict.fromkeys(M.TWEET_REQUIRED_STRINGS, "made up"), **dict.fromkeys(M.TWEET_REQUIRED_BOOLEANS, False),
+               **dict.fromkeys(M.TWEET_REQUIRED_INTEGERS, 1), "id": post, "user_id": user, "timestamp_ms": str(at), **more}
+    return number, None, json.dumps(payload)
+
+
+def test_the_post_board_moves_one_post_per_user(spark, state, monkeypatch):
+    """Only latest posts go into the board, also when a later message changes or withdraws one, or comes before an older one."""
+    batches = [
+        [_post(1, "a", 1, 100), _post(2, "b", 1, 200), _post(3, "c", 2, 300), _post(9, "d", 3, 100), _post(4, "e", 3, 50)],
+        [_post(5, "b", 1, 200, possibly_sensitive=True), _post(6, "c", 4, 300), _post(7, "f", 2, 10), _post(8, "d", 3, 900, text="older")],
+        [_post(10, "g", 4, 400), _post(11, "h", 4, 350), _post(12, "a", 1, 100, text="newer")],
+    ]
+    source = new_state_dir(spark, "stream-source")
+    for n, rows in enumerate(batches):
+        spark.createDataFrame(rows, IN.TWEET_MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{source}/part{n}")
+    moved, original = [], SO.twitter_handles
+    with monkeypatch.context() as patched:
+        patched.setattr(SO, "twitter_handles", lambda posts, zone: moved.append(posts.count()) or original(posts, zone))
+        tables = IN.ingest_tweets(spark, f"{source}/*", state, files_per_trigger=1, board=True)
+    assert len(tables.handles.batches()) == 3 and max(moved) == 4
+    everything = M.conform_tweets(M.decode_tweets(spark.read.parquet(f"{source}/*")))
+    assert _same(tables.handles.read(), original(M.latest_posts(everything)))
+    assert {(r["id"], r["last_tweet"]) for r in tables.handles.read().collect()} == {("a", "newer"), ("f", "made up"), ("d", "made up"), ("g", "made up")}
+
+
 def test_a_replayed_batch_changes_nothing_and_late_rows_lose(spark, state):
     rows = spark.createDataFrame([(0, 0, "first")], "key int, version int, name string")
     table = KeyedTable(state, ["key"], lambda: [F.desc("version")], rows)
